@@ -11,10 +11,14 @@ _PACKAGES = ("plans", "jobs", "streaming")
 
 def definitions() -> dict[str, str]:
     """Every definition by name, as one statement over views named like the input tables."""
-    root = files("shoptrail")
-    shared = (root / "sources" / "sql" / "parsed_inputs.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): over_parsed_inputs(file.read_text("utf-8"))
         for package in _PACKAGES
-        for file in sorted((root / package / "sql").iterdir(), key=lambda file: file.name)
+        for file in sorted((files("shoptrail") / package / "sql").iterdir(), key=str)
     }
+
+
+def over_parsed_inputs(query: str) -> str:
+    """Complete a query that uses ``actions``, ``page_views``, ``clicks`` or the like."""
+    parsed_inputs = (files("shoptrail") / "sources" / "sql" / "parsed_inputs.sql").read_text("utf-8")
+    return f"{parsed_inputs}SELECT * FROM (\n{query}\n)"

@@ -28,10 +28,15 @@ def ad_user_counts_merge(spark: SparkSession, source: str, output: str | None =
     stored = read_table(spark, source, "stored_user_counts")
     counters.seed(stored.withColumns({"added": F.lit(0), "stored": F.lit(True)}))
 
-    run = counters.next_batch_id()
-    records = _claim_new_records(read_table(spark, source, "ad_click_log"), f"{output}/offsets", run)
-    added = user_totals(parse_clicks(records))
-    counters.write(added.withColumns({"added": F.col("total"), "stored": F.lit(False)}), run)
+    # A run's end offsets are stored before its counts. If it fails between the two, the next run
+    # first finishes it with exactly the same records.
+    log = read_table(spark, source, "ad_click_log")
+    offsets = KeyedTable(spark, f"{output}/offsets", "shard bigint, offset bigint", offset=F.max)
+    ends = log.groupBy("log_shard").agg(F.max("log_offset")).toDF("shard", "offset")
+    offsets.write(ends, offsets.next_batch_id())
+    for run in range(counters.next_batch_id(), offsets.next_batch_id()):
+        added = user_totals(parse_clicks(_records_of_run(log, offsets, run)))
+        counters.write(added.withColumns({"added": F.col("total"), "stored": F.lit(False)}), run)
     counters.compact()
 
     action = F.when(~F.col("stored"), "inserted").when(F.col("added") > 0, "updated")
@@ -60,15 +65,7 @@ def area_top_ads_backfill(spark: SparkSession, source: str, output: str | None =
     return rankings.read().select(*AREA_DAY, F.inline("ranking"))
 
 
-def _claim_new_records(log: DataFrame, path: str, run: int) -> DataFrame:
-    """The records past those of earlier runs.
-
-    The run's end offsets are stored before its counts are. If it fails, its successor inherits
-    both its number and these offsets, and so covers exactly the same records.
-    """
-    offsets = KeyedTable(log.sparkSession, path, "shard bigint, offset bigint", offset=F.max)
-    ends = log.groupBy(F.col("log_shard").alias("shard")).agg(F.max("log_offset").alias("offset"))
-    offsets.write(ends, run)
+def _records_of_run(log: DataFrame, offsets: KeyedTable, run: int) -> DataFrame:
     covered = (F.col("log_shard") == F.col("shard")) & (F.col("log_offset") <= F.col("offset"))
-    claimed = log.join(offsets.read(), covered, "left_semi")
-    return claimed.join(offsets.read(before=run), covered, "left_anti")
+    so_far = log.join(offsets.read(before=run + 1), covered, "left_semi")
+    return so_far.join(offsets.read(before=run), covered, "left_anti")

@@ -38,22 +38,22 @@ def hot_categories_top10(
     spark: SparkSession,
     source: str,
     parameters: JobParameters = DEFAULT_PARAMETERS,
-    database: Database | None = None,
+    results: Database | None = None,
 ) -> DataFrame:
     """Rank the ten hottest categories by clicks, orders and payments, and record them."""
     ranking = hot_categories(read_actions(spark, source, parameters.dates))
-    return record_run(ranking, CATEGORY_TABLE, database or CatalogDatabase(spark))
+    return record_run(ranking, CATEGORY_TABLE, results or CatalogDatabase(spark))
 
 
 def hot_category_top_sessions(
     spark: SparkSession,
     source: str,
     parameters: JobParameters = DEFAULT_PARAMETERS,
-    database: Database | None = None,
+    results: Database | None = None,
 ) -> DataFrame:
     """Find the ten most active sessions of each of the ten hottest categories, and record them."""
     ranking = top_sessions(read_actions(spark, source, parameters.dates))
-    return record_run(ranking, SESSION_TABLE, database or CatalogDatabase(spark))
+    return record_run(ranking, SESSION_TABLE, results or CatalogDatabase(spark))
 
 
 def record_run(rows: DataFrame, table: str, database: Database) -> DataFrame:

@@ -70,15 +70,17 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
             F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("weights"),
         )
     )
-    if not own:
-        return profiles.select(key, "total", F.lit(0).alias("cluster"))
     shares = array_to_vector(F.transform(F.sequence(F.lit(1), F.lit(width)), share))
     # The starting centres are drawn by position, so the rows need a fixed order.
     points = materialise(
         profiles.sortWithinPartitions(key).select(key, "total", shares.alias("features"))
     )
-    learner = KMeans(k=clusters, seed=seed, maxIter=60, tol=1e-3, predictionCol="cluster")
-    return learner.fit(points).transform(points).drop("features")
+    # Spark's k-means fails unless it finds as many distinct starting centres as it was asked for.
+    clusters = points.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
+        return points.select(key, "total", F.lit(0).alias("cluster"))
+    learner = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=60, tol=1e-3)
+    return learner.fit(points).transform(points).drop("features").toDF(key, "total", "cluster")
 
 
 def _cut(value: float) -> float:

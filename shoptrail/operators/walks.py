@@ -115,8 +115,12 @@ def _walk_chain(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFra
             .agg(F.count("*"), F.count_if(F.col("walking") > tolerance * F.col("chance")))
             .first()
         )
-        if hopeful == hopeful_before and not unsettled:
-            return bounds.drop("walking")
+        if hopeful == hopeful_before:
+            if not unsettled:
+                return bounds.drop("walking")
+            # No further node can reach success, so walks among the others are as good as failed.
+            still_open = F.when(F.col("chance") > 0, F.col("walking")).otherwise(0.0)
+            bounds = bounds.withColumn("walking", still_open)
         hopeful_before = hopeful
     raise RuntimeError(f"the walk did not settle in {MAX_PASSES * STEPS_PER_PASS} steps")
 

@@ -186,8 +186,8 @@ class KeyedTable(AppendTable):
         return versions.groupBy(*self._key).agg(*merged, F.max(_BATCH).alias(_BATCH))
 
 
-class CounterTable(KeyedTable):
-    """Counters to which each batch adds. A row whose counters all fall to zero is gone."""
+class LedgerTable(KeyedTable):
+    """Rows of counts that a batch can take back. A row whose counts all fall to zero is gone."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *counters: str) -> None:
         super().__init__(spark, path, schema, **dict.fromkeys(counters, F.sum))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import HOUR_MS, SECOND_MS, day_text
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.ad_audience import account_clicks, account_orders
-from shoptrail.sinks.tables import AppendTable, CounterTable, cached
+from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
 from shoptrail.sources.clicks import TEXT_FIELDS
 from shoptrail.streaming.job import ClickJob, expiring, sightings
 
@@ -50,13 +50,13 @@ class ClickBursts(ClickJob):
         super().__init__(spark, folder)
         self.pause_ms = pause_ms
         self.min_clicks = min_clicks
-        self.runs = CounterTable(
+        self.runs = LedgerTable(
             spark,
             self.path("runs"),
             "end bigint, start bigint, userid string, adid string, events bigint",
             "events",
         )
-        self.bursts = CounterTable(
+        self.bursts = LedgerTable(
             spark,
             self.path("bursts"),
             "userid string, start_ms bigint, end_ms bigint, click_count bigint, ads bigint",

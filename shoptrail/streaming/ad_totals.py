@@ -14,7 +14,7 @@ from shoptrail.plans.ad_traffic import (
     top_ads_documents,
     traffic_totals,
 )
-from shoptrail.sinks.tables import AppendTable, CounterTable, KeyedTable, cached, newest
+from shoptrail.sinks.tables import AppendTable, KeyedTable, cached, newest
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.streaming.job import ClickJob, expiring, sightings
 
@@ -25,7 +25,7 @@ class TrafficTotals(ClickJob):
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
         schema = SCHEMAS["stored_traffic_counts"]
-        self.counters = CounterTable(spark, self.path("counters"), schema, "total")
+        self.counters = KeyedTable(spark, self.path("counters"), schema, total=F.sum)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counters.write(traffic_totals(batch), batch_id)
@@ -84,7 +84,7 @@ class ClickTrend(ClickJob):
         super().__init__(spark, folder)
         self.publish = publish
         schema = "window_start_ms bigint, bucket string, click_count bigint"
-        self.buckets = CounterTable(spark, self.path("buckets"), schema, "click_count")
+        self.buckets = KeyedTable(spark, self.path("buckets"), schema, click_count=F.sum)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrival_ms", "ms")
@@ -112,12 +112,12 @@ class HourlyClose(ClickJob):
     ) -> None:
         super().__init__(spark, folder)
         self.grace_ms = grace_ms
-        self.totals = CounterTable(
+        self.totals = KeyedTable(
             spark,
             self.path("totals"),
             "hour_start_ms bigint, adid string, on_time_clicks bigint, late_clicks bigint",
-            "on_time_clicks",
-            "late_clicks",
+            on_time_clicks=F.sum,
+            late_clicks=F.sum,
         )
         self.late = AppendTable(
             spark,

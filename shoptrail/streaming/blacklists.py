@@ -10,7 +10,7 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.ad_abuse import DAILY_LIMIT, drop_blocked, offenders
 from shoptrail.plans.ad_traffic import daily_totals, user_totals
-from shoptrail.sinks.tables import AppendTable, CounterTable, KeyedTable, SetTable, cached
+from shoptrail.sinks.tables import AppendTable, KeyedTable, LedgerTable, SetTable, cached
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.streaming.job import ClickJob, expiring
 
@@ -161,7 +161,7 @@ class ExpiringBlacklist(ClickJob):
         key = "click_date string, adid string, userid string"
         self.clicks = AppendTable(spark, self.path("clicks"), f"{key}, ms bigint, total bigint")
         self.offences = KeyedTable(spark, self.path("offences"), f"{key}, ms bigint", ms=F.min)
-        self.periods = CounterTable(
+        self.periods = LedgerTable(
             spark,
             self.path("periods"),
             "userid string, blocked_from_ms bigint, blocked_until_ms bigint, offences bigint",
@@ -198,11 +198,11 @@ class ExpiringBlacklist(ClickJob):
         )
 
 
-def _user_counters(job: ClickJob) -> CounterTable:
-    return CounterTable(job.spark, job.path("counters"), SCHEMAS["stored_user_counts"], "total")
+def _user_counters(job: ClickJob) -> KeyedTable:
+    return KeyedTable(job.spark, job.path("counters"), SCHEMAS["stored_user_counts"], total=F.sum)
 
 
-def _raised_counters(counters: CounterTable, batch_id: int) -> DataFrame:
+def _raised_counters(counters: KeyedTable, batch_id: int) -> DataFrame:
     """The counters that the batch raised, with what it ``added`` and their new ``total``."""
     added = counters.rows_of(batch_id).withColumnRenamed("total", "added")
     before = _of_same_days(counters.lookup(added.select(*COUNTER_KEY), before=batch_id), added)

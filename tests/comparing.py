@@ -7,10 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoptrail.cli import COMMANDS
 from shoptrail.definitions import definitions
 from shoptrail.sources.schemas import SCHEMAS
 
 DEFINITIONS = definitions()
+FUNCTIONS = {command.__name__: command for kind in COMMANDS.values() for command in kind}
 
 
 def run_sql(source: str, statement: str) -> pa.Table:
