@@ -16,8 +16,9 @@ from shoptrail.functions.times import HOUR_MS
 from shoptrail.jobs import ad_tables, category_tables, loads, rankings
 from shoptrail.parameters import JobParameters
 from shoptrail.session import build_session
-from shoptrail.sinks.databases import DEFAULT_DATABASE, CatalogDatabase, JdbcDatabase
+from shoptrail.sinks.databases import CatalogDatabase, Database, FolderDatabase, JdbcDatabase
 from shoptrail.sources.streams import FILES_PER_BATCH, stream_click_topic
+from shoptrail.sources.tables import CATALOG_PREFIX
 from shoptrail.streaming import launch
 
 # Credentials come from the environment, so that they show in no process list.
@@ -61,9 +62,9 @@ _OPTIONS = {
     "cutoff": {"--cutoff": {"metavar": "DATE", "help": "learn from the days before this one"}},
     "output": {"--output": {"required": True, "metavar": "FOLDER", "help": "where to write"}},
     "load_name": {"--load-name": {"required": True, "help": "a load of this name counts once"}},
-    "database": {"--database": {"default": DEFAULT_DATABASE, "help": "catalog database to write"}},
+    "database": {"--database": {"required": True, "help": "the catalog database to write"}},
     "results": {
-        "--results": {"default": DEFAULT_DATABASE, "help": "catalog database or JDBC URL to write"},
+        "--results": {"required": True, "help": "a folder, catalog:DATABASE or a JDBC URL"},
         "--jdbc-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the writer"},
     },
     "launch": {
@@ -130,9 +131,11 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> CatalogDataba
     return CatalogDatabase(spark, options.database)
 
 
-def _results(spark: SparkSession, options: argparse.Namespace) -> rankings.Database:
+def _results(spark: SparkSession, options: argparse.Namespace) -> Database:
+    if options.results.startswith(CATALOG_PREFIX):
+        return CatalogDatabase(spark, options.results.removeprefix(CATALOG_PREFIX))
     if not options.results.startswith("jdbc:"):
-        return CatalogDatabase(spark, options.results)
+        return FolderDatabase(spark, options.results)
     login = {key: os.environ[name] for key, name in JDBC_ENVIRONMENT.items() if name in os.environ}
     settings = login | _pairs(options.jdbc_option)
     return JdbcDatabase(options.results, settings, rankings.RELATIONAL_LAYOUTS)
@@ -140,7 +143,8 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> rankings.Datab
 
 def _launch(spark: SparkSession, options: argparse.Namespace) -> launch.Launch:
     hours = options.lateness_hours
-    topic = options.kafka and stream_click_topic(spark, *options.kafka, _pairs(options.kafka_option))
+    settings = _pairs(options.kafka_option)
+    topic = stream_click_topic(spark, *options.kafka, settings) if options.kafka else None
     return launch.Launch(
         output=options.output,
         live=not options.catch_up,

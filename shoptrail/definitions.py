@@ -20,5 +20,5 @@ def definitions() -> dict[str, str]:
 
 def over_parsed_inputs(query: str) -> str:
     """Complete a query that uses ``actions``, ``page_views``, ``clicks`` or the like."""
-    parsed_inputs = (files("shoptrail") / "sources" / "sql" / "parsed_inputs.sql").read_text("utf-8")
+    parsed_inputs = files("shoptrail.sources").joinpath("sql/parsed_inputs.sql").read_text("utf-8")
     return f"{parsed_inputs}SELECT * FROM (\n{query}\n)"

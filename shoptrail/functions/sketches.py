@@ -12,7 +12,7 @@ _LOG2_HASHES = 13
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate: a sketch of non-null values. They are hashed first, as sketches skip empty text."""
+    """Aggregate: a sketch of non-null values, hashed first because sketches skip empty text."""
     return F.theta_sketch_agg(F.xxhash64(value), _LOG2_HASHES)
 
 

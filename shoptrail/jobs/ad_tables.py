@@ -61,7 +61,8 @@ def area_top_ads_backfill(spark: SparkSession, source: str, output: str | None =
     stored = read_table(spark, source, "stored_traffic_counts")
     ranked = top_ads_over_cities(stored.unionByName(traffic_totals(read_clicks(spark, source))))
     ranking = F.sort_array(F.collect_list(F.struct("rank", "adid", "total", "cities")))
-    rankings.write(ranked.groupBy(*AREA_DAY).agg(ranking.alias("ranking")), rankings.next_batch_id())
+    rebuilt = ranked.groupBy(*AREA_DAY).agg(ranking.alias("ranking"))
+    rankings.write(rebuilt, rankings.next_batch_id())
     return rankings.read().select(*AREA_DAY, F.inline("ranking"))
 
 

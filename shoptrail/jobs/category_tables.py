@@ -28,7 +28,7 @@ def merge_daily_metrics(actions: DataFrame, load_name: str, output: str) -> Data
     loads = replace_partitions(counts, f"{output}/loads", "load")
     touched_days = loads.where(F.col("load") == load_name).select("day").distinct()
     totals = sum_counts(loads.join(touched_days, "day", "left_semi"), ["day", "date"])
-    return replace_partitions(totals.hint("rebalance", "day"), f"{output}/daily", "day").drop("day")
+    return replace_partitions(totals, f"{output}/daily", "day").drop("day")
 
 
 def daily_category_metrics_load(
@@ -73,4 +73,4 @@ def approx_category_weekly_visitors(
     """
     summaries = visitor_summaries(read_actions(spark, source)).withColumn("date", day_text("day"))
     output = output or new_folder(spark, "visitors")
-    return trailing_visitors(replace_partitions(summaries.hint("rebalance", "date"), output, "date"))
+    return trailing_visitors(replace_partitions(summaries, output, "date"))

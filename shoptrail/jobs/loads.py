@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, day_text, period
+from shoptrail.operators.profiling import describe_columns
 from shoptrail.parameters import DateRange, JobParameters
-from shoptrail.plans.quality import clean_actions, describe_columns, typed_actions, unusable_actions
+from shoptrail.plans.quality import clean_actions, typed_actions, unusable_actions
 from shoptrail.sinks.databases import CatalogDatabase
 from shoptrail.sinks.folders import day_folder, replace_partitions
 from shoptrail.sources.actions import read_actions
@@ -44,10 +45,8 @@ def action_clean_load(spark: SparkSession, source: str, output: str | None = Non
     output = output or new_folder(spark, "actions")
     actions = read_actions(spark, source)
     rejected = unusable_actions(actions).withColumn("logged_day", day_folder("date"))
-    replace_partitions(rejected.hint("rebalance", "logged_day"), f"{output}/quarantine", "logged_day")
-    # Rebalancing gives each day few, well-sized files and still splits an outsized day.
-    clean = clean_actions(actions).hint("rebalance", "date")
-    return replace_partitions(clean, f"{output}/clean", "date")
+    replace_partitions(rejected, f"{output}/quarantine", "logged_day")
+    return replace_partitions(clean_actions(actions), f"{output}/clean", "date")
 
 
 def actions_date_range_export(
@@ -77,13 +76,10 @@ def ad_click_lines_parse(spark: SparkSession, source: str, output: str | None =
         parse_clicks(log)
         .withColumns({"click_time": F.timestamp_millis("ms"), "click_date": day_text("day")})
         .drop("ms", "day")
-        .hint("rebalance", "click_date")
     )
     rejected = rejected_lines(log).withColumnRenamed("value", "raw_line")
     archive = replace_partitions(accepted, f"{output}/archive", "click_date", "arrival_date")
-    quarantine = replace_partitions(
-        rejected.hint("rebalance", "arrival_date"), f"{output}/quarantine", "arrival_date"
-    )
+    quarantine = replace_partitions(rejected, f"{output}/quarantine", "arrival_date")
     return archive.unionByName(quarantine, allowMissingColumns=True).select(
         "log_shard",
         "log_offset",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.parameters import DEFAULT_PARAMETERS, JobParameters
 from shoptrail.plans.categories import hot_categories, top_sessions
-from shoptrail.sinks.databases import CatalogDatabase, JdbcDatabase
+from shoptrail.sinks.databases import Database, FolderDatabase
 from shoptrail.sources.actions import read_actions
 from shoptrail.workspace import materialise
 
@@ -31,8 +31,6 @@ RELATIONAL_LAYOUTS = {
     },
 }
 
-Database = CatalogDatabase | JdbcDatabase
-
 
 def hot_categories_top10(
     spark: SparkSession,
@@ -42,7 +40,7 @@ def hot_categories_top10(
 ) -> DataFrame:
     """Rank the ten hottest categories by clicks, orders and payments, and record them."""
     ranking = hot_categories(read_actions(spark, source, parameters.dates))
-    return record_run(ranking, CATEGORY_TABLE, results or CatalogDatabase(spark))
+    return record_run(ranking, CATEGORY_TABLE, results or FolderDatabase(spark))
 
 
 def hot_category_top_sessions(
@@ -53,7 +51,7 @@ def hot_category_top_sessions(
 ) -> DataFrame:
     """Find the ten most active sessions of each of the ten hottest categories, and record them."""
     ranking = top_sessions(read_actions(spark, source, parameters.dates))
-    return record_run(ranking, SESSION_TABLE, results or CatalogDatabase(spark))
+    return record_run(ranking, SESSION_TABLE, results or FolderDatabase(spark))
 
 
 def record_run(rows: DataFrame, table: str, database: Database) -> DataFrame:

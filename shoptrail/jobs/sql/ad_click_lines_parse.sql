@@ -1,4 +1,5 @@
-SELECT log_shard, log_offset, NULL::VARCHAR AS reject_reason, epoch_ms(ms) AS click_time, click_date,
+SELECT log_shard, log_offset, NULL::VARCHAR AS reject_reason,
+    epoch_ms(ms) AS click_time, click_date,
     area, city, userid, adid, extra_fields::INT AS extra_fields
 FROM clicks
 UNION ALL BY NAME

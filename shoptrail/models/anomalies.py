@@ -32,16 +32,17 @@ def session_anomalies(actions: DataFrame) -> DataFrame:
         for name in measures
     }
     units = sessions.agg(
-        *[F.percentile_approx(value, _ORDINARY_SHARE).alias(name) for name, value in deviations.items()]
+        *[F.percentile_approx(deviations[name], _ORDINARY_SHARE).alias(name) for name in measures]
     ).first()
     signals = {
         signal: F.greatest(
-            F.lit(0.0), *[deviations[name] / max(units[name] or 0, _SMALLEST_UNIT) for name in names]
+            F.lit(0.0),
+            *[deviations[name] / max(units[name] or 0, _SMALLEST_UNIT) for name in names],
         )
         for signal, names in _SIGNALS.items()
     }
     strongest = F.greatest(
-        *[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in signals.items()]
+        *[F.struct(signals[name].alias("score"), F.lit(name).alias("name")) for name in signals]
     )
     return sessions.select(
         "session_id",
@@ -71,12 +72,13 @@ def _session_means(actions: DataFrame) -> DataFrame:
         .count()
         .select("page_id", "next_page", (-F.log(chance)).alias("surprise"))
     )
+    total_log_dwell = F.coalesce(F.sum("log_dwell"), F.lit(0))
     return (
         moves.join(surprises, ["page_id", "next_page"], "left")
         .groupBy("session_id")
         .agg(
             F.sum("views").alias("views"),
-            F.try_divide(F.coalesce(F.sum("log_dwell"), F.lit(0)), F.sum("views") - 1).alias("log_dwell"),
+            F.try_divide(total_log_dwell, F.sum("views") - 1).alias("log_dwell"),
             F.try_divide(F.sum(F.col("surprise") * F.col("hops")), F.sum("hops")).alias("surprise"),
             *[(F.sum(name) / F.sum("views")).alias(name) for name in _KINDS],
         )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import SECOND_MS, period
 from shoptrail.models.fitting import fit_probability
+from shoptrail.plans.ad_rings import click_slot
 from shoptrail.workspace import materialise
 
 # Verdicts on users whose id ends in one of these are kept back to measure the model.
@@ -35,7 +35,7 @@ def fraud_scores(clicks: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _habits(clicks: DataFrame) -> DataFrame:
-    slot = F.xxhash64("adid", "area", "city", period("ms", SECOND_MS)).alias("slot")
+    slot = F.xxhash64(click_slot()).alias("slot")
     moments = materialise(
         clicks.groupBy("userid", "adid", "city", "day", slot).agg(F.count("*").alias("clicks"))
     )

@@ -70,10 +70,11 @@ def _ranked_shelves(clicked: DataFrame) -> DataFrame:
 
 
 def _shelves_per_user(clicked: DataFrame) -> DataFrame:
-    """The shelves that each user picks from, how much of each they have ``seen``, and its weights."""
+    """The shelves that each user picks from, with their weights and how much was ``seen``."""
     per_shelf = clicked.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     per_user = per_shelf.groupBy("user_id").agg(F.sum("seen").alias("total"))
-    favourites = top_per_group(per_shelf.dropna(), ["user_id"], [F.desc("seen"), "shelf"], _FAVOURITES)
+    most_seen = [F.desc("seen"), "shelf"]
+    favourites = top_per_group(per_shelf.dropna(), ["user_id"], most_seen, _FAVOURITES)
     taste = _TASTE_WEIGHT * F.col("total") / (F.col("total") + _TASTE_HALF_AT)
     whole_shop = per_user.withColumns(
         {"shelf": F.lit(_WHOLE_SHOP), "seen": F.col("total"), "by_taste": F.lit(0.0)}

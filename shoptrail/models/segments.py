@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_ID, is_click
+from shoptrail.functions.aggregates import heaviest
 from shoptrail.models.fitting import cluster_profiles
 from shoptrail.plans.search import answered_searches
 from shoptrail.workspace import materialise
@@ -17,7 +18,7 @@ def interest_segments(actions: DataFrame, segments: int = 6, min_clicks: int = 2
         .agg(F.count("*").alias("weight"))
     )
     active = weights.groupBy("user_id").agg(F.sum("weight").alias("clicks"))
-    weights = weights.join(active.where(F.col("clicks") >= min_clicks), "user_id", "left_semi")
+    weights = weights.join(active.where(F.col("clicks") >= min_clicks), "user_id").drop("clicks")
     return cluster_profiles(weights, "user_id", segments).toDF("user_id", "click_count", "segment")
 
 
@@ -47,19 +48,18 @@ def keyword_topics(actions: DataFrame, topics: int = 40) -> DataFrame:
         .groupBy("keyword", "feature")
         .agg(F.sum("answers").alias("weight"))
     )
-    fewest = -F.col("answers")
     keywords = materialise(
         answers.groupBy("keyword", "category")
         .agg(F.sum("answers").alias("answers"))
         .groupBy("keyword")
         .agg(
             F.sum("answers").alias("answers"),
-            F.min(F.struct(fewest, "category"))["category"].alias("top_category"),
+            heaviest("category", "answers").alias("top_category"),
         )
         .join(cluster_profiles(weights, "keyword", topics), "keyword")
         .withColumnRenamed("cluster", "topic")
     )
-    labels = keywords.groupBy("topic").agg(F.min(F.struct(fewest, "keyword"))["keyword"].alias("label"))
+    labels = keywords.groupBy("topic").agg(heaviest("keyword", "answers").alias("label"))
     return keywords.join(F.broadcast(labels), "topic").select(
         "keyword", "topic", "label", "answers", "top_category"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_search
+from shoptrail.functions.aggregates import heaviest, sum_if
 from shoptrail.functions.times import DAY_S, HOUR_S, SECOND_MS, day_number, period
 from shoptrail.models.fitting import fit_probability
 from shoptrail.operators.ranking import total_of
@@ -77,7 +78,7 @@ def return_propensity(actions: DataFrame, users: DataFrame, cutoff: str) -> Data
             F.max(past).alias("days_known"),
             F.count(past).alias("days_active"),
             *[F.count_if(past <= n * WEEK_DAYS).alias(f"active_{n}w") for n in (1, 2, 4)],
-            F.sum(F.when(days_ago > 0, F.col("actions"))).alias("actions"),
+            sum_if(days_ago > 0, "actions").alias("actions"),
             F.bool_or(days_ago.between(1 - WEEK_DAYS, 0)).alias("returned"),
         )
         .where(F.col("days_active") > 0)
@@ -89,7 +90,8 @@ def return_propensity(actions: DataFrame, users: DataFrame, cutoff: str) -> Data
         "visits_missed": F.col("days_absent") * F.col("days_active") / F.col("days_known"),
         "registered": F.coalesce("registered", F.lit(0)),
     }
-    probability = fit_probability(snapshots.where(F.col("as_of") < today), F.col("returned"), features)
+    last_week = snapshots.where(F.col("as_of") < today)
+    probability = fit_probability(last_week, F.col("returned"), features)
     return snapshots.where(F.col("as_of") == today).select(
         "user_id", "days_absent", "returned", probability.alias("probability")
     )
@@ -110,22 +112,23 @@ def next_pages(actions: DataFrame, cutoff: str) -> DataFrame:
 
     def likeliest(name: str, *context: str) -> DataFrame:
         counts = examples.groupBy(*context, "next_page").agg(F.sum("examples").alias("examples"))
-        best = F.min(F.struct(-F.col("examples"), "next_page"))["next_page"]
+        best = heaviest("next_page", "examples")
         return counts.groupBy(*context).agg(best.alias(name), F.max("examples").alias("examples"))
 
     after_two = likeliest("after_two", "previous_page", "page_id")
+    after_two = after_two.where(F.col("examples") >= _MIN_EXAMPLES)
     anywhere = total_of(likeliest("anywhere"), F.min("anywhere"))
     predicted = F.coalesce("after_two", "after_one", anywhere, "page_id")
     return (
         views.where(F.col("second") >= cutoff_s)
-        .join(after_two.where(F.col("examples") >= _MIN_EXAMPLES), ["previous_page", "page_id"], "left")
+        .join(after_two, ["previous_page", "page_id"], "left")
         .join(likeliest("after_one", "page_id"), "page_id", "left")
         .select("session_id", "step_no", "page_id", "next_page", predicted.alias("predicted_page"))
     )
 
 
 def _openings(moments: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
-    """Per session, what its opening held and when its last order came, before the cutoff and at all."""
+    """Per session, what its opening held, and its last order before the cutoff and overall."""
     ordered_at = F.when(F.col("orders") > 0, F.col("second"))
     sessions = moments.groupBy("session_id").agg(
         F.min("second").alias("start"),
@@ -152,7 +155,8 @@ def _openings(moments: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
 
 def _with_history(sessions: DataFrame, moments: DataFrame) -> DataFrame:
     """Add the ``past_actions`` and ``past_orders`` of each session's user in earlier hours."""
-    earlier_hours = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     history = (
         moments.where(F.col("user_id").isNotNull())
         .groupBy("user_id", period("second", HOUR_S).alias("hour"))

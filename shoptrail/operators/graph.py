@@ -1,13 +1,13 @@
-"""Connected components by repeated joins, checkpointed to the shared folder between passes."""
+"""Connected components by repeated joins, with each pass stored in the shared folder."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise_sized
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with its ``component`` (the smallest node in it) and that one's ``size``.
+    """Each linked ``node`` with its ``component`` (named by its smallest node) and that ``size``.
 
     ``links`` has the columns ``a`` and ``b``. Every pass merges each node into the neighbour with
     the lowest hash, which shrinks the graph by a constant factor even if it is one long chain
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = merge.join(onward, "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )
-    labels = materialise(labels)
+    labels = materialise_sized(labels)
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialise(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialise_sized(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -43,7 +43,7 @@ def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")
     )
-    return materialise(offers.groupBy("node").agg(F.min("best")["node"].alias("label")))
+    return materialise_sized(offers.groupBy("node").agg(F.min("best")["node"].alias("label")))
 
 
 def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:

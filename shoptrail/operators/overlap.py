@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 # Up to this many members, matching within a group is cheaper than probing it afterwards.
 SMALL_GROUP = 32
@@ -61,7 +61,7 @@ def jaccard() -> Column:
 def overlapping_pairs(
     members: DataFrame, threshold: Threshold, small_group: int = SMALL_GROUP, tile: int = TILE
 ) -> DataFrame:
-    """Pairs ``item_a < item_b`` that meet the threshold, with ``shared``, ``groups_a``, ``groups_b``.
+    """The qualifying pairs ``item_a < item_b``, with ``shared``, ``groups_a`` and ``groups_b``.
 
     ``members`` has one row per ``group`` and ``item``. An optional ``weight`` says how many equal
     groups a group stands for.
@@ -69,13 +69,13 @@ def overlapping_pairs(
     if "weight" not in members.columns:
         members = members.withColumn("weight", F.lit(1))
     members = materialise(_eligible(members, threshold.groups))
-    large_groups = (
+    large_groups = materialise_sized(
         members.groupBy("group")
         .agg(F.count("*").alias("group_size"))
         .where(F.col("group_size") > small_group)
     )
     in_large = materialise(_set_aside(members.join(large_groups, "group"), threshold))
-    in_small = members.join(in_large.select("group").distinct(), "group", "left_anti")
+    in_small = members.join(large_groups, "group", "left_anti")
 
     matched = in_small.withColumn("tiles", F.lit(1)).unionByName(
         in_large.where(~F.col("aside")).select(

@@ -17,7 +17,7 @@ def support_floor(total: int, min_count: int, min_share: Fraction) -> int:
 
 
 def frequent_subsequences(sequences: DataFrame, total: int, floor: int, longest: int) -> DataFrame:
-    """Each ``pattern`` of 2 to ``longest`` items that ``floor`` or more arrays hold, as ``holders``.
+    """Each ``pattern`` of 2 to ``longest`` items with at least ``floor`` arrays as ``holders``.
 
     ``sequences`` has ``total`` rows with the array ``items``. An array holds a pattern if it has
     the pattern's items in that order, next to each other or not. Only frequent prefixes are ever

@@ -83,7 +83,11 @@ def latest(value: Column | str) -> Measure:
 
 
 def along(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_by: Column,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed along each key's rows in the given order.
 

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_text, period
-from shoptrail.operators.graph import connected_components
-from shoptrail.operators.overlap import at_least, overlapping_pairs
+from shoptrail.functions.aggregates import sum_if
+from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, day_text, period
 from shoptrail.operators.sequences import along, previous, running_sum
 from shoptrail.plans.ad_traffic import user_totals
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise_sized
 
 # A user with this many clicks on one ad within one UTC day is blacklisted.
 DAILY_LIMIT = 100
@@ -35,15 +34,15 @@ def net_traffic(clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_LIMI
     """Daily clicks per ad for billing. All clicks of listed users and of offenders are void."""
     totals = user_totals(clicks)
     blocked = offenders(totals, limit).unionByName(blacklist.select("userid")).distinct()
-    counts = F.col("blocked").isNull()
+    void = F.col("blocked").isNotNull()
     return (
         totals.join(blocked.withColumn("blocked", F.lit(True)), "userid", "left")
         .groupBy("click_date", "adid")
         .agg(
             F.sum("total").alias("gross_clicks"),
-            F.sum(F.when(counts, 0).otherwise(F.col("total"))).alias("void_clicks"),
-            F.sum(F.when(counts, F.col("total")).otherwise(0)).alias("net_clicks"),
-            F.count_if(counts).alias("net_users"),
+            sum_if(void, "total").alias("void_clicks"),
+            sum_if(~void, "total").alias("net_clicks"),
+            F.count_if(~void).alias("net_users"),
         )
     )
 
@@ -65,7 +64,7 @@ def limit_sweep(
         return F.struct(
             F.lit(limit).alias("threshold"),
             F.count_if(listed).alias("listed_users"),
-            F.coalesce(F.sum(F.when(listed, F.col("clicks"))), F.lit(0)).alias("listed_clicks"),
+            sum_if(listed, "clicks").alias("listed_clicks"),
             F.count_if(listed & cheat).alias("confirmed_fraud"),
             F.count_if(listed & honest).alias("confirmed_honest"),
             F.count_if(~listed & cheat).alias("missed_fraud"),
@@ -83,7 +82,7 @@ def rolling_breaches(
     A click raises its user's load by one and lowers it again a window later, so the load is a
     running sum and no task has to hold a window's clicks.
     """
-    suspects = materialise(user_peaks(clicks).where(F.col("clicks") >= limit))
+    suspects = materialise_sized(user_peaks(clicks).where(F.col("clicks") >= limit))
     changes = (
         clicks.join(suspects, "userid", "left_semi")
         .select(
@@ -104,7 +103,9 @@ def rolling_breaches(
     )
 
 
-def area_hoppers(clicks: DataFrame, within_ms: int = 10 * MINUTE_MS, min_jumps: int = 3) -> DataFrame:
+def area_hoppers(
+    clicks: DataFrame, within_ms: int = 10 * MINUTE_MS, min_jumps: int = 3
+) -> DataFrame:
     """Users whose clicks change area faster than a person could travel."""
     places = clicks.groupBy("userid", "ms", "area").agg(F.count("*").alias("clicks"))
     moves = along(
@@ -129,30 +130,6 @@ def area_hoppers(clicks: DataFrame, within_ms: int = 10 * MINUTE_MS, min_jumps:
     )
 
 
-def click_rings(clicks: DataFrame, blacklist: DataFrame, min_slots: int = 3) -> DataFrame:
-    """Rings of users who keep clicking the same ad from the same place in the same second."""
-    slot = F.concat_ws(" ", "adid", "area", "city", period("ms", SECOND_MS))
-    members = clicks.select(slot.alias("group"), F.col("userid").alias("item")).distinct()
-    # Nearly all slots have a single user and link nobody.
-    shared_slots = members.groupBy("group").count().where(F.col("count") > 1)
-    links = overlapping_pairs(members.join(shared_slots, "group", "left_semi"), at_least(min_slots))
-    rings = connected_components(links.select("item_a", "item_b").toDF("a", "b")).select(
-        F.col("node").alias("userid"),
-        F.col("component").alias("ring_id"),
-        F.col("size").alias("ring_size"),
-    )
-    listed = (
-        rings.join(blacklist, "userid", "left_semi")
-        .groupBy("ring_id")
-        .agg(F.count("*").alias("blacklisted_members"))
-    )
-    return (
-        rings.join(listed, "ring_id", "left")
-        .fillna({"blacklisted_members": 0})
-        .select(*rings.columns, "blacklisted_members")
-    )
-
-
 def heavy_clickers(clicks: DataFrame, share: float = 0.005) -> DataFrame:
     """Each day's users with ``share`` of its clicks or more, and none with under half of that.
 

@@ -46,7 +46,7 @@ def reach_and_frequency(clicks: DataFrame) -> DataFrame:
 
 
 def estimated_reach(clicks: DataFrame) -> DataFrame:
-    """Estimated distinct users of each ad, per area and over all areas. Only sketches are shuffled."""
+    """Estimated distinct users of each ad, per area and overall. Only sketches are shuffled."""
     by_area = clicks.groupBy("adid", "area").agg(
         F.count("*").alias("click_count"), distinct_sketch("userid").alias("users")
     )
@@ -75,13 +75,15 @@ def audience_overlap(clicks: DataFrame, min_shared: int = 5) -> DataFrame:
 
 
 def audience_by_profession(clicks: DataFrame, users: DataFrame) -> DataFrame:
-    """Each occupation's share of an ad's known users, set against its share of all known clickers."""
+    """Each occupation's share of an ad's known users, against its share of all known clickers."""
     professions = users.select(
         F.col("user_id").cast("string").alias("userid"),
         or_unknown(normalised("professional")).alias("profession"),
     )
     audience = materialise(
-        clicks.groupBy("userid", "adid").agg(F.count("*").alias("clicks")).join(professions, "userid")
+        clicks.groupBy("userid", "adid")
+        .agg(F.count("*").alias("clicks"))
+        .join(professions, "userid")
     )
     clickers = audience.groupBy("profession").agg(F.count_distinct("userid").alias("clickers"))
     usual_share = F.col("clickers") / total_of(clickers, F.sum("clickers"))

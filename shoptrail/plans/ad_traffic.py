@@ -51,7 +51,7 @@ def top_ads_over_cities(city_totals: DataFrame, size: int = TOP_ADS) -> DataFram
 
 
 def top_ads_documents(ranked: DataFrame) -> DataFrame:
-    """The rows of ``top_ads`` as one JSON object per day and area, from ad to count in rank order."""
+    """The rows of ``top_ads`` as a JSON object per day and area, from ad to count, best first."""
     entries = F.sort_array(F.collect_list(F.struct("rank", "adid", "total")))
     return ranked.groupBy(*AREA_DAY).agg(
         F.concat(F.lit(TOP_ADS_KEY_PREFIX), "click_date").alias("store_key"),

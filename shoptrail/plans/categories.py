@@ -83,7 +83,9 @@ def hot_categories_per_condition(
     return ranked.select("condition_id", "rank", "category_id", *COUNTS)
 
 
-def hot_categories_per_demographic(actions: DataFrame, users: DataFrame, size: int = 3) -> DataFrame:
+def hot_categories_per_demographic(
+    actions: DataFrame, users: DataFrame, size: int = 3
+) -> DataFrame:
     """The most clicked categories of each gender and ten-year age band, among known users."""
     age = F.col("age")
     demographics = users.select(

@@ -57,14 +57,18 @@ def per_condition(rows: DataFrame, conditions: DataFrame) -> DataFrame:
     """
     date, start, end = F.col("date"), F.col("start"), F.col("end")
     shared_prefix = F.coalesce(
-        *[F.when(start.substr(1, n) == end.substr(1, n), start.substr(1, n)) for n in _PREFIX_LENGTHS],
+        *[F.when(ours == theirs, ours) for ours, theirs in zip(_prefixes(start), _prefixes(end))],
         F.lit(""),
     )
     ranges = conditions.select("condition_id", start, end, shared_prefix.alias("prefix"))
-    prefixes = F.array(*[F.coalesce(date, F.lit("")).substr(1, n) for n in _PREFIX_LENGTHS])
+    prefixes = F.array(*_prefixes(F.coalesce(date, F.lit(""))))
     return (
         rows.withColumn("prefix", F.explode(F.array_distinct(prefixes)))
         .join(ranges, "prefix")
         .where((start.isNull() | (date >= start)) & (end.isNull() | (date <= end)))
         .select("condition_id", *rows.columns)
     )
+
+
+def _prefixes(date: Column) -> list[Column]:
+    return [date.substr(1, length) for length in _PREFIX_LENGTHS]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.aggregates import sum_if
 from shoptrail.functions.times import SECOND_MS
 from shoptrail.operators.ranking import percentiles
 from shoptrail.operators.sequences import following
@@ -38,7 +39,7 @@ def dwell_quantiles(actions: DataFrame) -> DataFrame:
 
 
 def transition_shares(actions: DataFrame) -> DataFrame:
-    """For every two pages viewed one after the other: hops, sessions and share of the first's hops."""
+    """For two pages viewed one after the other: hops, sessions and share of the first's hops."""
     views = along_sessions(page_views(actions), next_page=following("page_id"))
     hops = views.select(
         "session_id",
@@ -96,8 +97,8 @@ def order_probability(actions: DataFrame) -> DataFrame:
     leaves = F.col("next_page").isNull() & ~F.col("then_orders")
     pages = moves.groupBy("node").agg(
         F.sum(F.col("weight") + F.col("stays")).alias("moves"),
-        F.sum(F.when(F.col("then_orders"), F.col("weight")).otherwise(0)).alias("success"),
-        F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("failure"),
+        sum_if(F.col("then_orders"), "weight").alias("success"),
+        sum_if(leaves, "weight").alias("failure"),
     )
     edges = moves.where(F.col("next_page").isNotNull()).select(
         F.col("node").alias("source"), F.col("next_page").alias("target"), "weight"

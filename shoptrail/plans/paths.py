@@ -10,7 +10,8 @@ from shoptrail.operators.patterns import frequent_subsequences, support_floor
 from shoptrail.operators.ranking import top_overall, top_per_group, total_of
 from shoptrail.operators.sequences import along, running_sum
 from shoptrail.plans.views import page_views, views_before_first_order
-from shoptrail.workspace import materialise
+from shoptrail.sources.actions import timed
+from shoptrail.workspace import materialise, materialise_sized
 
 _ARROW = ">"
 _LONGEST_SEQUENCE = 3
@@ -25,7 +26,8 @@ def paths_to_first_order(actions: DataFrame, length: int = 3, size: int = 50) ->
         length,
     )
     pages = F.array_repeat("page_id", F.least("copies", F.lit(length)).cast("int"))
-    backwards = F.flatten(F.sort_array(F.collect_list(F.struct("rank", pages.alias("pages")))).pages)
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", pages.alias("pages"))))
+    backwards = F.flatten(by_rank["pages"])
     paths = materialise(
         last_views.groupBy("session_id")
         .agg(
@@ -42,10 +44,26 @@ def paths_to_first_order(actions: DataFrame, length: int = 3, size: int = 50) ->
 
 
 def frequent_sequences(
-    actions: DataFrame, min_sessions: int = 5, min_share: Fraction = Fraction(2, 100)
+    actions: DataFrame,
+    min_sessions: int = 5,
+    min_share: Fraction = Fraction(2, 100),
+    longest_kept_whole: int = 200,
 ) -> DataFrame:
-    """The sequences of two or three pages that many sessions pass in order, detours allowed."""
-    sessions = materialise(_outlines(page_views(actions)))
+    """The sequences of two or three pages that many sessions pass in order, detours allowed.
+
+    A session of more than ``longest_kept_whole`` actions is first reduced to an outline that holds
+    exactly the same sequences.
+    """
+    lengths = actions.where(F.col("session_id").isNotNull()).groupBy("session_id").count()
+    long = materialise_sized(lengths.where(F.col("count") > longest_kept_whole).drop("count"))
+    pages = F.sort_array(F.collect_list(F.struct("second", "page_id")))["page_id"]
+    sessions = materialise(
+        timed(actions.join(long, "session_id", "left_anti"), "session_id", "page_id")
+        .groupBy("session_id")
+        .agg(pages.alias("items"))
+        .unionByName(_outlines(page_views(actions.join(long, "session_id", "left_semi"))))
+        .drop("session_id")
+    )
     total = sessions.count()
     floor = support_floor(total, min_sessions, min_share)
     return frequent_subsequences(sessions, total, floor, _LONGEST_SEQUENCE).select(

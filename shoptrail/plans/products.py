@@ -4,11 +4,12 @@ Actions are summed per product before they meet the catalogue, so a best seller
 every join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_id
-from shoptrail.functions.text import list_ids, normalised, or_unknown
+from shoptrail.functions.aggregates import heaviest
+from shoptrail.functions.text import UNKNOWN, list_ids, normalised
 from shoptrail.functions.times import MINUTE_S, period
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sequences import along, following
@@ -46,7 +47,7 @@ def top_products_per_area(
     actions: DataFrame, cities: DataFrame, products: DataFrame, size: int = 3
 ) -> DataFrame:
     """The most clicked products of each area, with the city that clicks each of them most."""
-    busiest_city = F.min(F.struct((-F.col("clicks")).alias("fewest"), "city_id", "city_name"))
+    busiest_city = heaviest(F.struct("city_id", "city_name"), "clicks")
     counts = (
         actions.where(has_id("click_product_id"))
         .groupBy("city_id", F.col("click_product_id").alias("product_id"))
@@ -63,12 +64,20 @@ def top_products_per_area(
         top_per_group(counts, ["area"], [F.desc("click_count"), "product_id"], size)
         .join(products, "product_id", "left")
         .select(
-            "area", "rank", "product_id", "product_name", "click_count", "top_city", "top_city_share"
+            "area",
+            "rank",
+            "product_id",
+            "product_name",
+            "click_count",
+            "top_city",
+            "top_city_share",
         )
     )
 
 
-def paid_by_area_and_seller(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
+def paid_by_area_and_seller(
+    actions: DataFrame, cities: DataFrame, products: DataFrame
+) -> DataFrame:
     """Paid products and distinct buyers by area and seller type, with subtotals and a total."""
     sellers = products.select("product_id", normalised("extend_info").alias("seller"))
     paid = (
@@ -78,9 +87,9 @@ def paid_by_area_and_seller(actions: DataFrame, cities: DataFrame, products: Dat
         .agg(F.count("*").alias("paid"))
         .join(cities, "city_id", "left")
         .join(sellers, "product_id", "left")
-        .select(or_unknown("area").alias("area"), or_unknown("seller").alias("seller"), "user_id", "paid")
+        .fillna(UNKNOWN, ["area", "seller"])
     )
-    level: Column = F.lit(_LEVELS)[F.grouping_id().cast("int")]
+    level = F.lit(_LEVELS)[F.grouping_id().cast("int")]
     return (
         paid.cube("area", "seller")
         .agg(

@@ -77,22 +77,6 @@ def typed_actions(actions: DataFrame) -> DataFrame:
     ).withColumnRenamed("action_time", "action_ts")
 
 
-def describe_columns(table: DataFrame) -> DataFrame:
-    """For each column of any table: its type, and its exact row, null and distinct counts."""
-
-    def description(name: str, data_type: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-
-    descriptions = F.array(*[description(name, data_type) for name, data_type in table.dtypes])
-    return table.agg(descriptions.alias("columns")).select(F.inline("columns"))
-
-
 def _lacks_key() -> Column:
     return F.col("session_id").isNull() | F.col("page_id").isNull()
 

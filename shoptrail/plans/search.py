@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_search
+from shoptrail.functions.aggregates import sum_if
 from shoptrail.functions.text import normalised
 from shoptrail.functions.times import HOUR_S
 from shoptrail.operators.ranking import top_per_group
@@ -54,7 +55,7 @@ def answered_searches(
 def click_through(actions: DataFrame, within_s: int = ANSWER_WITHIN_S) -> DataFrame:
     """Per keyword, how often a click follows a search, and the mean wait for that click."""
     wait = F.col("answer.second") - F.col("second")
-    answered = F.sum(F.when(wait.isNotNull(), F.col("searches")).otherwise(0))
+    answered = sum_if(wait.isNotNull(), "searches")
     return (
         answered_searches(actions, within_s=within_s)
         .groupBy("keyword")

@@ -171,7 +171,8 @@ def payment_waits(actions: DataFrame, cities: DataFrame) -> DataFrame:
         .withColumn("area", or_unknown("area"))
     )
     percents = {"p50_s": 50, "p90_s": 90, "p99_s": 99, "max_s": 100}
-    return percentiles(waits, "area", "wait", "pays", percents).withColumnRenamed("in_group", "pays")
+    by_area = percentiles(waits, "area", "wait", "pays", percents)
+    return by_area.withColumnRenamed("in_group", "pays")
 
 
 def _take_stage(progress: Column, seconds: Column) -> Column:

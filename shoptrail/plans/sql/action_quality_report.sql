@@ -17,7 +17,8 @@ SELECT rule, bad_rows, total_rows FROM (UNPIVOT (
         count(user_id) FILTER (user_id NOT IN (SELECT user_id FROM user_info)) AS unknown_user,
         count(city_id) FILTER (city_id NOT IN (SELECT city_id FROM city_info)) AS unknown_city,
         count(nullif(click_product_id, -1))
-            FILTER (click_product_id NOT IN (SELECT product_id FROM product_info)) AS unknown_product,
+            FILTER (click_product_id NOT IN (SELECT product_id FROM product_info))
+            AS unknown_product,
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM user_visit_action)) AS repeated_row
     FROM actions
 ) ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME rule VALUE bad_rows)

@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT user_id, ts::DATE AS seen_on, min(ts::DATE) OVER (PARTITION BY user_id) AS first_on
+    SELECT DISTINCT user_id, ts::DATE AS seen_on,
+        min(ts::DATE) OVER (PARTITION BY user_id) AS first_on
     FROM actions WHERE user_id IS NOT NULL AND ts IS NOT NULL
 )
 SELECT today::VARCHAR AS activity_date, count(*) FILTER (seen_on = today) AS active_users,

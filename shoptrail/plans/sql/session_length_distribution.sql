@@ -6,7 +6,8 @@ WITH measured AS (
 ), bands AS (
     SELECT *, lead(band_start) OVER (PARTITION BY measure ORDER BY band_start) AS band_end
     FROM (
-        SELECT 'duration_s' AS measure, unnest([0, 10, 30, 60, 180, 600, 1800])::BIGINT AS band_start
+        SELECT 'duration_s' AS measure,
+            unnest([0, 10, 30, 60, 180, 600, 1800])::BIGINT AS band_start
         UNION ALL SELECT 'actions', unnest([1, 2, 4, 7, 10, 30, 60])
     )
 )

@@ -1,4 +1,5 @@
-SELECT start_date, count(*) AS sessions, count(searched_at) AS searched, count(clicked_at) AS clicked,
+SELECT start_date, count(*) AS sessions,
+    count(searched_at) AS searched, count(clicked_at) AS clicked,
     count(ordered_at) AS ordered, count(paid_at) AS paid
 FROM (
     SELECT start_date, searched_at,

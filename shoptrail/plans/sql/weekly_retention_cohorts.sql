@@ -8,5 +8,6 @@ WITH active AS (
 SELECT cohort::VARCHAR AS cohort_week, ((monday - cohort) // 7)::INT AS week_no, cohort_users,
     count(*) AS active_users, count(*) / cohort_users AS retention
 FROM active
-JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_users FROM active GROUP BY ALL) USING (cohort)
+JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_users FROM active GROUP BY ALL)
+    USING (cohort)
 GROUP BY cohort, monday, cohort_users

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.aggregates import sum_if
 from shoptrail.functions.text import list_ids
 from shoptrail.functions.times import MINUTE_S, day_text, time_text, week_start
 from shoptrail.operators.graph import connected_components
@@ -50,11 +51,11 @@ def active_users(actions: DataFrame) -> DataFrame:
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(day_text(F.col("day") + F.col("days_on")).alias("activity_date"))
         .agg(
-            F.sum(F.when(same_day, F.col("users"))).alias("active_users"),
-            F.sum(F.when(same_day, F.col("new"))).alias("new_users"),
+            sum_if(same_day, "users").alias("active_users"),
+            sum_if(same_day, "new").alias("new_users"),
             F.sum("users").alias("users_7d"),
         )
-        .where(F.col("active_users").isNotNull())
+        .where(F.col("active_users") > 0)
     )
 
 

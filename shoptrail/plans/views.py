@@ -17,7 +17,7 @@ from shoptrail.sources.actions import timed
 
 
 def page_views(actions: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per ``session_id``, ``second`` and ``page_id``, with ``copies`` and the aggregates."""
+    """One row per ``session_id``, ``second`` and ``page_id``, with ``copies`` and aggregates."""
     return (
         timed(actions, "session_id", "page_id")
         .groupBy("session_id", "second", "page_id")

@@ -12,6 +12,7 @@ from shoptrail.plans import (
     ad_abuse,
     ad_audience,
     ad_delivery,
+    ad_rings,
     ad_traffic,
     affinity,
     categories,
@@ -311,7 +312,7 @@ def ad_area_hopping_users(spark: SparkSession, source: str) -> DataFrame:
 
 def ad_click_rings(spark: SparkSession, source: str) -> DataFrame:
     """Rings of accounts that click ads in step with each other."""
-    return ad_abuse.click_rings(
+    return ad_rings.click_rings(
         read_clicks(spark, source), read_table(spark, source, "ad_blacklist")
     )
 

@@ -1,6 +1,5 @@
 """The Spark session of the command line. The library itself works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Applied only where the deployment has not chosen a value.
@@ -18,7 +17,7 @@ _DEFAULTS = {
 
 def build_session(app_name: str, hive: bool = False) -> SparkSession:
     """A session for one job, with the Hive metastore as its catalog if ``hive`` is set."""
-    builder = SparkSession.builder.config(conf=SparkConf().setAppName(app_name))
+    builder = SparkSession.builder.appName(app_name)
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:

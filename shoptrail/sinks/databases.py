@@ -1,4 +1,4 @@
-"""Named result tables, in the session's catalog or behind JDBC."""
+"""Named result tables, in a folder, in the session's catalog or behind JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,11 +6,27 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import named_folder, new_folder
 
 DEFAULT_DATABASE = "shoptrail"
 
 
+class FolderDatabase:
+    """A folder with one Parquet table per name. By default it lies in the shared folder."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        self._spark = spark
+        self._path = path or named_folder(spark, "results")
+
+    def read(self, table: str) -> DataFrame:
+        """The stored table."""
+        return self._spark.read.parquet(f"{self._path}/{table}")
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be."""
+        rows.write.parquet(f"{self._path}/{table}", mode="append")
+
+
 class CatalogDatabase:
     """A database of Parquet tables in the catalog. If new, it is placed in the shared folder."""
 
@@ -52,3 +68,6 @@ class JdbcDatabase:
             rows = rows.select([F.col(ours).alias(theirs) for ours, theirs in layout.items()])
         settings = {"numPartitions": str(self.connections), **self.options}
         rows.write.jdbc(self.url, table, mode="append", properties=settings)
+
+
+Database = FolderDatabase | CatalogDatabase | JdbcDatabase

@@ -8,8 +8,9 @@ from shoptrail.functions.text import as_column
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the partitions that the rows fall into, keep all others, and read the table back."""
-    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
+    # Rebalancing gives each partition few, well-sized files and still splits an outsized one.
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -28,7 +29,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's subfolders that a Spark job has written to the end."""
     file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers) or ()]
+    found = file_system.globStatus(markers) or ()
+    return [marker.getPath().getParent().getName() for marker in found]
 
 
 def _locate(spark: SparkSession, path: str):

@@ -27,6 +27,9 @@ SEED_BATCH = -1
 FOLDERS_PER_MERGE = 16
 
 _BATCH = "batch_id"
+# A lookup skips files only in tables of more batches than this, and by at most this many values.
+_SHORT_HISTORY = 2
+_NAMED_VALUES = 256
 
 
 @contextmanager
@@ -78,9 +81,21 @@ class AppendTable:
         """The table, or what it held before the batch that is now being processed."""
         return self._content(self._current(before)).drop(_BATCH)
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match a row of ``keys``, which has some of the key columns."""
+        folders = self._current(before)
+        return self._merged(self._matching(folders, keys), folders).drop(_BATCH)
+
+    def touched_by(self, batch_id: int, *key: str) -> DataFrame:
+        """The table's rows that agree in these key columns with a row of the latest batch."""
+        own, earlier = self._of_batch(batch_id), self._current(before=batch_id)
+        rows = self._scan(own)
+        rows = rows.unionByName(self._matching(earlier, rows.select(*key)))
+        return self._merged(rows, earlier + own).drop(_BATCH)
+
     def rows_of(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote, as they were stored on its first success."""
-        return self._scan([one for one in self._current() if one.first == batch_id]).drop(_BATCH)
+        return self._scan(self._of_batch(batch_id)).drop(_BATCH)
 
     def next_batch_id(self) -> int:
         """The number after that of the last stored batch."""
@@ -99,7 +114,8 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
             return
         self._merge_small_folders()
-        self._save(conform(rows, self._schema).withColumn(_BATCH, _long(batch_id)), batch_id, batch_id)
+        stamped = conform(rows, self._schema).withColumn(_BATCH, _long(batch_id))
+        self._save(stamped, batch_id, batch_id)
 
     def compact(self) -> None:
         """Merge the table into a single folder. Only for use between batches."""
@@ -125,6 +141,23 @@ class AppendTable:
                 chosen.append(folder)
         return chosen
 
+    def _of_batch(self, batch_id: int) -> list[_Folder]:
+        return [folder for folder in self._current() if folder.first == batch_id]
+
+    def _matching(self, folders: list[_Folder], keys: DataFrame) -> DataFrame:
+        """The folders' rows that match a row of ``keys``.
+
+        A batch usually touches few values of a table's first column, such as the last few days.
+        Naming them lets the scan skip the files that hold the rest of the history.
+        """
+        rows = self._scan(folders)
+        first = rows.columns[0]
+        if first in keys.columns and sum(folder.batches for folder in folders) > _SHORT_HISTORY:
+            values = keys.select(first).distinct().limit(_NAMED_VALUES + 1).collect()
+            if len(values) <= _NAMED_VALUES:
+                rows = rows.where(F.col(first).isin([value for (value,) in values]))
+        return rows.join(keys, keys.columns, "left_semi")
+
     def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = f"{self._schema}, {_BATCH} bigint"
         if not folders:
@@ -134,7 +167,11 @@ class AppendTable:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _content(self, folders: list[_Folder]) -> DataFrame:
-        return self._scan(folders)
+        return self._merged(self._scan(folders), folders)
+
+    def _merged(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
+        """The table's rows, given rows scanned from the folders."""
+        return rows
 
     def _merge_small_folders(self) -> None:
         """Merge the newest folders while they are alike in size, so a row is rewritten rarely."""
@@ -172,14 +209,8 @@ class KeyedTable(AppendTable):
         self._rules = rules
         self._key = [name for name in StructType.fromDDL(schema).names if name not in rules]
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of ``keys``, which has some or all of the key columns."""
-        folders = self._current(before)
-        rows = self._scan(folders).join(keys, keys.columns, "left_semi")
-        return (self._fold(rows) if len(folders) > 1 else rows).drop(_BATCH)
-
-    def _content(self, folders: list[_Folder]) -> DataFrame:
-        return self._fold(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+    def _merged(self, rows: DataFrame, folders: list[_Folder]) -> DataFrame:
+        return self._fold(rows) if len(folders) > 1 else rows
 
     def _fold(self, versions: DataFrame) -> DataFrame:
         merged = [rule(name).alias(name) for name, rule in self._rules.items()]
@@ -224,9 +255,10 @@ class SetTable:
         """Append the rows whose first column is new. Members keep the rows that they have."""
         members = self.read()
         key = members.columns[0]
-        candidates = conform(rows, self._schema).dropDuplicates([key])
-        with cached(candidates.join(members, key, "left_anti")) as new:
-            if new.count():
+        unknown = conform(rows, self._schema).join(members, key, "left_anti")
+        # Batches without news are the rule, and each would otherwise leave an empty file.
+        with cached(unknown.dropDuplicates([key])) as new:
+            if not new.isEmpty():
                 new.write.parquet(self._path, mode="append")
 
 

@@ -1,13 +1,15 @@
 """The ad click log, whose ``value`` is the line ``<epoch ms> <area> <city> <userid> <adid>``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, period
 from shoptrail.sources.tables import read_table
 
+CLICK_FIELDS = "ms bigint, area string, city string, userid string, adid string"
 TEXT_FIELDS = ("area", "city", "userid", "adid")
 _FIELD_COUNT = 1 + len(TEXT_FIELDS)
+_TIME = "[0-9]{1,13}"
 
 
 def read_clicks(spark: SparkSession, source: str) -> DataFrame:
@@ -21,10 +23,12 @@ def parse_clicks(log: DataFrame) -> DataFrame:
     ``value`` gives way to the click's time ``ms``, its UTC ``day`` number, the four text fields as
     they were sent, and the number of ``extra_fields`` after them.
     """
-    accepted = _split(log).where(_has_all_fields() & _has_timestamp())
     texts = {name: F.get("fields", place) for place, name in enumerate(TEXT_FIELDS, start=1)}
     return (
-        accepted.withColumn("ms", F.get("fields", 0).try_cast("bigint"))
+        # Behind explode the line is split once; a plain column would be split again by each filter.
+        log.withColumn("fields", F.explode(F.array(F.split("value", " "))))
+        .where((F.size("fields") >= _FIELD_COUNT) & F.get("fields", 0).rlike(rf"\A{_TIME}\z"))
+        .withColumn("ms", F.get("fields", 0).try_cast("bigint"))
         .withColumns({"day": period("ms", DAY_MS), **texts})
         .withColumn("extra_fields", F.size("fields") - _FIELD_COUNT)
         .drop("value", "fields")
@@ -33,23 +37,10 @@ def parse_clicks(log: DataFrame) -> DataFrame:
 
 def rejected_lines(log: DataFrame) -> DataFrame:
     """The log rows that ``parse_clicks`` leaves out, each with its ``reject_reason``."""
+    line = F.col("value")
     reason = (
-        F.when(F.col("value").isNull() | (F.col("value") == ""), "empty")
-        .when(~_has_all_fields(), "too_few_fields")
-        .when(~_has_timestamp(), "bad_timestamp")
+        F.when(line.isNull() | (line == ""), "empty")
+        .when(~line.rlike(r"\A" + "[^ ]*+ " * (_FIELD_COUNT - 1)), "too_few_fields")
+        .when(~line.rlike(rf"\A{_TIME} "), "bad_timestamp")
     )
-    judged = _split(log).withColumn("reject_reason", reason).drop("fields")
-    return judged.where(F.col("reject_reason").isNotNull())
-
-
-def _split(log: DataFrame) -> DataFrame:
-    # Behind explode the line is split once; a plain column would be split again by each filter.
-    return log.withColumn("fields", F.explode(F.array(F.split("value", " "))))
-
-
-def _has_all_fields() -> Column:
-    return F.size("fields") >= _FIELD_COUNT
-
-
-def _has_timestamp() -> Column:
-    return F.get("fields", 0).rlike(r"\A[0-9]{1,13}\z")
+    return log.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())

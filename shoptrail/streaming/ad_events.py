@@ -7,8 +7,8 @@ from shoptrail.functions.times import HOUR_MS, SECOND_MS, day_text
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.ad_audience import account_clicks, account_orders
 from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
-from shoptrail.sources.clicks import TEXT_FIELDS
-from shoptrail.streaming.job import ClickJob, expiring, sightings
+from shoptrail.sources.clicks import CLICK_FIELDS, TEXT_FIELDS
+from shoptrail.streaming.job import ClickJob, distinct_rows, expiring, sightings
 
 
 class DistinctClicks(ClickJob):
@@ -19,7 +19,7 @@ class DistinctClicks(ClickJob):
     ) -> None:
         super().__init__(spark, folder)
         self.lateness_ms = lateness_ms
-        schema = "ms bigint, area string, city string, userid string, adid string, click_date string"
+        schema = f"{CLICK_FIELDS}, click_date string"
         self.clicks = AppendTable(spark, self.path("clicks"), schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -131,18 +131,15 @@ class AssistedOrders(ClickJob):
 
     def changes(self, stream: DataFrame, actions: DataFrame) -> DataFrame:
         open_for = None if self.lateness_ms is None else self.lateness_ms + self.within_ms
-        clicks = (
-            expiring(account_clicks(stream), "ms", self.within_ms, open_for)
-            .select("user_id", "period", "adid", F.col("ms").alias("click_ms"))
-            .dropDuplicates()
-        )
+        clicks = expiring(account_clicks(stream), "ms", self.within_ms, open_for)
+        clicks = clicks.select("user_id", "period", "adid", F.col("ms").alias("click_ms"))
         looks_at = F.explode(F.array("order_ms", F.col("order_ms") - self.within_ms))
         orders = account_orders(actions).withColumn("looks_at", looks_at)
         orders = expiring(orders, "looks_at", self.within_ms, open_for).drop("looks_at")
         lag = F.col("order_ms") - F.col("click_ms")
         return (
-            orders.dropDuplicates()
-            .join(clicks, ["user_id", "period"])
+            distinct_rows(orders)
+            .join(distinct_rows(clicks), ["user_id", "period"])
             .where(lag.between(0, self.within_ms))
             .withColumn("lag_ms", lag)
         )

@@ -15,6 +15,7 @@ from shoptrail.plans.ad_traffic import (
     traffic_totals,
 )
 from shoptrail.sinks.tables import AppendTable, KeyedTable, cached, newest
+from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.streaming.job import ClickJob, expiring, sightings
 
@@ -55,7 +56,8 @@ class AreaTopAds(ClickJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            entries = F.explode(F.from_json("top_ads", "map<string, bigint>")).alias("adid", "total")
+            document = F.from_json("top_ads", "map<string, bigint>")
+            entries = F.explode(document).alias("adid", "total")
             stored = self.documents.lookup(changed.select(*AREA_DAY), before=batch_id)
             contenders = (
                 changed.unionByName(stored.select(*AREA_DAY, entries))
@@ -93,8 +95,8 @@ class ClickTrend(ClickJob):
         counts = click_trend(batch).sortWithinPartitions("window_start_ms", "bucket")
         self.buckets.write(counts, batch_id)
         if self.publish:
-            windows = self.buckets.rows_of(batch_id).select("window_start_ms")
-            self.publish(self.buckets.lookup(windows).orderBy("window_start_ms", "bucket"))
+            windows = self.buckets.touched_by(batch_id, "window_start_ms")
+            self.publish(windows.orderBy("window_start_ms", "bucket"))
 
     def result(self) -> DataFrame:
         return self.buckets.read().orderBy("window_start_ms", "bucket")
@@ -119,14 +121,8 @@ class HourlyClose(ClickJob):
             on_time_clicks=F.sum,
             late_clicks=F.sum,
         )
-        self.late = AppendTable(
-            spark,
-            self.path("late"),
-            """
-            hour_start_ms bigint, log_shard bigint, log_offset bigint, arrival_ms bigint, ms bigint,
-            area string, city string, userid string, adid string
-            """,
-        )
+        schema = f"arrival_ms bigint, log_shard bigint, log_offset bigint, {CLICK_FIELDS}"
+        self.late = AppendTable(spark, self.path("late"), schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         closes_at = F.col("hour_start_ms") + HOUR_MS + self.grace_ms
@@ -134,13 +130,12 @@ class HourlyClose(ClickJob):
         return clicks.withColumn("is_late", F.col("arrival_ms") >= closes_at)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as clicks:
-            counts = clicks.groupBy("hour_start_ms", "adid").agg(
-                F.count_if(~F.col("is_late")).alias("on_time_clicks"),
-                F.count_if("is_late").alias("late_clicks"),
-            )
-            self.totals.write(counts, batch_id)
-            self.late.write(clicks.where("is_late"), batch_id)
+        counts = batch.groupBy("hour_start_ms", "adid").agg(
+            F.count_if(~F.col("is_late")).alias("on_time_clicks"),
+            F.count_if("is_late").alias("late_clicks"),
+        )
+        self.totals.write(counts, batch_id)
+        self.late.write(batch.where("is_late"), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -168,7 +163,9 @@ class AdTrend(ClickJob):
         self.slide_ms = slide_ms
         self.lateness_ms = lateness_ms
         schema = "window_start_ms bigint, adid string, click_count bigint, users bigint"
-        self.windows = KeyedTable(spark, self.path("windows"), schema, click_count=F.max, users=F.sum)
+        self.windows = KeyedTable(
+            spark, self.path("windows"), schema, click_count=F.max, users=F.sum
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         last_start = period_start("ms", self.slide_ms)

@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_MS, SECOND_MS, day_text, period_start
+from shoptrail.functions.times import DAY_MS, SECOND_MS, period_start
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.ad_abuse import DAILY_LIMIT, drop_blocked, offenders
 from shoptrail.plans.ad_traffic import daily_totals, user_totals
-from shoptrail.sinks.tables import AppendTable, KeyedTable, LedgerTable, SetTable, cached
+from shoptrail.sinks.tables import AppendTable, KeyedTable, LedgerTable, SetTable
+from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
 from shoptrail.streaming.job import ClickJob, expiring
 
@@ -34,27 +35,31 @@ class Blacklist(ClickJob):
         super().__init__(spark, folder)
         self.limit = limit
         self.lateness_ms = lateness_ms
-        self.blacklist = SetTable(spark, self.path("blacklist"), "userid string, preexisting boolean")
+        schema = "userid string, preexisting boolean"
+        self.blacklist = SetTable(spark, self.path("blacklist"), schema)
+        # The stream reads this view anew for each batch. A refresh shows it the list's new files.
         self._view = f"blacklist_{uuid.uuid4().hex}"
+        self.blacklist.read().createTempView(self._view)
 
     def block(self, users: DataFrame) -> None:
         """List users who were blocked by other means."""
-        self.blacklist.add(users.withColumn("preexisting", F.lit(True)))
+        self._list(users, preexisting=True)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Each batch reads the list again. Refreshing this view in ``store`` shows it the new files.
-        self.blacklist.read().createOrReplaceTempView(self._view)
         allowed = drop_blocked(stream, self.spark.table(self._view))
         clicks = expiring(allowed, "ms", DAY_MS, self.lateness_ms)
         return daily_totals(clicks, "period", "adid", "userid")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.blacklist.add(offenders(batch, self.limit).withColumn("preexisting", F.lit(False)))
-        self.spark.catalog.refreshTable(self._view)
+        self._list(offenders(batch, self.limit), preexisting=False)
 
     def result(self) -> DataFrame:
         return self.blacklist.read()
 
+    def _list(self, users: DataFrame, preexisting: bool) -> None:
+        self.blacklist.add(users.withColumn("preexisting", F.lit(preexisting)))
+        self.spark.catalog.refreshTable(self._view)
+
 
 class StoredCounterBlacklist(ClickJob):
     """The blacklist, from counters in a table that others can read and that can start non-empty.
@@ -70,9 +75,12 @@ class StoredCounterBlacklist(ClickJob):
         self.blacklist = SetTable(spark, self.path("blacklist"), SCHEMAS["ad_blacklist"])
         self.counters = _user_counters(self)
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("day", "adid", "userid")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counters.write(drop_blocked(user_totals(batch), self.blacklist.read()), batch_id)
-        self.blacklist.add(offenders(_raised_counters(self.counters, batch_id), self.limit))
+        self.blacklist.add(offenders(self.counters.touched_by(batch_id, *COUNTER_KEY), self.limit))
 
     def result(self) -> DataFrame:
         """Each known user's standing. A listed user's counts depend on batch cuts and are null."""
@@ -102,40 +110,36 @@ class UnblockedClicks(ClickJob):
         self.period_ms = period_ms
         self.blacklist = SetTable(spark, self.path("blacklist"), "userid string, from_ms bigint")
         self.counters = _user_counters(self)
-        self.passed = AppendTable(
-            spark,
-            self.path("clicks"),
-            """
-            log_shard bigint, log_offset bigint, ms bigint,
-            area string, city string, userid string, adid string
-            """,
-        )
+        schema = f"log_shard bigint, log_offset bigint, {CLICK_FIELDS}"
+        self.passed = AppendTable(spark, self.path("clicks"), schema)
 
     def block(self, users: DataFrame) -> None:
         """List users who are blocked throughout."""
         self.blacklist.add(users.withColumn("from_ms", F.lit(None)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as clicks:
-            self.counters.write(drop_blocked(user_totals(clicks), self.blacklist.read()), batch_id)
-            self.blacklist.add(self._new_blocks(clicks, batch_id))
-            blocks = self.blacklist.read().withColumnRenamed("userid", "blocked")
-            in_force = F.col("from_ms").isNull() | (F.col("from_ms") <= F.col("arrival_ms"))
-            applies = (F.col("userid") == F.col("blocked")) & in_force
-            self.passed.write(clicks.join(blocks, applies, "left_anti"), batch_id)
+        self.counters.write(drop_blocked(user_totals(batch), self.blacklist.read()), batch_id)
+        self.blacklist.add(self._new_blocks(batch, batch_id))
+        blocks = self.blacklist.read().withColumnRenamed("userid", "blocked")
+        in_force = F.col("from_ms").isNull() | (F.col("from_ms") <= F.col("arrival_ms"))
+        applies = (F.col("userid") == F.col("blocked")) & in_force
+        self.passed.write(batch.join(blocks, applies, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
     def _new_blocks(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        over = _raised_counters(self.counters, batch_id).where(F.col("total") >= self.limit)
+        """Who reached the limit in this batch and when, by counting back from the new totals."""
+        over = self.counters.touched_by(batch_id, *COUNTER_KEY).where(F.col("total") >= self.limit)
         next_period = period_start("arrival_ms", self.period_ms) + self.period_ms
-        periods = daily_totals(clicks.withColumn("from_ms", next_period), "adid", "userid", "from_ms")
-        before = (F.col("total") - F.col("added")).alias("before")
-        periods = periods.join(over.select(*COUNTER_KEY, before), COUNTER_KEY)
+        clicks = clicks.withColumn("from_ms", next_period)
+        periods = daily_totals(clicks, "adid", "userid", "from_ms")
+        later = Window.partitionBy(*COUNTER_KEY).orderBy(F.desc("from_ms"))
+        at_period_end = F.col("reached") - F.sum("total").over(later) + F.col("total")
         return (
-            _earliest(periods, "from_ms", self.limit)
-            .where(F.col("before") + F.col("so_far") >= self.limit)
+            periods.join(over.withColumnRenamed("total", "reached"), COUNTER_KEY)
+            .withColumn("so_far", at_period_end)
+            .where(F.col("so_far") >= self.limit)
             .groupBy("userid")
             .agg(F.min("from_ms").alias("from_ms"))
         )
@@ -172,11 +176,15 @@ class ExpiringBlacklist(ClickJob):
         moments = daily_totals(batch, "adid", "userid", "ms")
         self.clicks.write(top_per_group(moments, COUNTER_KEY, ["ms"], self.limit), batch_id)
 
-        touched = self.clicks.rows_of(batch_id)
-        known = _of_same_days(self.clicks.read(before=batch_id), touched)
-        candidates = touched.unionByName(known.join(touched, COUNTER_KEY, "left_semi"))
-        at_limit = _earliest(candidates, "ms", self.limit).where(F.col("so_far") >= self.limit)
-        self.offences.write(at_limit.groupBy(*COUNTER_KEY).agg(F.min("ms").alias("ms")), batch_id)
+        in_time = Window.partitionBy(*COUNTER_KEY).orderBy("ms")
+        offences = (
+            self.clicks.touched_by(batch_id, *COUNTER_KEY)
+            .withColumn("so_far", F.sum("total").over(in_time))
+            .where(F.col("so_far") >= self.limit)
+            .groupBy(*COUNTER_KEY)
+            .agg(F.min("ms").alias("ms"))
+        )
+        self.offences.write(offences, batch_id)
 
         users = self.offences.rows_of(batch_id).select("userid")
         periods = self._merged_blocks(self.offences.lookup(users))
@@ -200,23 +208,3 @@ class ExpiringBlacklist(ClickJob):
 
 def _user_counters(job: ClickJob) -> KeyedTable:
     return KeyedTable(job.spark, job.path("counters"), SCHEMAS["stored_user_counts"], total=F.sum)
-
-
-def _raised_counters(counters: KeyedTable, batch_id: int) -> DataFrame:
-    """The counters that the batch raised, with what it ``added`` and their new ``total``."""
-    added = counters.rows_of(batch_id).withColumnRenamed("total", "added")
-    before = _of_same_days(counters.lookup(added.select(*COUNTER_KEY), before=batch_id), added)
-    total = F.coalesce("total", F.lit(0)) + F.col("added")
-    return added.join(before, COUNTER_KEY, "left").withColumn("total", total)
-
-
-def _of_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows of the batch's days. Naming the days lets the scan skip all older files."""
-    days = [row.click_date for row in batch.select("click_date").distinct().collect()]
-    return stored.where(F.col("click_date").isin(days))
-
-
-def _earliest(totals: DataFrame, time: str, limit: int) -> DataFrame:
-    """The rows of each counter within which it can reach the limit, with its count ``so_far``."""
-    so_far = F.sum("total").over(Window.partitionBy(*COUNTER_KEY).orderBy(time))
-    return top_per_group(totals, COUNTER_KEY, [time], limit).withColumn("so_far", so_far)

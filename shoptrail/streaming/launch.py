@@ -69,7 +69,9 @@ def stream_ad_blacklist_stored_counters(
     return job.run(launch.log(spark, source), trigger=launch.trigger)
 
 
-def stream_unblocked_clicks(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
+def stream_unblocked_clicks(
+    spark: SparkSession, source: str, launch: Launch = CATCH_UP
+) -> DataFrame:
     """Pass on the click stream without blacklisted users, while the blacklist grows from it."""
     job = blacklists.UnblockedClicks(spark, launch.output)
     job.block(read_table(spark, source, "ad_blacklist"))
@@ -108,7 +110,9 @@ def stream_ad_click_trend(spark: SparkSession, source: str, launch: Launch = CAT
     return job.run(launch.log(spark, source), trigger=launch.trigger)
 
 
-def stream_ad_hourly_close(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
+def stream_ad_hourly_close(
+    spark: SparkSession, source: str, launch: Launch = CATCH_UP
+) -> DataFrame:
     """Close each hour's click totals ten minutes after it ends, and divert later clicks."""
     job = ad_totals.HourlyClose(spark, launch.output)
     return job.run(launch.log(spark, source), trigger=launch.trigger)
@@ -128,7 +132,9 @@ def stream_ad_click_dedup(spark: SparkSession, source: str, launch: Launch = CAT
     return job.run(launch.log(spark, source), trigger=launch.trigger)
 
 
-def stream_ad_click_bursts(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
+def stream_ad_click_bursts(
+    spark: SparkSession, source: str, launch: Launch = CATCH_UP
+) -> DataFrame:
     """Detect bursts of rapid ad clicks by one user."""
     job = ad_events.ClickBursts(spark, launch.output)
     return job.run(launch.log(spark, source), trigger=launch.trigger)

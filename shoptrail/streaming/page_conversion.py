@@ -64,8 +64,10 @@ class DailyPageConversion(StreamJob):
         self.views.write(page_views(batch).withColumn("day", period("second", DAY_S)), batch_id)
         new = self.views.rows_of(batch_id)
         view = F.struct("second", "page_id")
-        ends = new.groupBy("day", "session_id")
-        self.day_ends.write(ends.agg(F.min(view).alias("first"), F.max(view).alias("last")), batch_id)
+        ends = new.groupBy("day", "session_id").agg(
+            F.min(view).alias("first"), F.max(view).alias("last")
+        )
+        self.day_ends.write(ends, batch_id)
 
         known = self._surroundings(batch_id)
         rates = (
@@ -83,11 +85,7 @@ class DailyPageConversion(StreamJob):
     def _surroundings(self, batch_id: int) -> DataFrame:
         """The earlier batches' views that can be neighbours of this batch's views."""
         touched = self.day_ends.rows_of(batch_id).select("day", "session_id")
-        same_days = (
-            self.views.read(before=batch_id)
-            .where(F.col("day") >= touched.agg(F.min("day")).scalar())
-            .join(touched, touched.columns, "left_semi")
-        )
+        same_days = self.views.lookup(touched, before=batch_id)
         other_days = (
             self.day_ends.lookup(touched.select("session_id"), before=batch_id)
             .join(touched, touched.columns, "left_anti")

@@ -22,14 +22,36 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def named_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that is the same for every run."""
+    return f"{shared_folder(spark).rstrip('/')}/shoptrail/{name}"
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark).rstrip('/')}/shoptrail/{name}-{uuid.uuid4().hex}"
+    return named_folder(spark, f"{name}-{uuid.uuid4().hex}")
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
-    spark = rows.sparkSession
+    _scratch_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialise_sized(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as a written table, whose true size is known to later plans.
+
+    A checkpoint only keeps the optimiser's estimate. With the true size a join broadcasts the rows
+    if they are under ``spark.sql.autoBroadcastJoinThreshold``, without first shuffling its other
+    side, and shuffles both sides if they are not.
+    """
+    path = f"{_scratch_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="none")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    """This application's own checkpoint folder within the shared one."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    return spark.sparkContext.getCheckpointDir()

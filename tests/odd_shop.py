@@ -38,6 +38,7 @@ KEYWORDS = [
     *['a,"b"', "", " \t", "鞋", "～", "😀", "k" * 2_100, "hat", "cap", "bag"],
 ]
 ODD_ITEMS = ["", "", " 3", "03", "n/a", "-1", "1234567890123456789", "٣", "4\n"]
+CITIES = [(1, "Aby", "North"), (2, "Aby", "South"), (3, "Aa", "North"), (4, "", "unknown")]
 AREAS = ["North", "North", "South", "岚屿域", "", "a_b"]
 ADS = ["1", "1", "2", "9", "10", "", "7\r", 'q"\\', "é"]
 CLICKERS = ["7", "8", "9", "-5", "007", "g1", "", "3000000001", "99999999999999999999"]
@@ -79,7 +80,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
             (product, draw.choice([None, "", "Lamp"]), draw.choice([None, "", " OUTLET", "outlet"]))
             for product in [-1, 500, *PRODUCTS[:-4]]
         ],
-        "city_info": [(1, "Aby", "North"), (2, "Aby", "South"), (3, "Aa", "North"), (4, "", "unknown")],
+        "city_info": CITIES,
         "job_conditions": list(enumerate(_conditions())),
         "ad_blacklist": [("8",), ("ring2",), ("never",), ("heavy101",)],
         "stored_user_counts": [
@@ -114,7 +115,8 @@ def _actions(draw: random.Random) -> list[dict]:
             on_flow = page is not None and 0 <= page < 7 and draw.random() < 0.75
             page = page + 1 if on_flow else draw.choice(PAGES)
             user = draw.choice(USERS) if draw.random() < 0.012 else user
-            row = _action(draw, at(second)) | {"session_id": session, "user_id": user, "page_id": page}
+            place = {"session_id": session, "user_id": user, "page_id": page}
+            row = _action(draw, at(second)) | place
             rows += [row] * draw.choice([1] * 12 + [2, 4])
     draw.shuffle(rows)
     return rows
@@ -125,7 +127,8 @@ def _action(draw: random.Random, time: str) -> dict:
         return draw.choice(values) if draw.random() < chance else otherwise
 
     def id_list(ids) -> str:
-        items = [sometimes(0.15, ODD_ITEMS, str(draw.choice(ids))) for _ in range(draw.randint(1, 6))]
+        plain = draw.choices(ids, k=draw.randint(1, 6))
+        items = [sometimes(0.15, ODD_ITEMS, str(item)) for item in plain]
         return sometimes(0.15, ["", "  ", "\t", ",,"], ",".join(items))
 
     no_id = draw.choice([-1, None])
@@ -150,7 +153,8 @@ def _click_log(draw: random.Random) -> list[tuple]:
         ms = draw.randrange(-4, 2) * 86_400_000
         for _ in range(draw.choice([1, 5, 20, 60])):
             ms += draw.choice(PAUSES_MS)
-            clicks.append((ms, f"{draw.choice(AREAS)} {draw.choice('AB')} {user} {draw.choice(ADS)}"))
+            area, city, ad = map(draw.choice, (AREAS, "AB", ADS))
+            clicks.append((ms, f"{area} {city} {user} {ad}"))
     # User, ad, first click, number of clicks and pause: runs that lie just either side of a limit.
     for user, ad, first, count, pause in [
         ("heavy99", "1", 0, 99, 29_999),
@@ -172,7 +176,8 @@ def _click_log(draw: random.Random) -> list[tuple]:
             ms = (member * 10 + slot) * 1_000
             clicks += [(ms, f"South B ring{member} 2"), (ms + 999, f"South B ring{member + 1} 2")]
 
-    lines = [(START_MS + ms + draw.choice(DELAYS_MS), f"{START_MS + ms} {rest}") for ms, rest in clicks]
+    clicks = [(START_MS + ms, rest) for ms, rest in clicks]
+    lines = [(ms + draw.choice(DELAYS_MS), f"{ms} {rest}") for ms, rest in clicks]
     lines += [(START_MS, value) for value in BAD_LINES + UNUSUAL_LINES]
     offsets, rows = {0: -70, 1: 2**40, 2: 2**20 - 100}, []
     for arrival, value in lines:

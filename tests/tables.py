@@ -28,9 +28,9 @@ def action(second: int = 0, page: int | None = 1, session: str | None = "s", **f
     return {"date": time[:10], "action_time": time, "page_id": page, "session_id": session} | fields
 
 
-def line(ms: int = 0, user: str = "u", ad: str = "1", area: str = "North", city: str = "Aby") -> str:
+def line(ms: int = 0, user: str = "u", ad: str = "1", area: str = "North") -> str:
     """A click line for that many milliseconds after ``START``."""
-    return f"{START_MS + ms} {area} {city} {user} {ad}"
+    return f"{START_MS + ms} {area} Aby {user} {ad}"
 
 
 def log(lines, first_offset: int = 0, arrival: int = 0) -> list[dict]:

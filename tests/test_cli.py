@@ -16,8 +16,10 @@ def run(spark, tmp_path, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     monkeypatch.setattr("pyspark.sql.SparkSession.Builder.getOrCreate", lambda _: session)
-    actions = [action(second, page, click_category_id=4) for second, page in [(0, 8), (3, 9), (86_400, 8)]]
-    source = write_tables(tmp_path / "in", user_visit_action=actions, ad_click_log=log([line()] * 100))
+    views = [(0, 8), (3, 9), (86_400, 8)]
+    actions = [action(second, page, click_category_id=4) for second, page in views]
+    clicks = log([line()] * 100)
+    source = write_tables(tmp_path / "in", user_visit_action=actions, ad_click_log=clicks)
     return lambda *words: cli.main([*map(str, words), "--source", source])
 
 

@@ -22,7 +22,7 @@ def applied(spark, function, values, kind="string") -> list:
         (text.not_blank, {None: False, "": False, " \t\n\0": False, " x": True, " ": True}),
         (text.normalised, {None: None, " \t": None, "\t A  b\n": "a  b", "ΟΔΟΣ İ": "οδος i̇"}),
         (text.list_items, {None: None, ",,": [], "1,,2,": ["1", "2"], "1, 1,1": ["1", " 1", "1"]}),
-        (text.list_ids, {"07,7": [7, 7], " 1,2\n,x,-3,": [], f"{'9' * 19},{'9' * 18}": [10**18 - 1]}),
+        (text.list_ids, {"07,7": [7, 7], " 1,2\n,x,-3,": [], "9" * 19: [], "9" * 18: [10**18 - 1]}),
         (text.has_bad_item, {None: False, "\t": False, "1,02": False, "1,": True, "1\n": True}),
         (text.exact_id, {"7": 7, "-7": -7, "0": 0, "07": None, "+7": None, "9" * 19: None}),
     ],
@@ -52,7 +52,7 @@ def test_every_click_line_is_either_parsed_or_rejected_with_a_reason(spark):
     reasons = {None: "empty", "": "empty", "1 a b c": "too_few_fields", " 1 a b c": "bad_timestamp"}
     lines = frame(spark, "ad_click_log", log([*reasons, "086400000 a  c d\r e f"]))
     assert {row.value: row.reject_reason for row in rejected_lines(lines).collect()} == reasons
-    parsed = parse_clicks(lines).select("ms", "day", "area", "city", "userid", "adid", "extra_fields")
+    parsed = parse_clicks(lines).drop(*lines.columns)
     assert parsed.collect() == [(86_400_000, 1, "a", "", "c", "d\r", 2)]
 
 

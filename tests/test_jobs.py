@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail.jobs import ad_tables, category_tables, loads, rankings
 from shoptrail.parameters import DateRange, JobParameters
-from shoptrail.sinks.databases import CatalogDatabase
+from shoptrail.sinks.databases import CatalogDatabase, FolderDatabase
 from shoptrail.sinks.tables import KeyedTable
 from shoptrail.sources.actions import read_actions
 from tests.comparing import assert_matches_definition, assert_same_rows
@@ -25,10 +25,11 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_each_ranking_run_is_appended_under_its_own_id(spark, tmp_path, database_name):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_each_ranking_run_is_appended_under_its_own_id(spark, tmp_path, database_name, in_catalog):
     rows = [action(0, click_category_id=1), action(DAY_S, click_category_id=2)]
     source = write_tables(tmp_path, user_visit_action=rows)
-    database = CatalogDatabase(spark, database_name)
+    database = CatalogDatabase(spark, database_name) if in_catalog else FolderDatabase(spark)
     first = rankings.hot_categories_top10(spark, source, results=database).collect()
     later = JobParameters(DateRange(start="2024-03-11"))
     second = rankings.hot_categories_top10(spark, source, later, database).collect()
@@ -99,7 +100,8 @@ def test_weekly_visitors_use_the_summaries_of_earlier_runs(spark, tmp_path):
     for day, users in enumerate([(1, 2), (2, 3)]):
         rows = [action(day * DAY_S, user_id=user, click_category_id=4) for user in users]
         source = write_tables(tmp_path / f"day{day}", user_visit_action=rows)
-        result = category_tables.approx_category_weekly_visitors(spark, source, str(tmp_path / "out"))
+        output = str(tmp_path / "out")
+        result = category_tables.approx_category_weekly_visitors(spark, source, output)
     assert_same_rows(result.collect(), [(4, "2024-03-10", 2, 2, 2), (4, "2024-03-11", 2, 2, 3)])
 
 

@@ -6,11 +6,12 @@ from itertools import pairwise
 
 import pytest
 
-from shoptrail.plans import ad_abuse, ad_audience, sessions
+from shoptrail.plans import ad_abuse, ad_audience, ad_rings, paths, sessions
 from shoptrail.sources.actions import read_actions
 from tests import brute_force
 from tests.brute_force import grouped, select
 from tests.comparing import FUNCTIONS, assert_same_rows
+from tests.tables import clicks_frame, frame, line
 
 
 def check_linked_user_groups(rows, source):
@@ -75,7 +76,8 @@ def check_frequent_category_sets(rows, source):
 
 
 def check_frequent_page_sequences(rows, source):
-    trails = select(source, "SELECT list(page_id ORDER BY step_no) FROM page_views GROUP BY session_id")
+    in_order = "SELECT list(page_id ORDER BY step_no) FROM page_views GROUP BY session_id"
+    trails = select(source, in_order)
     holders = Counter(page for (trail,) in trails for page in set(trail))
     common = [[page for page in trail if 50 * holders[page] >= len(trails)] for (trail,) in trails]
     counts = Counter(pages for trail in common for pages in brute_force.subsequences(trail, 3))
@@ -135,7 +137,9 @@ def check_session_sample_by_hour(rows, source):
 
 
 CHECKS = {
-    name.removeprefix("check_"): check for name, check in globals().items() if name.startswith("check_")
+    name.removeprefix("check_"): check
+    for name, check in globals().items()
+    if name.startswith("check_")
 }
 
 
@@ -163,6 +167,20 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_row_order(spark, shops):
     assert sample(actions.repartition(5), 1) == sample(actions, 1) != sample(actions, 2)
 
 
+def test_outlines_of_sessions_hold_the_same_sequences(spark, shops):
+    found = paths.frequent_sequences(read_actions(spark, shops["odd"]), longest_kept_whole=0)
+    check_frequent_page_sequences(found.collect(), shops["odd"])
+
+
+def test_a_botnet_and_its_fringe_form_one_ring_without_pairing_up_the_bots(spark):
+    lines = [line(second * 1_000, f"bot{n}") for second in range(4) for n in range(30_000)]
+    lines += [line(second * 1_000, user) for second in (7, 8, 9) for user in ("bot77", "fringe")]
+    lines += [line(second * 1_000, "passer") for second in (0, 1)]
+    blacklist = frame(spark, "ad_blacklist", [("bot5",)])
+    rings = ad_rings.click_rings(clicks_frame(spark, lines), blacklist)
+    assert rings.groupBy(*rings.columns[1:]).count().collect() == [("bot0", 30_001, 1, 30_001)]
+
+
 @pytest.fixture(scope="module")
 def crowd(spark):
     """300,000 clicks on one ad, by far more users than any sketch can hold exactly."""
@@ -170,8 +188,7 @@ def crowd(spark):
         "0 AS day",
         "'1' AS adid",
         "string(id % 2) AS area",
-        "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 410 = 1 THEN 'light' ELSE string(id div 2) END"
-        " AS userid",
+        "if(id % 200 = 0, 'heavy', if(id % 410 = 1, 'light', string(id div 2))) AS userid",
     )
 
 

@@ -65,7 +65,8 @@ FACTS = {
     "search_keyword_topics": (
         "keyword",
         """
-        SELECT DISTINCT asked.keyword FROM actions AS asked JOIN actions AS answer USING (session_id)
+        SELECT DISTINCT asked.keyword
+        FROM actions AS asked JOIN actions AS answer USING (session_id)
         WHERE asked.keyword IS NOT NULL AND answer.kind = 'click'
             AND answer.sec - asked.sec BETWEEN 1 AND 120
         """,
@@ -116,7 +117,8 @@ def results(spark, shops, side_by_side):
 def test_the_right_rows_get_a_prediction(results, shops, name, shop):
     columns, statement = FACTS[name]
     result = results(name, shop)
-    assert_same_rows(result[columns.split()].itertuples(index=False), select(shops[shop], statement))
+    facts = result[columns.split()].itertuples(index=False)
+    assert_same_rows(facts, select(shops[shop], statement))
     assert not result.isna().any(axis=None)
     for column in {"probability", "fraud_score"} & set(result.columns):
         assert result[column].between(0, 1).all()
@@ -150,7 +152,8 @@ def test_recommendations_are_new_and_hit_more_users_than_best_sellers_do(results
         SELECT DISTINCT user_id, click_product_id FROM actions
         WHERE user_id IS NOT NULL AND click_product_id <> -1 AND ts
     """
-    before, after = (grouped(select(shops["sample"], f"{clicked} {x} {CUTOFF}")) for x in ("<", ">="))
+    before = grouped(select(shops["sample"], f"{clicked} < {CUTOFF}"))
+    after = grouped(select(shops["sample"], f"{clicked} >= {CUTOFF}"))
     popular = Counter(product for products in before.values() for product in products)
     best_sellers = sorted(popular, key=lambda product: (-popular[product], product))
     hits = baseline_hits = 0
@@ -165,8 +168,10 @@ def test_recommendations_are_new_and_hit_more_users_than_best_sellers_do(results
 
 def test_segments_are_compact_and_users_are_nearest_to_their_own(results, shops):
     users = results("user_interest_segments", "sample")
-    clicks = select(shops["sample"], "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'")
-    profiles = pd.crosstab(*map(pd.Series, zip(*clicks)), normalize="index").loc[users.user_id].values
+    clicked = "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"
+    clicks = pd.DataFrame(select(shops["sample"], clicked), columns=["user", "category"])
+    shares = pd.crosstab(clicks.user, clicks.category, normalize="index")
+    profiles = shares.loc[users.user_id].to_numpy()
     centres = np.array([profiles[users.segment == segment].mean(axis=0) for segment in range(6)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.95
@@ -176,7 +181,8 @@ def test_segments_are_compact_and_users_are_nearest_to_their_own(results, shops)
 
 def test_the_forecast_beats_repeating_the_last_day(results, shops):
     last_day = f"click_date::DATE = DATE '{FORECAST_CUTOFF}' - 1"
-    seen = Counter(select(shops["sample"], f"SELECT area, ms // 3600000 % 24 FROM clicks WHERE {last_day}"))
+    area_hours = f"SELECT area, ms // 3600000 % 24 FROM clicks WHERE {last_day}"
+    seen = Counter(select(shops["sample"], area_hours))
     hours = results("area_hourly_click_forecast", "sample")
     baseline = [seen[key] for key in zip(hours.area, hours.hour_start_ms // 3_600_000 % 24)]
     error = (hours.actual_clicks - hours.forecast_clicks).abs().sum()

@@ -98,7 +98,8 @@ def test_the_overlap_join_is_exact_when_large_groups_are_set_aside(spark, by_sim
             return min(sizes[a], sizes[b]) >= 10 and 3 * shared >= sizes[a] + sizes[b] - shared
         return shared >= 6
 
-    threshold = overlap.jaccard_at_least(Fraction(1, 3), 10) if by_similarity else overlap.at_least(6)
+    similar = overlap.jaccard_at_least(Fraction(1, 3), 10)
+    threshold = similar if by_similarity else overlap.at_least(6)
     found = overlap.overlapping_pairs(
         table(spark, "group item weight", members), threshold, small_group=3, tile=4
     )

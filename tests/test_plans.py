@@ -66,5 +66,6 @@ def test_one_giant_session_is_spread_over_all_tasks(spark):
         (F.col("id") % 7).alias("page_id"),
     )
     linked = views.along_sessions(crawl, next_page=following("page_id"))
-    per_task = [row[1] for row in linked.groupBy(F.spark_partition_id()).agg(F.count("next_page")).collect()]
+    counted = linked.groupBy(F.spark_partition_id()).agg(F.count("next_page"))
+    per_task = [hops for _, hops in counted.collect()]
     assert sum(per_task) == 199_999 and max(per_task) < 40_000

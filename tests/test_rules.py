@@ -22,7 +22,7 @@ def test_categories_rank_by_clicks_orders_payments_and_then_id_text(spark):
     rows = [action(click_category_id=category) for category in (5, 5, 7, 8, 9, 10)]
     rows += [action(order_category_ids="8"), action(pay_category_ids="7,7")]
     ranked = categories.hot_categories(actions_frame(spark, rows), size=4).collect()
-    assert [(row.rank, row.category_id) for row in ranked] == list(enumerate(["5", "8", "7", "10"], 1))
+    assert {row.rank: row.category_id for row in ranked} == {1: "5", 2: "8", 3: "7", 4: "10"}
 
 
 def test_top_sessions_come_from_hot_categories_only(spark):
@@ -75,7 +75,7 @@ def test_the_daily_limit_applies_per_ad_and_day(spark):
 
 def test_the_top_ads_document_is_in_rank_order(spark):
     counts = {"1": 7, "9": 2, "5": 9, "10": 2}
-    clicks = clicks_frame(spark, [line(ad=ad) for ad, count in counts.items() for _ in range(count)])
+    clicks = clicks_frame(spark, [line(ad=ad) for ad in counts for _ in range(counts[ad])])
     ranked = ad_traffic.top_ads(ad_traffic.daily_totals(clicks, "area", "adid"))
     assert ad_traffic.top_ads_documents(ranked).collect() == [
         ("2024-03-10", "North", "top3_ads_per_day:2024-03-10", '{"5":9,"1":7,"10":2}')

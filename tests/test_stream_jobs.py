@@ -36,7 +36,8 @@ def feed(session, tmp_path):
 def test_a_running_blacklist_drops_users_listed_in_earlier_batches(session, tmp_path):
     job = blacklists.Blacklist(session, limit=2)
     deliver(tmp_path, "ad_click_log", log([line(user="cheat")] * 2))
-    counting, rejecting = job.start(stream_table(session, str(tmp_path), "ad_click_log"), trigger=AT_ONCE)
+    lines = stream_table(session, str(tmp_path), "ad_click_log")
+    counting, rejecting = job.start(lines, trigger=AT_ONCE)
     try:
         counting.processAllAvailable()
         job.block(frame(session, "ad_blacklist", [("by_hand",)]))
@@ -95,7 +96,8 @@ def test_clicks_after_the_close_go_to_the_side_output(session, feed):
 
 def test_a_late_click_joins_two_runs_into_one_burst(session, feed):
     job = ad_events.ClickBursts(session, pause_ms=10, min_clicks=2)
-    assert feed(job, log([line(0), line(1), line(19, ad="2")])) == [("u", START_MS, START_MS + 1, 2, 1)]
+    two_runs = log([line(0), line(1), line(19, ad="2")])
+    assert feed(job, two_runs) == [("u", START_MS, START_MS + 1, 2, 1)]
     assert feed(job, log([line(10)])) == [("u", START_MS, START_MS + 19, 4, 2)]
 
 
