@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_order, is_pay, is_search
 from shoptrail.operators.sequences import following
 from shoptrail.plans.views import along_sessions, page_views
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 _KINDS = {"searches": is_search, "clicks": is_click, "orders": is_order, "pays": is_pay}
 # The per-view measures whose session means make up each signal.
@@ -66,7 +66,7 @@ def _session_means(actions: DataFrame) -> DataFrame:
         )
     )
     chance = F.col("count") / F.sum("count").over(Window.partitionBy("page_id"))
-    surprises = (
+    surprises = materialise_sized(
         moves.where(F.col("next_page").isNotNull())
         .groupBy("page_id", "next_page")
         .count()

@@ -16,7 +16,7 @@ from shoptrail.parameters import CHECKOUT_FLOW
 from shoptrail.plans.users import WEEK_DAYS
 from shoptrail.plans.views import numbered_views
 from shoptrail.sources.actions import timed
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 # Until a user's own actions outweigh it, they are taken to order once in this many.
 _ACTIONS_PER_ORDER = 15
@@ -104,7 +104,7 @@ def next_pages(actions: DataFrame, cutoff: str) -> DataFrame:
     """
     cutoff_s = day_number(cutoff) * DAY_S
     views = materialise(numbered_views(actions).where(F.col("next_page").isNotNull()))
-    examples = materialise(
+    examples = materialise_sized(
         views.where(F.col("second") + F.col("dwell_ms") / SECOND_MS < cutoff_s)
         .groupBy("previous_page", "page_id", "next_page")
         .agg(F.count("*").alias("examples"))
@@ -145,7 +145,7 @@ def _openings(moments: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
         .groupBy(*sessions.columns)
         .agg(
             F.max(signed_in)["user_id"].alias("user_id"),
-            period(F.max(signed_in)["second"], HOUR_S).alias("hour"),
+            period(F.coalesce(F.max(signed_in)["second"], "start"), HOUR_S).alias("hour"),
             F.max("second").alias("active_until"),
             F.max("depth").alias("depth"),
             *[F.sum(name).alias(name) for name in ("actions", "searches", "clicks", "orders")],

@@ -158,3 +158,28 @@ def asof_join(
         merged, [key], ["_at", "_last"], period("_at", slice_length), match=latest("_candidate")
     )
     return matched.where(is_row).select(*rows.columns, "match")
+
+
+def interval_sum(
+    rows: DataFrame, intervals: DataFrame, key: str, time: str, slice_length: int
+) -> DataFrame:
+    """Give each row the ``total`` of the ``value`` of its key's intervals that hold its time.
+
+    An interval covers the whole numbers ``first`` to ``last``. It raises a running sum where it
+    starts and lowers it where it ends, so rows and intervals are never paired up.
+    """
+    steps = F.stack(F.lit(2), "first", "value", F.col("last") + 1, -F.col("value"))
+    changes = (
+        intervals.select(key, steps.alias(time, "_change"))
+        .groupBy(key, time)
+        .agg(F.sum("_change").alias("_change"))
+    )
+    merged = rows.unionByName(changes, allowMissingColumns=True)
+    summed = along(
+        merged.withColumn("_is_row", F.col("_change").isNull()),
+        [key],
+        [time, "_is_row"],
+        period(time, slice_length),
+        total=running_sum(F.coalesce("_change", F.lit(0))),
+    )
+    return summed.where("_is_row").select(*rows.columns, "total")

@@ -30,6 +30,26 @@ def drop_blocked(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
     return rows.join(blacklist, "userid", "left_anti")
 
 
+def blacklist_evidence(
+    clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_LIMIT
+) -> DataFrame:
+    """The blacklist rebuilt in one batch, with each user's offences, for audits and appeals."""
+    first = F.min(F.struct("click_date", "adid"))
+    offences = (
+        user_totals(clicks)
+        .where(F.col("total") >= limit)
+        .groupBy("userid")
+        .agg(
+            F.count("*").alias("offences"),
+            first["click_date"].alias("first_date"),
+            first["adid"].alias("first_adid"),
+            F.max("total").alias("peak_clicks"),
+        )
+    )
+    listed = blacklist.select("userid", F.lit(True).alias("preexisting"))
+    return listed.join(offences, "userid", "full").fillna({"preexisting": False, "offences": 0})
+
+
 def net_traffic(clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Daily clicks per ad for billing. All clicks of listed users and of offenders are void."""
     totals = user_totals(clicks)

@@ -1,31 +1,15 @@
-"""Who clicks each ad, how often, and which orders follow."""
+"""Who clicks each ad, and how often."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import is_order
 from shoptrail.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
-from shoptrail.functions.text import exact_id, normalised, or_unknown
-from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS
+from shoptrail.functions.text import normalised, or_unknown
 from shoptrail.operators.overlap import at_least, jaccard, overlapping_pairs
 from shoptrail.operators.ranking import total_of
-from shoptrail.operators.sequences import asof_join
-from shoptrail.sources.actions import timed
 from shoptrail.workspace import materialise
 
 
-def account_clicks(clicks: DataFrame) -> DataFrame:
-    """The clicks whose ``userid`` is an account number and not a guest token, with ``user_id``."""
-    return clicks.withColumn("user_id", exact_id("userid")).where(F.col("user_id").isNotNull())
-
-
-def account_orders(actions: DataFrame) -> DataFrame:
-    """``user_id``, ``action_time`` and ``order_ms`` of the orders placed by accounts."""
-    return timed(actions.where(is_order()), "user_id").select(
-        "user_id", "action_time", (F.col("second") * SECOND_MS).alias("order_ms")
-    )
-
-
 def reach_and_frequency(clicks: DataFrame) -> DataFrame:
     """Per ad, how many users it reached and how often they clicked it."""
     frequency = F.col("frequency")
@@ -95,13 +79,3 @@ def audience_by_profession(clicks: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("affinity", F.col("share") / usual_share)
         .select("adid", "profession", "click_count", "users", "share", "affinity")
     )
-
-
-def attribute_orders(actions: DataFrame, clicks: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
-    """Each order with the last ad that its user clicked up to ``within_ms`` before, if any."""
-    orders = account_orders(actions).withColumnRenamed("order_ms", "ms").distinct()
-    ads = account_clicks(clicks).groupBy("user_id", "ms").agg(F.min("adid").alias("adid"))
-    click = F.when(F.col("ms") - F.col("match.ms") <= within_ms, F.col("match"))
-    return asof_join(orders, ads, "user_id", "ms", HOUR_MS).select(
-        "user_id", "action_time", click["adid"].alias("adid"), click["ms"].alias("click_ms")
-    )

@@ -37,6 +37,7 @@ def hop_conversion(actions: DataFrame, flow: PageFlow = CHECKOUT_FLOW) -> DataFr
         .agg(F.sum("weight").alias("hops"))
         .withColumn("page_flow", F.concat_ws("-", "from_page", "to_page"))
     )
+    # One row per page of the flow at most, so this side is safe to broadcast.
     views = (
         actions.where(starts_pair)
         .groupBy(F.col("page_id").alias("from_page"))

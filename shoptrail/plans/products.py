@@ -1,7 +1,7 @@
 """Which products are clicked, ordered and paid for, and where.
 
-Actions are summed per product before they meet the catalogue, so a best seller is one row in
-every join.
+Actions are summed before they meet the catalogue, which grows with the shop and is never forced
+into a broadcast.
 """
 
 from pyspark.sql import DataFrame
@@ -101,6 +101,23 @@ def paid_by_area_and_seller(
     )
 
 
+def repeat_purchases(actions: DataFrame) -> DataFrame:
+    """Per product, the buyers who pay for it again on a later day, and how long they take."""
+    gaps = F.sum(F.col("days") - 1)
+    return (
+        timed(actions, "user_id", "pay_product_ids")
+        .select("user_id", "day", F.explode(list_ids("pay_product_ids")).alias("product_id"))
+        .groupBy("product_id", "user_id")
+        .agg(F.count_distinct("day").alias("days"), (F.max("day") - F.min("day")).alias("span"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if(F.col("days") > 1).alias("repeat_buyers"),
+            F.try_divide(F.sum("span"), gaps).alias("avg_days_between"),
+        )
+    )
+
+
 def click_importance(actions: DataFrame) -> DataFrame:
     """Each product's PageRank in the graph of which product shoppers click after which."""
     clicks = (

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_search
 from shoptrail.functions.aggregates import sum_if
 from shoptrail.functions.text import normalised
-from shoptrail.functions.times import HOUR_S
+from shoptrail.functions.times import HOUR_S, period
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.sequences import asof_join
+from shoptrail.operators.sequences import along, asof_join, following
 from shoptrail.sources.actions import timed
 
 ANSWER_WITHIN_S = 120
@@ -66,3 +66,33 @@ def click_through(actions: DataFrame, within_s: int = ANSWER_WITHIN_S) -> DataFr
             F.try_divide(F.sum(wait * F.col("searches")), answered).alias("avg_wait_s"),
         )
     )
+
+
+def refinements(actions: DataFrame, within_s: int = ANSWER_WITHIN_S) -> DataFrame:
+    """What visitors search for next when a search brings no click, as a source of suggestions.
+
+    A refinement is a search followed by a different one 1 to ``within_s`` seconds later, with no
+    click or other search in between. Within a second, searches come before clicks.
+    """
+    # No real keyword is empty, so the empty one can stand for a click.
+    keywords = F.array_compact(F.array(normalised("search_keyword"), F.when(is_click(), "")))
+    events = (
+        timed(actions, "session_id")
+        .select("session_id", "second", F.explode(keywords).alias("keyword"))
+        .distinct()
+        .withColumn("is_click", F.col("keyword") == "")
+    )
+    return (
+        along(
+            events,
+            ["session_id"],
+            ["second", "is_click", "keyword"],
+            period("second", HOUR_S),
+            next_keyword=following("keyword"),
+            next_second=following("second"),
+        )
+        .where(~F.col("is_click") & ~F.col("next_keyword").isin("", F.col("keyword")))
+        .where((F.col("next_second") - F.col("second")).between(1, within_s))
+        .groupBy("keyword", "next_keyword")
+        .agg(F.count("*").alias("refinements"), F.count_distinct("session_id").alias("sessions"))
+    )

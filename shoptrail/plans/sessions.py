@@ -9,7 +9,7 @@ from shoptrail.functions.times import DAY_S, HOUR_S, day_text, hour_text, period
 from shoptrail.operators.ranking import percentiles
 from shoptrail.operators.sequences import along, asof_join, running_sum
 from shoptrail.sources.actions import timed
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 BAND_STARTS = {
     "duration_s": (0, 10, 30, 60, 180, 600, 1800),
@@ -93,7 +93,7 @@ def sample_by_hour(actions: DataFrame, seed: int, one_in: int = 20) -> DataFrame
             "actions",
         )
     )
-    hours = sessions.groupBy("hour").agg(F.count("*").alias("hour_sessions"))
+    hours = materialise_sized(sessions.groupBy("hour").agg(F.count("*").alias("hour_sessions")))
     slices = F.shiftright("lot", _LOT_SLICE_SHIFT)
     return (
         along(sessions, ["hour"], ["lot"], slices, pick_no=running_sum(F.lit(1)))

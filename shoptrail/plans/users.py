@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.actions import is_order
 from shoptrail.functions.aggregates import sum_if
 from shoptrail.functions.text import list_ids
-from shoptrail.functions.times import MINUTE_S, day_text, time_text, week_start
+from shoptrail.functions.times import HOUR_S, MINUTE_S, day_text, time_text, week_start
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.ranking import total_of, value_positions
 from shoptrail.operators.runs import assign_runs, spans_of
+from shoptrail.operators.sequences import asof_join
 from shoptrail.sources.actions import timed
 from shoptrail.workspace import materialise
 
@@ -119,6 +121,30 @@ def buyer_scores(actions: DataFrame) -> DataFrame:
     )
 
 
+def guest_activity(actions: DataFrame) -> DataFrame:
+    """Per user, what they did as a guest: the anonymous actions before they next signed in.
+
+    An anonymous action belongs to the first account that acts in its session at that time or later.
+    """
+    rows = timed(actions, "session_id")
+    anonymous = (
+        rows.where(F.col("user_id").isNull())
+        .groupBy("session_id", "second")
+        .agg(F.count("*").alias("actions"), F.count_if(is_order()).alias("orders"))
+    )
+    signed_in = rows.select("session_id", "second", "user_id").dropna().distinct()
+    return (
+        asof_join(anonymous, signed_in, "session_id", "second", HOUR_S, forward=True)
+        .where(F.col("match").isNotNull())
+        .groupBy(F.col("match.user_id").alias("user_id"))
+        .agg(
+            F.count_distinct("session_id").alias("sessions"),
+            F.sum("actions").alias("guest_actions"),
+            F.sum("orders").alias("guest_orders"),
+        )
+    )
+
+
 def linked_groups(actions: DataFrame) -> DataFrame:
     """Each user's group of accounts that are tied by shared sessions, however indirectly."""
     seen = materialise(

@@ -15,6 +15,7 @@ from shoptrail.plans import (
     ad_rings,
     ad_traffic,
     affinity,
+    attribution,
     categories,
     flows,
     pages,
@@ -38,6 +39,13 @@ FORECAST_CUTOFF = "2024-03-16"
 # Categories
 
 
+def category_metrics(
+    spark: SparkSession, source: str, parameters: JobParameters = DEFAULT_PARAMETERS
+) -> DataFrame:
+    """The clicks, orders and payments of every category, not only of the ten hottest."""
+    return categories.category_counts(read_actions(spark, source, parameters.dates))
+
+
 def category_action_events(spark: SparkSession, source: str) -> DataFrame:
     """One event per clicked, ordered or paid category, as a base table for category reports."""
     return categories.category_events(
@@ -185,6 +193,11 @@ def buyer_recency_frequency_scores(spark: SparkSession, source: str) -> DataFram
     return users.buyer_scores(read_actions(spark, source))
 
 
+def user_guest_activity(spark: SparkSession, source: str) -> DataFrame:
+    """The anonymous actions that each user took before signing in."""
+    return users.guest_activity(read_actions(spark, source))
+
+
 def linked_user_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of accounts that are tied together by shared sessions."""
     return users.linked_groups(read_actions(spark, source))
@@ -218,6 +231,11 @@ def paid_products_by_area_and_seller(spark: SparkSession, source: str) -> DataFr
     )
 
 
+def product_repeat_purchases(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each product's buyers buy it again, and after how many days."""
+    return products.repeat_purchases(read_actions(spark, source))
+
+
 def product_click_importance(spark: SparkSession, source: str) -> DataFrame:
     """Each product's importance in the graph of consecutive clicks."""
     return products.click_importance(read_actions(spark, source))
@@ -243,6 +261,11 @@ def daily_top_search_keywords(spark: SparkSession, source: str) -> DataFrame:
     return search.top_keywords(read_actions(spark, source))
 
 
+def search_refinements(spark: SparkSession, source: str) -> DataFrame:
+    """What visitors search for next when a search brings no click."""
+    return search.refinements(read_actions(spark, source))
+
+
 def search_keyword_click_through(spark: SparkSession, source: str) -> DataFrame:
     """How often, and how soon, a click follows a search for each keyword."""
     return search.click_through(read_actions(spark, source))
@@ -280,12 +303,23 @@ def ad_audience_by_profession(spark: SparkSession, source: str) -> DataFrame:
 
 def ad_order_attribution(spark: SparkSession, source: str) -> DataFrame:
     """Each order with the last ad that its user clicked in the 24 hours before."""
-    return ad_audience.attribute_orders(read_actions(spark, source), read_clicks(spark, source))
+    return attribution.attribute_orders(read_actions(spark, source), read_clicks(spark, source))
+
+
+def ad_shared_order_credit(spark: SparkSession, source: str) -> DataFrame:
+    """Each ad's credit when orders are split evenly over their user's clicks of the day before."""
+    return attribution.shared_credit(read_actions(spark, source), read_clicks(spark, source))
 
 
 # Click abuse
 
 
+def ad_blacklist_evidence(spark: SparkSession, source: str) -> DataFrame:
+    """The blacklist rebuilt from the stored log, with the offences behind each entry."""
+    blacklist = read_table(spark, source, "ad_blacklist")
+    return ad_abuse.blacklist_evidence(read_clicks(spark, source), blacklist)
+
+
 def ad_traffic_net_of_blacklist(spark: SparkSession, source: str) -> DataFrame:
     """Daily ad traffic for billing, without the clicks of blacklisted users."""
     return ad_abuse.net_traffic(

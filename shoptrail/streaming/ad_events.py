@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR_MS, SECOND_MS, day_text
 from shoptrail.operators.runs import assign_runs, spans_of
-from shoptrail.plans.ad_audience import account_clicks, account_orders
+from shoptrail.plans.attribution import account_clicks, account_orders
 from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
 from shoptrail.sources.clicks import CLICK_FIELDS, TEXT_FIELDS
 from shoptrail.streaming.job import ClickJob, distinct_rows, expiring, sightings

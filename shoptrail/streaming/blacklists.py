@@ -172,8 +172,16 @@ class ExpiringBlacklist(ClickJob):
             "offences",
         )
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("day", "adid", "userid", "ms")
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        moments = daily_totals(batch, "adid", "userid", "ms")
+        known = self.offences.read(before=batch_id).withColumnRenamed("ms", "offence_ms")
+        moments = (
+            daily_totals(batch, "adid", "userid", "ms")
+            .join(known, COUNTER_KEY, "left")
+            .where(F.col("offence_ms").isNull() | (F.col("ms") < F.col("offence_ms")))
+        )
         self.clicks.write(top_per_group(moments, COUNTER_KEY, ["ms"], self.limit), batch_id)
 
         in_time = Window.partitionBy(*COUNTER_KEY).orderBy("ms")
