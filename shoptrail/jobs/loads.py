@@ -78,7 +78,9 @@ def ad_click_lines_parse(spark: SparkSession, source: str, output: str | None =
         .drop("ms", "day")
     )
     rejected = rejected_lines(log).withColumnRenamed("value", "raw_line")
-    archive = replace_partitions(accepted, f"{output}/archive", "click_date", "arrival_date")
+    archive = replace_partitions(
+        accepted, f"{output}/archive", "click_date", "arrival_date", rebalance=False
+    )
     quarantine = replace_partitions(rejected, f"{output}/quarantine", "arrival_date")
     return archive.unionByName(quarantine, allowMissingColumns=True).select(
         "log_shard",

@@ -68,13 +68,19 @@ def overlapping_pairs(
     """
     if "weight" not in members.columns:
         members = members.withColumn("weight", F.lit(1))
-    members = materialise(_eligible(members, threshold.groups))
+    members = materialise(members.select("group", "item", "weight"))
     large_groups = materialise_sized(
         members.groupBy("group")
         .agg(F.count("*").alias("group_size"))
         .where(F.col("group_size") > small_group)
     )
-    in_large = materialise(_set_aside(members.join(large_groups, "group"), threshold))
+    items = materialise_sized(
+        members.groupBy("item")
+        .agg(F.sum("weight").alias("groups"))
+        .where(F.col("groups") >= threshold.groups)
+    )
+    members = members.join(items, "item")
+    in_large = materialise_sized(_set_aside(members.join(large_groups, "group"), threshold))
     in_small = members.join(large_groups, "group", "left_anti")
 
     matched = in_small.withColumn("tiles", F.lit(1)).unionByName(
@@ -97,13 +103,6 @@ def overlapping_pairs(
     )
 
 
-def _eligible(members: DataFrame, min_groups: int) -> DataFrame:
-    """The memberships of items in enough groups, each with its item's number of ``groups``."""
-    members = members.select("group", "item", "weight").where(F.col("item").isNotNull())
-    items = members.groupBy("item").agg(F.sum("weight").alias("groups"))
-    return members.join(items.where(F.col("groups") >= min_groups), "item")
-
-
 def _set_aside(in_large: DataFrame, threshold: Threshold) -> DataFrame:
     """Mark each item's largest groups, as many as cannot make a pair by themselves."""
     largest_first = (

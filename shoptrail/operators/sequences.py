@@ -140,24 +140,39 @@ def asof_join(
     *,
     forward: bool = False,
     same_time: bool = True,
+    within: int | None = None,
 ) -> DataFrame:
     """Give each row the struct ``match``: its key's nearest candidate in time, or null.
 
     The nearest candidate is the latest one before the row, or with ``forward`` the earliest one
-    after it. ``same_time`` says whether a candidate at the row's own time will do. Of candidates
-    that share a time the greatest wins. Both sides are sorted into one sequence, so the work is
-    linear however many rows and candidates a key has.
+    after it, at most ``within`` away. ``same_time`` says whether a candidate at the row's own time
+    will do. Of candidates that share a time the greatest wins. Both sides are sorted into one
+    sequence, so the work is linear however many rows and candidates a key has.
     """
     fields = [name for name in candidates.columns if name != key]
     offered = candidates.select(key, time, F.struct(*fields).alias("_candidate"))
     is_row = F.col("_candidate").isNull()
-    merged = rows.unionByName(offered, allowMissingColumns=True).withColumns(
-        {"_at": -F.col(time) if forward else F.col(time), "_last": is_row if same_time else ~is_row}
+    merged = (
+        rows.unionByName(offered, allowMissingColumns=True)
+        .where(F.col(key).isNotNull())
+        .withColumn("_at", -F.col(time) if forward else F.col(time))
+        .withColumn("_last", is_row if same_time else ~is_row)
     )
-    matched = along(
-        merged, [key], ["_at", "_last"], period("_at", slice_length), match=latest("_candidate")
-    )
-    return matched.where(is_row).select(*rows.columns, "match")
+    order, own_slice = ["_at", "_last", "_candidate"], period("_at", slice_length)
+    nearest = latest("_candidate")
+    if within is not None and within <= slice_length:
+        # A candidate reaches into the next slice at most, so a copy there replaces the second pass.
+        reached = F.when(is_row, own_slice).otherwise(period(F.col("_at") + within, slice_length))
+        in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+        sliced = merged.withColumn("_slice", F.explode(F.sequence(own_slice, reached)))
+        matched = sliced.withColumn("match", nearest.within_slice(in_slice))
+    else:
+        matched = along(merged, [key], order, own_slice, match=nearest)
+
+    match = F.col("match")
+    if within is not None:
+        match = F.when(F.abs(match[time] - F.col(time)) <= within, match)
+    return matched.where(is_row).select(*rows.columns, match.alias("match"))
 
 
 def interval_sum(

@@ -28,9 +28,8 @@ def attribute_orders(actions: DataFrame, clicks: DataFrame, within_ms: int = DAY
     """Each order with the last ad that its user clicked up to ``within_ms`` before, if any."""
     orders = account_orders(actions).withColumnRenamed("order_ms", "ms").distinct()
     ads = account_clicks(clicks).groupBy("user_id", "ms").agg(F.min("adid").alias("adid"))
-    click = F.when(F.col("ms") - F.col("match.ms") <= within_ms, F.col("match"))
-    return asof_join(orders, ads, "user_id", "ms", HOUR_MS).select(
-        "user_id", "action_time", click["adid"].alias("adid"), click["ms"].alias("click_ms")
+    return asof_join(orders, ads, "user_id", "ms", HOUR_MS, within=within_ms).select(
+        "user_id", "action_time", "match.adid", F.col("match.ms").alias("click_ms")
     )
 
 

@@ -45,11 +45,9 @@ def answered_searches(
     )
     clicks = timed(actions.where(is_click()), "session_id")
     clicks = clicks.select("session_id", "second", *click_columns).distinct()
-    matched = asof_join(
-        searches, clicks, "session_id", "second", HOUR_S, forward=True, same_time=False
-    )
-    in_time = F.col("match.second") - F.col("second") <= within_s
-    return matched.withColumn("answer", F.when(in_time, F.col("match"))).drop("match")
+    soon_after = {"forward": True, "same_time": False, "within": within_s}
+    matched = asof_join(searches, clicks, "session_id", "second", HOUR_S, **soon_after)
+    return matched.withColumnRenamed("match", "answer")
 
 
 def click_through(actions: DataFrame, within_s: int = ANSWER_WITHIN_S) -> DataFrame:

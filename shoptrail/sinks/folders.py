@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import as_column
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions that the rows fall into, keep all others, and read the table back."""
-    # Rebalancing gives each partition few, well-sized files and still splits an outsized one.
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+def replace_partitions(
+    rows: DataFrame, path: str, *partition_by: str, rebalance: bool = True
+) -> DataFrame:
+    """Replace the partitions that the rows fall into, keep all others, and read the table back.
+
+    Rebalancing gives each partition few, well-sized files and still splits an outsized one. Rows
+    that already come roughly partition by partition can do without that shuffle.
+    """
+    arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+    writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

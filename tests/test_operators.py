@@ -44,8 +44,11 @@ def test_sliced_measures_equal_plain_windows(spark, slice_length):
     assert_same_rows(sliced.collect(), wanted.collect())
 
 
-@pytest.mark.parametrize(("forward", "same_time"), [(False, True), (False, False), (True, False)])
-def test_asof_join_finds_the_nearest_candidate(spark, forward, same_time):
+@pytest.mark.parametrize(
+    ("forward", "same_time", "within"),
+    [(False, True, None), (False, False, 3), (True, False, 2), (True, True, 7)],
+)
+def test_asof_join_finds_the_nearest_candidate(spark, forward, same_time, within):
     draw = random.Random(2)
     rows = [(draw.randrange(4), draw.randrange(-20, 20)) for _ in range(60)]
     candidates = [(draw.randrange(3), draw.randrange(-20, 20)) for _ in range(20)]
@@ -53,15 +56,24 @@ def test_asof_join_finds_the_nearest_candidate(spark, forward, same_time):
     def nearest(key, time):
         sign = 1 if forward else -1
         distances = [sign * (other - time) for owner, other in candidates if owner == key]
-        allowed = [distance for distance in distances if distance >= (0 if same_time else 1)]
+        allowed = set(distances) & set(range(0 if same_time else 1, (within or 40) + 1))
         return time + sign * min(allowed) if allowed else None
 
     sides = [table(spark, "key time", side) for side in (rows, candidates)]
-    joined = sequences.asof_join(*sides, "key", "time", 3, forward=forward, same_time=same_time)
+    joined = sequences.asof_join(
+        *sides, "key", "time", 3, forward=forward, same_time=same_time, within=within
+    )
     wanted = [(key, time, nearest(key, time)) for key, time in rows]
     assert_same_rows(joined.select("key", "time", "match.time").collect(), wanted)
 
 
+def test_interval_sums_include_both_ends_of_an_interval(spark):
+    intervals = table(spark, "key first last value", [(1, 0, 9, 1), (1, 9, 30, 10), (2, 0, 99, 5)])
+    rows = table(spark, "key time", [(1, -1), (1, 0), (1, 9), (1, 9), (1, 10), (1, 31), (3, 5)])
+    found = sequences.interval_sum(rows, intervals, "key", "time", slice_length=4).collect()
+    assert [row.total for row in sorted(found)] == [0, 1, 11, 11, 10, 0, 0]
+
+
 def test_a_run_ends_at_a_full_pause_and_a_long_span_bridges_later_ones(spark):
     spans = [(1, 0, 0), (1, 9, 9), (1, 19, 100), (1, 50, 50), (1, 109, 109), (2, 5, 5)]
     found = runs.assign_runs(table(spark, "key start end", spans), "key", pause=10)
