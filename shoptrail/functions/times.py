@@ -20,7 +20,8 @@ MINUTE_MS = MINUTE_S * SECOND_MS
 HOUR_MS = HOUR_S * SECOND_MS
 DAY_MS = DAY_S * SECOND_MS
 
-_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIME_LAYOUT = b"yyyy-MM-dd HH:mm:ss"
+_SEPARATORS = b"- :"
 
 
 def _epoch() -> Column:
@@ -31,7 +32,21 @@ def epoch_seconds(text: Column | str) -> Column:
     """Epoch seconds of a real time written exactly ``yyyy-MM-dd HH:mm:ss``; otherwise null."""
     text = as_column(text)
     since_epoch = text.try_cast("timestamp_ntz") - _epoch()
-    return F.when(text.rlike(_TIME_FORMAT), since_epoch.cast("bigint"))
+    return F.when(_has_time_layout(text), since_epoch.cast("bigint"))
+
+
+def _has_time_layout(text: Column) -> Column:
+    """Rules out what the cast would forgive: short fields, 'T', padding, zones and the year 0.
+
+    The cast itself checks the digits and the calendar. This runs for nearly every action, and
+    comparing a few bytes takes a fraction of the time of a regular expression.
+    """
+    raw, length = text.cast("binary"), len(_TIME_LAYOUT)
+    fits = (F.length(raw) == length) & raw.substr(length, 1).between(b"0", b"9") & (text >= "0001")
+    for place, sign in enumerate(_TIME_LAYOUT, start=1):
+        if sign in _SEPARATORS:
+            fits &= raw.substr(place, 1) == bytes([sign])
+    return fits
 
 
 def time_text(seconds: Column | str) -> Column:

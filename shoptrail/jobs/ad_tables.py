@@ -28,15 +28,10 @@ def ad_user_counts_merge(spark: SparkSession, source: str, output: str | None =
     stored = read_table(spark, source, "stored_user_counts")
     counters.seed(stored.withColumns({"added": F.lit(0), "stored": F.lit(True)}))
 
-    # A run's end offsets are stored before its counts. If it fails between the two, the next run
-    # first finishes it with exactly the same records.
+    run = counters.next_batch_id()
     log = read_table(spark, source, "ad_click_log")
-    offsets = KeyedTable(spark, f"{output}/offsets", "shard bigint, offset bigint", offset=F.max)
-    ends = log.groupBy("log_shard").agg(F.max("log_offset")).toDF("shard", "offset")
-    offsets.write(ends, offsets.next_batch_id())
-    for run in range(counters.next_batch_id(), offsets.next_batch_id()):
-        added = user_totals(parse_clicks(_records_of_run(log, offsets, run)))
-        counters.write(added.withColumns({"added": F.col("total"), "stored": F.lit(False)}), run)
+    added = user_totals(parse_clicks(_claim_new_records(log, f"{output}/offsets", run)))
+    counters.write(added.withColumns({"added": F.col("total"), "stored": F.lit(False)}), run)
     counters.compact()
 
     action = F.when(~F.col("stored"), "inserted").when(F.col("added") > 0, "updated")
@@ -66,7 +61,17 @@ def area_top_ads_backfill(spark: SparkSession, source: str, output: str | None =
     return rankings.read().select(*AREA_DAY, F.inline("ranking"))
 
 
-def _records_of_run(log: DataFrame, offsets: KeyedTable, run: int) -> DataFrame:
-    covered = (F.col("log_shard") == F.col("shard")) & (F.col("log_offset") <= F.col("offset"))
-    so_far = log.join(offsets.read(before=run + 1), covered, "left_semi")
-    return so_far.join(offsets.read(before=run), covered, "left_anti")
+def _claim_new_records(log: DataFrame, path: str, run: int) -> DataFrame:
+    """Note how far this run reads each shard, and return the records that earlier runs did not.
+
+    A run that fails hands its number on to the next one, which thus ignores its note.
+    """
+    schema = "run bigint, shard bigint, offset bigint"
+    offsets = KeyedTable(log.sparkSession, path, schema, offset=newest)
+    ends = log.groupBy("log_shard").agg(F.max("log_offset")).toDF("shard", "offset")
+    offsets.write(ends.withColumn("run", F.lit(run)), offsets.next_batch_id())
+
+    earlier = offsets.read().where(F.col("run") < run)
+    read_up_to = earlier.groupBy("shard").agg(F.max("offset").alias("offset"))
+    was_read = (F.col("log_shard") == F.col("shard")) & (F.col("log_offset") <= F.col("offset"))
+    return log.join(read_up_to, was_read, "left_anti")

@@ -17,9 +17,9 @@ def hourly_click_forecast(
 ) -> DataFrame:
     """Each busy area's clicks per hour from the ``cutoff`` day on, forecast and actual.
 
-    The forecast is the mean of two estimates that a bot's burst cannot sway. One spreads the
-    area's daily level over the daily rhythm of all areas, with every user's clicks damped. The
-    other is the area's own median for that hour of the day.
+    The forecast spreads the area's daily level over the daily rhythm of all areas. Both are taken
+    with every user's hourly clicks damped, so that a bot's burst cannot sway them. The level then
+    gets back what damping removes in a median hour, since steady heavy traffic will go on.
     """
     first_hour = day_number(cutoff) * _DAY_HOURS
     hour = F.col("hour")
@@ -36,28 +36,25 @@ def hourly_click_forecast(
     )
     hour_of_day = F.pmod(hour, F.lit(_DAY_HOURS))
     past = hourly.where(hour < 0).withColumn("hour_of_day", hour_of_day)
+    undamping = F.median(F.col("actual_clicks") / F.col("damped"))
     levels = past.groupBy("area").agg(
-        F.sum("actual_clicks").alias("recent"), (F.sum("damped") / days_back).alias("level")
+        F.sum("actual_clicks").alias("recent"),
+        (F.sum("damped") / days_back * undamping).alias("level"),
     )
     rhythm = past.groupBy("hour_of_day").agg(F.sum("damped").alias("in_hour"))
-    counts = F.collect_list("actual_clicks")
-    # Days without a click have no row; sorted downwards they are the missing end of the list.
-    median = F.get(F.sort_array(counts, asc=False), days_back // 2)
-    medians = past.groupBy("area", "hour_of_day").agg(median.alias("median"))
-    by_rhythm = F.col("level") * F.col("in_hour") / total_of(past, F.sum("damped"))
+    forecast = F.col("level") * F.col("in_hour") / total_of(past, F.sum("damped"))
     hours_ahead = F.sequence(F.lit(0).cast("bigint"), F.lit(days_ahead * _DAY_HOURS - 1))
     return (
         levels.where(F.col("recent") >= min_clicks)
         .withColumn("hour", F.explode(hours_ahead))
         .withColumn("hour_of_day", hour_of_day)
         .join(F.broadcast(rhythm), "hour_of_day", "left")
-        .join(medians, ["area", "hour_of_day"], "left")
         .join(hourly, ["area", "hour"], "left")
-        .fillna(0, ["in_hour", "median", "actual_clicks"])
+        .fillna(0, ["in_hour", "actual_clicks"])
         .select(
             "area",
             ((hour + first_hour) * HOUR_MS).alias("hour_start_ms"),
             "actual_clicks",
-            ((by_rhythm + F.col("median")) / 2).alias("forecast_clicks"),
+            forecast.alias("forecast_clicks"),
         )
     )

@@ -13,10 +13,10 @@ from shoptrail.workspace import materialise
 
 # The most that a user's own taste counts against the crowd's, and the number of clicked products
 # at which it counts half as much.
-_TASTE_WEIGHT = 0.6
-_TASTE_HALF_AT = 20
+_TASTE_WEIGHT = 0.5
+_TASTE_HALF_AT = 15
 # How many of a user's categories make up their taste; further ones are mostly chance.
-_FAVOURITES = 6
+_FAVOURITES = 8
 
 _WHOLE_SHOP = "all"
 # The top four bits of a hash spread equally popular products over 16 slices.

@@ -11,7 +11,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Every pass merges each node into the neighbour with
     the lowest hash, which shrinks the graph by a constant factor even if it is one long chain
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    (Bögeholz, Brand and Todor, 2020). The first pass goes by the ids themselves, which settles a
+    star around a group's smallest member at once.
     """
     links = _simplified(links)
     merges = [_merge_into_neighbours(links, seed=0)]
@@ -38,7 +39,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        lot = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("node"))
 
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best")

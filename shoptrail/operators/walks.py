@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from shoptrail.workspace import materialise
 
 # Steps that run as one plan between two checkpoints, and so share one shuffle of the edges.
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 6
 MAX_PASSES = 1_000
 # Up to this many nodes, a chain's equations are an 8 MB matrix and are solved outright.
 DIRECT_SOLVE_NODES = 1_000
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the scores add up to 1.
 
-    From a node without edges the walker jumps to any node. The walk goes on until a step changes
-    no score by more than the share ``tolerance``.
+    From a node without edges the walker jumps to any node. Changes shrink at least by ``damping``
+    from step to step, and the walk goes on until all that are still to come would move no score by
+    more than the share ``tolerance``.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     followed = edges.join(leaving, "source").select(
@@ -40,7 +41,7 @@ def page_rank(
             F.avg(F.col("rank") * F.col("jumps")),
             F.max(F.abs(1 - F.col("rank_before") / F.col("rank"))),
         ).first()
-        if total is None or change <= tolerance:
+        if total is None or change * damping / (1 - damping) <= tolerance:
             return ranks.select("node", (F.col("rank") / (total or 1.0)).alias("score"))
         # Each step lets one walker jump to every node. Scaling the ranks so that just as many jump
         # off removes the part of the error that would otherwise fade last.

@@ -29,10 +29,9 @@ def hop_conversion(actions: DataFrame, flow: PageFlow = CHECKOUT_FLOW) -> DataFr
     """
     pairs = flow_hops(flow)
     starts_pair = F.col("page_id").isin([first for first, _ in pairs])
+    linked = _in_text_order(_collapsed(actions), ["session_id"], next_page=following("page_id"))
     hops = (
-        _in_text_order(_collapsed(actions), ["session_id"], next_page=following("page_id"))
-        .where(starts_pair)
-        .select("page_id", onward_steps(F.col("page_id"), F.col("next_page"), "to_page"))
+        onward_steps(linked.where(starts_pair), "to_page", "page_id", "next_page")
         .groupBy(F.col("page_id").alias("from_page"), "to_page")
         .agg(F.sum("weight").alias("hops"))
         .withColumn("page_flow", F.concat_ws("-", "from_page", "to_page"))

@@ -17,7 +17,7 @@ def dwells(actions: DataFrame) -> DataFrame:
     """The times from views to their session's next view: ``page_id``, ``dwell_ms``, ``weight``."""
     views = along_sessions(page_views(actions), left_at=following("second"))
     dwell = (F.col("left_at") - F.col("second")) * SECOND_MS
-    return views.select("page_id", onward_steps(F.lit(0).cast("bigint"), dwell, "dwell_ms"))
+    return onward_steps(views, "dwell_ms", F.lit(0).cast("bigint"), dwell)
 
 
 def average_dwell(actions: DataFrame) -> DataFrame:
@@ -41,13 +41,9 @@ def dwell_quantiles(actions: DataFrame) -> DataFrame:
 def transition_shares(actions: DataFrame) -> DataFrame:
     """For two pages viewed one after the other: hops, sessions and share of the first's hops."""
     views = along_sessions(page_views(actions), next_page=following("page_id"))
-    hops = views.select(
-        "session_id",
-        F.col("page_id").alias("from_page"),
-        onward_steps(F.col("page_id"), F.col("next_page"), "to_page"),
-    )
     return (
-        hops.groupBy("from_page", "to_page")
+        onward_steps(views, "to_page", "page_id", "next_page")
+        .groupBy(F.col("page_id").alias("from_page"), "to_page")
         .agg(F.sum("weight").alias("hops"), F.count_distinct("session_id").alias("sessions"))
         .withColumn("share", F.col("hops") / F.sum("hops").over(Window.partitionBy("from_page")))
     )

@@ -30,19 +30,18 @@ def along_sessions(views: DataFrame, **measures: Measure) -> DataFrame:
     return along(views, ["session_id"], ["second", "page_id"], period("second", HOUR_S), **measures)
 
 
-def onward_steps(between_copies: Column, after_last_copy: Column, name: str) -> Column:
-    """Unfold a row of views into what follows them, as column ``name`` with a ``weight``.
+def onward_steps(
+    views: DataFrame, name: str, between_copies: Column | str, after_last_copy: Column | str
+) -> DataFrame:
+    """Unfold each row of views into the steps that leave it, as column ``name`` with a ``weight``.
 
-    All copies but the last are followed by another copy. The last is followed by the next row,
-    unless ``after_last_copy`` is null.
+    All copies but the last step to another copy. The last steps to the next row, unless
+    ``after_last_copy`` is null because the session ends there.
     """
-
-    def step(value: Column, weight: Column) -> Column:
-        return F.struct(value.alias(name), weight.cast("bigint").alias("weight"))
-
-    steps = F.array(step(between_copies, F.col("copies") - 1), step(after_last_copy, F.lit(1)))
-    repeats = (F.col("copies") > 1).cast("int")
-    return F.inline(F.slice(steps, 2 - repeats, repeats + after_last_copy.isNotNull().cast("int")))
+    one = F.lit(1).cast("bigint")
+    steps = F.stack(F.lit(2), between_copies, F.col("copies") - one, after_last_copy, one)
+    unfolded = views.select("*", steps.alias(name, "weight"))
+    return unfolded.where(F.col(name).isNotNull() & (F.col("weight") > 0))
 
 
 def numbered_views(actions: DataFrame) -> DataFrame:

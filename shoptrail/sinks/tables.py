@@ -10,6 +10,7 @@ Nothing is ever deleted; ``superseded_folders`` names what a retention job may r
 one writer at a time, and its batch numbers belong to that writer's checkpoint.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -30,6 +31,7 @@ _BATCH = "batch_id"
 # A lookup skips files only in tables of more batches than this, and by at most this many values.
 _SHORT_HISTORY = 2
 _NAMED_VALUES = 256
+_MEMBERS_PER_FILE = 1_000_000
 
 
 @contextmanager
@@ -74,7 +76,7 @@ class AppendTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        # Known once this object writes; a mere reader lists the folders on every read.
+        # The writer keeps track of the current folders; a mere reader lists them on every read.
         self._written: list[_Folder] | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -108,8 +110,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless an earlier attempt at the batch already did."""
-        self._written = self._folders()
-        if any(folder.last >= batch_id for folder in self._written):
+        self._written = self._current()
+        last_stored = self.next_batch_id() - 1
+        if batch_id < last_stored:
+            raise ValueError(f"{self._path} is past batch {batch_id}; was its checkpoint lost?")
+        if self._written and batch_id == last_stored:
             # The stream's own state only advances if the replayed rows are computed.
             rows.write.format("noop").mode("append").save()
             return
@@ -124,12 +129,13 @@ class AppendTable:
 
     def superseded_folders(self) -> list[str]:
         """The paths of folders whose rows now live in a merged folder."""
-        superseded = set(self._folders()) - set(self._current())
+        superseded = set(self._listed()) - set(self._current())
         return [f"{self._path}/{folder.name}" for folder in sorted(superseded)]
 
     def _folders(self) -> list[_Folder]:
-        if self._written is not None:
-            return self._written
+        return self._listed() if self._written is None else self._written
+
+    def _listed(self) -> list[_Folder]:
         return [_Folder.named(name) for name in finished_subfolders(self._spark, self._path)]
 
     def _current(self, before: int | None = None) -> list[_Folder]:
@@ -256,10 +262,10 @@ class SetTable:
         members = self.read()
         key = members.columns[0]
         unknown = conform(rows, self._schema).join(members, key, "left_anti")
-        # Batches without news are the rule, and each would otherwise leave an empty file.
+        # Counting first keeps the folder small: no file without news, and one for a usual batch.
         with cached(unknown.dropDuplicates([key])) as new:
-            if not new.isEmpty():
-                new.write.parquet(self._path, mode="append")
+            if files := math.ceil(new.count() / _MEMBERS_PER_FILE):
+                new.coalesce(files).write.parquet(self._path, mode="append")
 
 
 def _long(number: int) -> Column:

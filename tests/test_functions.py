@@ -1,5 +1,9 @@
 """Text, time and line formats, against values worked out by hand."""
 
+from contextlib import suppress
+from datetime import UTC, datetime
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +39,22 @@ def test_only_real_times_in_the_exact_format_are_read(spark):
     assert set(applied(spark, times.epoch_seconds, BAD_TIMES)) == {None}
 
 
+def test_damaged_times_are_read_exactly_when_python_reads_them_back_unchanged(spark):
+    def damaged(time):
+        signs = ["", "00", *"069-+:. TZ\n\0é"]
+        return {time[:at] + sign + time[at + 1 :] for at in range(len(time)) for sign in signs}
+
+    def strictly(time):
+        with suppress(ValueError):
+            moment = datetime.strptime(time, "%Y-%m-%d %H:%M:%S")
+            if moment.isoformat(" ") == time:
+                return int(moment.replace(tzinfo=UTC).timestamp())
+
+    texts = sorted({twice for once in damaged("2000-02-29 23:59:10") for twice in damaged(once)})
+    found = spark.createDataFrame(pa.table({"text": texts})).select(times.epoch_seconds("text"))
+    assert [seconds for (seconds,) in found.collect()] == [strictly(time) for time in texts]
+
+
 def test_times_are_utc_even_in_the_hour_that_the_session_zone_skips(spark):
     seconds = {"2024-03-10 02:30:00": 1_710_037_800, "1969-12-31 23:59:59": -1}
     assert applied(spark, times.epoch_seconds, seconds) == list(seconds.values())

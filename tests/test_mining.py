@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans import ad_abuse, ad_audience, ad_rings, paths, sessions
 from shoptrail.sources.actions import read_actions
+from shoptrail.sources.clicks import parse_clicks
 from tests import brute_force
 from tests.brute_force import grouped, select
 from tests.comparing import FUNCTIONS, assert_same_rows
@@ -173,11 +175,15 @@ def test_outlines_of_sessions_hold_the_same_sequences(spark, shops):
 
 
 def test_a_botnet_and_its_fringe_form_one_ring_without_pairing_up_the_bots(spark):
-    lines = [line(second * 1_000, f"bot{n}") for second in range(4) for n in range(30_000)]
-    lines += [line(second * 1_000, user) for second in (7, 8, 9) for user in ("bot77", "fringe")]
+    bots = spark.range(30_000).select(F.concat(F.lit("bot"), "id").alias("userid"))
+    salvos = [line(second * 1_000, "%s") for second in range(4)]
+    bot_lines = F.explode(F.array(*[F.format_string(salvo, "userid") for salvo in salvos]))
+    botnet = parse_clicks(bots.select(bot_lines.alias("value")))
+    lines = [line(second * 1_000, user) for second in (7, 8, 9) for user in ("bot77", "fringe")]
     lines += [line(second * 1_000, "passer") for second in (0, 1)]
+    clicks = botnet.unionByName(clicks_frame(spark, lines).select(botnet.columns))
     blacklist = frame(spark, "ad_blacklist", [("bot5",)])
-    rings = ad_rings.click_rings(clicks_frame(spark, lines), blacklist)
+    rings = ad_rings.click_rings(clicks, blacklist)
     assert rings.groupBy(*rings.columns[1:]).count().collect() == [("bot0", 30_001, 1, 30_001)]
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, HOUR_MS
+from shoptrail.sinks.databases import CatalogDatabase
 from shoptrail.sources.streams import as_click_log, stream_table
 from shoptrail.streaming import ad_events, ad_totals, blacklists, page_conversion, shop
 from tests.comparing import assert_same_rows
@@ -122,6 +123,13 @@ def test_a_lateness_bound_drops_only_what_is_too_late_or_from_the_future(session
     assert sorted(row.click_date for row in documents) == ["2024-03-08", "2024-03-10"]
 
 
+def test_a_catalog_table_can_be_streamed(session):
+    table = "ad_click_log"
+    CatalogDatabase(session, "streamed").replace(table, frame(session, table, log([line()])))
+    totals = ad_totals.TrafficTotals(session).run(stream_table(session, "catalog:streamed", table))
+    assert totals.collect() == [("2024-03-10", "North", "Aby", "1", 1)]
+
+
 def test_kafka_records_take_the_columns_of_the_stored_log(spark):
     records = spark.range(1).select(
         F.lit(3).alias("partition"),

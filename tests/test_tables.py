@@ -47,6 +47,13 @@ def test_a_failed_write_leaves_the_table_readable_and_can_be_retried(spark, coun
     assert content(counters().read()) == {"a": 3}
 
 
+def test_batch_numbers_that_start_over_are_refused(spark, counters):
+    for batch_id in (0, 1):
+        counters().write(rows(spark, a=1), batch_id)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        counters().write(rows(spark, a=1), 0)
+
+
 def test_folders_are_merged_as_they_pile_up(spark, counters, monkeypatch):
     monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
     table = counters()
