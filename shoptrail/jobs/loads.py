@@ -20,6 +20,7 @@ from shoptrail.sources.tables import read_table
 from shoptrail.workspace import new_folder
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
+DEFAULT_DATABASE = "shoptrail"
 DEFAULT_EXPORT = JobParameters(DateRange("2024-02-12", "2024-03-10"))
 
 
@@ -27,7 +28,7 @@ def warehouse_tables_replace(
     spark: SparkSession, source: str, database: CatalogDatabase | None = None
 ) -> DataFrame:
     """Replace the action table and the three dimensions in the warehouse, and describe them."""
-    database = database or CatalogDatabase(spark)
+    database = database or CatalogDatabase(spark, DEFAULT_DATABASE, new_folder(spark, "warehouse"))
     descriptions = []
     for table in WAREHOUSE_TABLES:
         database.replace(table, read_table(spark, source, table))

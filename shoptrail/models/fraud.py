@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.models.fitting import fit_probability
 from shoptrail.plans.ad_rings import click_slot
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 # Verdicts on users whose id ends in one of these are kept back to measure the model.
 HELD_OUT_ENDINGS = ("0", "1", "2")
@@ -39,7 +39,7 @@ def _habits(clicks: DataFrame) -> DataFrame:
     moments = materialise(
         clicks.groupBy("userid", "adid", "city", "day", slot).agg(F.count("*").alias("clicks"))
     )
-    shared_slots = moments.groupBy("slot").count().where(F.col("count") > 1)
+    shared_slots = materialise_sized(moments.groupBy("slot").count().where(F.col("count") > 1))
     places = (
         moments.join(shared_slots, "slot", "left")
         .groupBy("userid")

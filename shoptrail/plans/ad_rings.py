@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import SECOND_MS, period
 from shoptrail.operators.graph import connected_components
 from shoptrail.operators.overlap import at_least, overlapping_pairs
-from shoptrail.workspace import materialise_sized
+from shoptrail.workspace import materialise, materialise_sized
 
 # In a slot with more users than this, links are first sought to one leader only.
 CROWD = 100
@@ -41,9 +41,10 @@ def click_rings(
 
 def _attendance(clicks: DataFrame, min_slots: int) -> DataFrame:
     """Who clicked in which slot, without the many slots and users that cannot have a link."""
-    seen = clicks.select(click_slot().alias("slot"), "userid").dropna().distinct()
+    seen = materialise(clicks.select(click_slot().alias("slot"), "userid").distinct())
     slots = seen.groupBy("slot").agg(F.count("*").alias("users"))
-    in_company = materialise_sized(seen.join(slots.where(F.col("users") > 1), "slot"))
+    shared_slots = materialise_sized(slots.where(F.col("users") > 1))
+    in_company = materialise_sized(seen.join(shared_slots, "slot"))
     regulars = in_company.groupBy("userid").count().where(F.col("count") >= min_slots)
     return in_company.join(regulars, "userid").drop("count")
 
@@ -65,7 +66,7 @@ def _links(attendance: DataFrame, min_slots: int, crowd: int) -> DataFrame:
     if crowded.isEmpty():
         return all_links(attendance)
 
-    leaders = crowded.groupBy("slot").agg(F.min("userid").alias("a"))
+    leaders = materialise_sized(crowded.groupBy("slot").agg(F.min("userid").alias("a")))
     led = crowded.join(leaders, "slot").groupBy("a", F.col("userid").alias("b")).count()
     to_leaders = materialise_sized(led.where(F.col("count") >= min_slots).drop("count"))
     connected = connected_components(to_leaders).withColumnRenamed("node", "userid")

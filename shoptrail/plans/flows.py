@@ -9,18 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR_S, hour_text, period
+from shoptrail.functions.times import hour_text
 from shoptrail.operators.sequences import Measure, along, following, previous
 from shoptrail.parameters import CHECKOUT_FLOW, PageFlow, flow_hops
 from shoptrail.plans.conditions import condition_hops, parse_conditions, per_condition
 from shoptrail.plans.views import onward_steps
-from shoptrail.sources.actions import timed
 from shoptrail.workspace import materialise
 
-# In a trail each page of the flow is one private-use character, and every other page is a dot.
-_FIRST_LETTER = 0xE000
-_DETOUR = "."
-
 
 def hop_conversion(actions: DataFrame, flow: PageFlow = CHECKOUT_FLOW) -> DataFrame:
     """For neighbouring pages of the flow, the share of the first's views that lead to the second.
@@ -83,59 +78,11 @@ def hop_conversion_per_condition(actions: DataFrame, conditions: DataFrame) -> D
     )
 
 
-def strict_funnel(actions: DataFrame, flow: Sequence[int] = CHECKOUT_FLOW) -> DataFrame:
-    """For each depth, the sessions that walk that many of the flow's first pages without a detour.
-
-    Each hour of a session is spelled as a trail of letters and cut down to what can still matter:
-    its two ends and the longest start of the flow inside it. Only these stubs meet in one task.
-    """
-    if not flow:
-        raise ValueError("a funnel needs at least one page")
-    letters = {page: chr(_FIRST_LETTER + place) for place, page in enumerate(dict.fromkeys(flow))}
-    spelled = "".join(letters[page] for page in flow)
-    depths = range(1, len(flow) + 1)
-
-    def depth_of(trail: Column) -> Column:
-        return sum(trail.contains(spelled[:depth]).cast("int") for depth in depths)
-
-    def stub(trail: Column) -> Column:
-        ends = F.lit(len(flow))
-        inside = F.left(F.lit(spelled), depth_of(trail))
-        cut = F.concat_ws(_DETOUR, F.left(trail, ends), inside, F.right(trail, ends))
-        return F.when(F.length(trail) > 3 * len(flow), cut).otherwise(trail)
-
-    letter = F.coalesce(
-        *[F.when(F.col("page_id") == page, sign) for page, sign in letters.items()], F.lit(_DETOUR)
-    )
-    reached = (
-        timed(actions, "session_id", "page_id")
-        .groupBy("session_id", period("second", HOUR_S).alias("hour"))
-        .agg(_trail(["second", "page_id"], letter))
-        .groupBy("session_id")
-        .agg(_trail(["hour"], stub(F.col("trail"))))
-        .select(depth_of(F.col("trail")).alias("depth"))
-        .agg(F.array(*[F.count_if(F.col("depth") >= depth) for depth in depths]).alias("reached"))
-    )
-    place = F.col("place")
-    return reached.select("reached", F.posexplode("reached").alias("place", "sessions")).select(
-        (place + 1).alias("depth"),
-        F.lit(list(flow)).cast("array<bigint>")[place].alias("page_id"),
-        "sessions",
-        F.try_divide("sessions", F.get("reached", place - 1)).alias("step_rate"),
-    )
-
-
 def conversion_rate() -> Column:
     """``hops`` as a share of ``views``."""
     return (F.col("hops") / F.col("views")).alias("conversion_rate")
 
 
-def _trail(order: Sequence[str], text: Column) -> Column:
-    """Aggregate: the texts joined in order, with each stretch of one letter merged into one."""
-    pieces = F.sort_array(F.collect_set(F.struct(*order, text.alias("text"))))
-    return F.regexp_replace(F.array_join(pieces["text"], ""), r"(.)(?=\1)", "").alias("trail")
-
-
 def _collapsed(actions: DataFrame, *details: str) -> DataFrame:
     identity = ["session_id", "action_time", "page_id"]
     for name in identity:

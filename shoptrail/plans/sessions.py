@@ -1,13 +1,11 @@
-"""Sessions as a whole: their length, their content, and how far they get towards a payment."""
+"""Sessions as a whole: their length, their content, and samples of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_pay, is_search
-from shoptrail.functions.text import or_unknown
-from shoptrail.functions.times import DAY_S, HOUR_S, day_text, hour_text, period, time_text
-from shoptrail.operators.ranking import percentiles
-from shoptrail.operators.sequences import along, asof_join, running_sum
+from shoptrail.functions.times import HOUR_S, hour_text, period, time_text
+from shoptrail.operators.sequences import along, running_sum
 from shoptrail.sources.actions import timed
 from shoptrail.workspace import materialise, materialise_sized
 
@@ -15,7 +13,6 @@ BAND_STARTS = {
     "duration_s": (0, 10, 30, 60, 180, 600, 1800),
     "actions": (1, 2, 4, 7, 10, 30, 60),
 }
-FUNNEL_STAGES = {"searched": is_search, "clicked": is_click, "ordered": is_order, "paid": is_pay}
 
 # The top byte of a session's lot spreads an hour's sessions over 256 slices.
 _LOT_SLICE_SHIFT = 56
@@ -107,74 +104,3 @@ def sample_by_hour(actions: DataFrame, seed: int, one_in: int = 20) -> DataFrame
             "actions",
         )
     )
-
-
-def purchase_funnel(actions: DataFrame) -> DataFrame:
-    """Per starting day, the sessions that search, then click, then order, then pay.
-
-    Each hour of a session is reduced to a five-entry table: how many stages a session has behind
-    it after this hour, for each number that it had before. Chaining a session's tables gives its
-    result, so no task ever holds more than the distinct seconds of one hour.
-    """
-    stages = list(FUNNEL_STAGES)
-
-    def stages_after(done: int) -> Column:
-        """Take each further stage at its earliest second that is not before the one just taken."""
-        progress = F.aggregate(
-            F.array(*stages[done:]),
-            F.struct(F.lit(done).alias("done"), F.col("start").alias("at")),
-            _take_stage,
-        )
-        return progress["done"]
-
-    hours = (
-        timed(actions, "session_id")
-        .groupBy("session_id", period("second", HOUR_S))
-        .agg(
-            F.min("second").alias("start"),
-            *[
-                F.collect_set(F.when(is_stage(), F.col("second"))).alias(stage)
-                for stage, is_stage in FUNNEL_STAGES.items()
-            ],
-        )
-    )
-    table = F.array(*map(stages_after, range(len(stages))), F.lit(len(stages)))
-    tables = F.sort_array(F.collect_list(F.struct("start", table.alias("table"))))
-    return (
-        hours.groupBy("session_id")
-        .agg(
-            period(F.min("start"), DAY_S).alias("day"),
-            F.aggregate(tables, F.lit(0), lambda done, hour: hour["table"][done]).alias("done"),
-        )
-        .groupBy(day_text("day").alias("start_date"))
-        .agg(
-            F.count("*").alias("sessions"),
-            *[F.count_if(F.col("done") > place).alias(stage) for place, stage in enumerate(stages)],
-        )
-    )
-
-
-def payment_waits(actions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per area, exact percentiles of the seconds from a session's latest order to a payment."""
-    pays = (
-        timed(actions.where(is_pay()), "session_id")
-        .groupBy("session_id", "second", "city_id")
-        .agg(F.count("*").alias("pays"))
-    )
-    orders = timed(actions.where(is_order()), "session_id").select("session_id", "second")
-    waits = (
-        asof_join(pays, orders.distinct(), "session_id", "second", HOUR_S)
-        .where(F.col("match").isNotNull())
-        .groupBy("city_id", (F.col("second") - F.col("match.second")).alias("wait"))
-        .agg(F.sum("pays").alias("pays"))
-        .join(cities, "city_id", "left")
-        .withColumn("area", or_unknown("area"))
-    )
-    percents = {"p50_s": 50, "p90_s": 90, "p99_s": 99, "max_s": 100}
-    by_area = percentiles(waits, "area", "wait", "pays", percents)
-    return by_area.withColumnRenamed("in_group", "pays")
-
-
-def _take_stage(progress: Column, seconds: Column) -> Column:
-    at = F.array_min(F.filter(seconds, lambda second: second >= progress["at"]))
-    return F.struct((progress["done"] + at.isNotNull().cast("int")).alias("done"), at.alias("at"))

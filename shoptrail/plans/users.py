@@ -12,7 +12,7 @@ from shoptrail.operators.ranking import total_of, value_positions
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.operators.sequences import asof_join
 from shoptrail.sources.actions import timed
-from shoptrail.workspace import materialise
+from shoptrail.workspace import materialise, materialise_sized
 
 WEEK_DAYS = 7
 _SCORE_STEPS = 5
@@ -151,7 +151,7 @@ def linked_groups(actions: DataFrame) -> DataFrame:
         actions.where(F.col("user_id").isNotNull()).select("session_id", "user_id").distinct()
     )
     # Linking each user to the session's smallest one connects the same users as linking them all.
-    shared_sessions = (
+    shared_sessions = materialise_sized(
         seen.groupBy("session_id")
         .agg(F.min("user_id").alias("a"), F.count("*").alias("users"))
         .where(F.col("users") > 1)

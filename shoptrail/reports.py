@@ -18,6 +18,7 @@ from shoptrail.plans import (
     attribution,
     categories,
     flows,
+    funnels,
     pages,
     paths,
     products,
@@ -103,7 +104,7 @@ def page_flow_by_condition(spark: SparkSession, source: str) -> DataFrame:
 
 def page_flow_strict_funnel(spark: SparkSession, source: str) -> DataFrame:
     """The sessions that walk the checkout flow without a detour, for each depth."""
-    return flows.strict_funnel(read_actions(spark, source))
+    return funnels.strict_funnel(read_actions(spark, source))
 
 
 def approx_page_dwell_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -161,13 +162,13 @@ def session_length_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def session_purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Each day's sessions that go from search to click to order to payment."""
-    return sessions.purchase_funnel(read_actions(spark, source))
+    return funnels.purchase_funnel(read_actions(spark, source))
 
 
 def order_to_pay_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Exact percentiles of the time from order to payment in each area."""
     cities = read_table(spark, source, "city_info")
-    return sessions.payment_waits(read_actions(spark, source), cities)
+    return funnels.payment_waits(read_actions(spark, source), cities)
 
 
 # Users

@@ -1,14 +1,13 @@
 """Named result tables, in a folder, in the session's catalog or behind JDBC."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import named_folder, new_folder
-
-DEFAULT_DATABASE = "shoptrail"
+from shoptrail.workspace import named_folder
 
 
 class FolderDatabase:
@@ -20,21 +19,25 @@ class FolderDatabase:
 
     def read(self, table: str) -> DataFrame:
         """The stored table."""
-        return self._spark.read.parquet(f"{self._path}/{table}")
+        return self._spark.read.parquet(f"{self._path}/{table}").drop("append")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        rows.write.parquet(f"{self._path}/{table}", mode="append")
+        # Runs that overlap would clear each other's unfinished files if they shared a partition.
+        rows.write.parquet(f"{self._path}/{table}/append={uuid.uuid4()}", mode="append")
 
 
 class CatalogDatabase:
-    """A database of Parquet tables in the catalog. If new, it is placed in the shared folder."""
+    """A database of Parquet tables in the catalog.
+
+    If it is new, it is created at ``location``, or else in the catalog's warehouse folder.
+    """
 
-    def __init__(self, spark: SparkSession, name: str = DEFAULT_DATABASE) -> None:
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self._spark = spark
         self._name = "`" + name.replace("`", "``") + "`"
-        location = new_folder(spark, name).replace("'", r"\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION '{location}'")
+        placed = "LOCATION '" + location.replace("'", r"\'") + "'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._name} {placed}")
 
     def read(self, table: str) -> DataFrame:
         """The stored table."""

@@ -8,7 +8,8 @@ from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.attribution import account_clicks, account_orders
 from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
 from shoptrail.sources.clicks import CLICK_FIELDS, TEXT_FIELDS
-from shoptrail.streaming.job import ClickJob, distinct_rows, expiring, sightings
+from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.state import distinct_rows, expiring, sightings
 
 
 class DistinctClicks(ClickJob):

@@ -17,7 +17,8 @@ from shoptrail.plans.ad_traffic import (
 from shoptrail.sinks.tables import AppendTable, KeyedTable, cached, newest
 from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import ClickJob, expiring, sightings
+from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.state import expiring, sightings
 
 
 class TrafficTotals(ClickJob):

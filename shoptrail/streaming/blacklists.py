@@ -13,7 +13,8 @@ from shoptrail.plans.ad_traffic import daily_totals, user_totals
 from shoptrail.sinks.tables import AppendTable, KeyedTable, LedgerTable, SetTable
 from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import ClickJob, expiring
+from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.state import expiring
 
 COUNTER_KEY = ["click_date", "adid", "userid"]
 

@@ -10,7 +10,8 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories import COUNTS, category_counts, hottest_first
 from shoptrail.sinks.tables import KeyedTable, cached, newest
 from shoptrail.sources.actions import timed
-from shoptrail.streaming.job import StreamJob, expiring
+from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.state import expiring
 
 
 class HourlyHotCategories(StreamJob):

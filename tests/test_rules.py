@@ -1,7 +1,7 @@
 """The counting rules of the core analyses, on rows small enough to check by eye."""
 
 from shoptrail.parameters import DateRange
-from shoptrail.plans import ad_abuse, ad_traffic, categories, flows, pages
+from shoptrail.plans import ad_abuse, ad_traffic, categories, flows, funnels, pages
 from shoptrail.sources.actions import within_dates
 from tests.comparing import assert_same_rows
 from tests.tables import START_MS, action, actions_frame, clicks_frame, frame, line
@@ -59,7 +59,7 @@ def test_the_funnel_finds_a_walk_inside_a_long_hour_and_across_hours(spark):
     inside = [action(second, page, "a") for second, page in enumerate([*noise, 1, 2, 1, 3, *noise])]
     walk = enumerate([*noise, 1, 2, 2, 1, 9, *noise], start=3_600 - len(noise) - 2)
     across = [action(second, page, "b") for second, page in walk]
-    funnel = flows.strict_funnel(actions_frame(spark, inside + across), [1, 2, 1, 3]).collect()
+    funnel = funnels.strict_funnel(actions_frame(spark, inside + across), [1, 2, 1, 3]).collect()
     assert funnel == [(1, 1, 2, None), (2, 2, 2, 1.0), (3, 1, 2, 1.0), (4, 3, 1, 0.5)]
 
 
