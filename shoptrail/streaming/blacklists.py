@@ -23,7 +23,8 @@ class Blacklist(ClickJob):
     """The blacklist, from running counts that Spark keeps as the stream's state.
 
     A user who reaches the limit is listed for good, and their clicks are dropped from the next
-    batch on. See ``expiring`` for ``lateness_ms``.
+    batch on. Files that another application adds to the list are noticed at the end of a batch.
+    See ``expiring`` for ``lateness_ms``.
     """
 
     def __init__(

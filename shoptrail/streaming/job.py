@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sources.clicks import parse_clicks, rejected_lines
 from shoptrail.workspace import new_folder
@@ -46,16 +46,16 @@ class StreamJob(ABC):
         self, *streams: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS
     ) -> list[StreamingQuery]:
         """Start or resume the job, and return its running queries."""
-        writer = self.changes(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", self.path("checkpoint"))
-        return [writer.foreachBatch(self.store).start()]
+        writer = self._writer(self.changes(*streams), "checkpoint", trigger)
+        return [writer.outputMode(self.output_mode).foreachBatch(self.store).start()]
 
     def run(self, *streams: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> DataFrame:
         """Run until the trigger ends the job, and return the result. One failure stops it all."""
         queries = self.start(*streams, trigger=trigger)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()
@@ -65,6 +65,12 @@ class StreamJob(ABC):
         """The place of a table or a checkpoint in the job's folder."""
         return f"{self.folder}/{name}"
 
+    def _writer(self, rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
+        """A writer named after its checkpoint, so that Spark refuses to start a job twice."""
+        path = self.path(checkpoint)
+        writer = rows.writeStream.queryName(path).option("checkpointLocation", path)
+        return writer.trigger(**trigger)
+
 
 class ClickJob(StreamJob):
     """A job whose first stream is the ad click log.
@@ -78,9 +84,8 @@ class ClickJob(StreamJob):
     ) -> list[StreamingQuery]:
         log, *others = streams
         queries = super().start(parse_clicks(log), *others, trigger=trigger)
-        rejects = rejected_lines(log).writeStream.format("parquet").trigger(**trigger)
-        rejects = rejects.option("checkpointLocation", self.path("quarantine_checkpoint"))
-        return [*queries, rejects.start(self.path("quarantine"))]
+        rejects = self._writer(rejected_lines(log), "quarantine_checkpoint", trigger)
+        return [*queries, rejects.format("parquet").start(self.path("quarantine"))]
 
     def quarantine(self) -> DataFrame:
         """The malformed lines that the job has set aside."""

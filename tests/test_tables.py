@@ -101,4 +101,4 @@ def test_a_set_holds_each_member_once_and_writes_only_news(spark, tmp_path):
     files = members.read().inputFiles()
     members.add(rows(spark, b=3))
     assert content(members.read()) == {"a": 1, "b": 2}
-    assert sorted(members.read().inputFiles()) == sorted(files)
+    assert sorted(members.read().inputFiles()) == sorted(files) and len(files) == 2
