@@ -17,7 +17,7 @@ DIRECT_SOLVE_NODES = 1_000
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``; the scores add up to 1.
 
@@ -83,6 +83,7 @@ def success_chances(
 
 
 def _solve_chain(nodes: DataFrame, flows: DataFrame) -> DataFrame:
+    """Solve the chain's equations. The caller has checked that the nodes are few."""
     at_once = dict(nodes.collect())
     place = {node: number for number, node in enumerate(sorted(at_once))}
     moves = np.zeros((len(place), len(place)))

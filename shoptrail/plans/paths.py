@@ -82,6 +82,7 @@ def _outlines(views: DataFrame) -> DataFrame:
     a page thus opens a stage of the session, and within a stage only the first and the last view
     of each page matter. The list's length depends on the site's pages, not on the session's views.
     """
+    # A marker row sorts right behind each page's first view, and the markers number the stages.
     firsts = views.groupBy("session_id", "page_id").agg(F.min("second").alias("second"))
     marked = views.withColumn("opens_stage", F.lit(0)).unionByName(
         firsts.withColumn("opens_stage", F.lit(1)), allowMissingColumns=True

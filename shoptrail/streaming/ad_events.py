@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR_MS, SECOND_MS, day_text
+from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_text, period
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.attribution import account_clicks, account_orders
 from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
@@ -54,7 +54,7 @@ class ClickBursts(ClickJob):
         self.runs = LedgerTable(
             spark,
             self.path("runs"),
-            "end bigint, start bigint, userid string, adid string, events bigint",
+            "day bigint, userid string, start bigint, end bigint, adid string, events bigint",
             "events",
         )
         self.bursts = LedgerTable(
@@ -78,25 +78,29 @@ class ClickBursts(ClickJob):
                 .withColumnsRenamed({"run_start": "start", "run_end": "end"})
             )
             with cached(merged) as runs:
-                self.runs.exchange(reopened, runs, batch_id)
+                self.runs.exchange(self._filed(reopened), self._filed(runs), batch_id)
                 self.bursts.exchange(self._bursts(reopened), self._bursts(runs), batch_id)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
+    def _filed(self, runs: DataFrame) -> DataFrame:
+        """Each run under every day on which a span that touches it can start."""
+        first_day = period(F.col("start") - 2 * self.pause_ms, DAY_MS)
+        last_day = period(F.col("end") + self.pause_ms, DAY_MS)
+        return runs.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+
     def _runs_near(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        reach = spans.groupBy("userid").agg(
+        reach = spans.groupBy(period("start", DAY_MS).alias("day"), "userid").agg(
             (F.min("start") - self.pause_ms).alias("reach_from"),
             (F.max("end") + self.pause_ms).alias("reach_to"),
         )
-        # The overall bound is implied by each user's, but only it can skip older files in the scan.
-        recent = F.col("end") > reach.agg(F.min("reach_from")).scalar()
         return (
-            self.runs.read(before=batch_id)
-            .where(recent)
-            .join(reach, "userid")
+            self.runs.lookup(reach.select("day", "userid"), before=batch_id)
+            .join(reach, ["day", "userid"])
             .where((F.col("end") > F.col("reach_from")) & (F.col("start") < F.col("reach_to")))
-            .drop("reach_from", "reach_to")
+            .select(*spans.columns)
+            .distinct()
         )
 
     def _bursts(self, runs: DataFrame) -> DataFrame:
@@ -134,6 +138,7 @@ class AssistedOrders(ClickJob):
         open_for = None if self.lateness_ms is None else self.lateness_ms + self.within_ms
         clicks = expiring(account_clicks(stream), "ms", self.within_ms, open_for)
         clicks = clicks.select("user_id", "period", "adid", F.col("ms").alias("click_ms"))
+        # Each order is filed twice: under its own period and under the one before.
         looks_at = F.explode(F.array("order_ms", F.col("order_ms") - self.within_ms))
         orders = account_orders(actions).withColumn("looks_at", looks_at)
         orders = expiring(orders, "looks_at", self.within_ms, open_for).drop("looks_at")

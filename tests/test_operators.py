@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -133,19 +134,20 @@ def test_the_overlap_join_does_not_pair_up_a_giant_group(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(4).sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 540)], (-1, -2), (-2, -1)]
+    links = [*pairwise(chain), *[(999, leaf) for leaf in range(500, 540)], (-1, -2), (-2, -1)]
     found = graph.connected_components(table(spark, "a b", links)).collect()
     groups = brute_force.components(links)
     assert_same_rows(found, [(node, min(group), len(group)) for node, group in groups.items()])
 
 
-def test_page_rank_converges_on_cycles_dead_ends_and_lone_nodes(spark):
+def test_page_rank_converges_on_cycles_chains_dead_ends_and_lone_nodes(spark):
     edges = Counter({(0, 1): 1, (1, 0): 1, (2, 0): 5, (2, 3): 1, (4, 5): 1, (5, 6): 1, (6, 2): 2})
+    edges.update(pairwise(range(8, 80)))
     found = walks.page_rank(
-        table(spark, "node", [(node,) for node in range(8)]),
+        table(spark, "node", [(node,) for node in range(80)]),
         table(spark, "source target weight", [(*edge, weight) for edge, weight in edges.items()]),
     )
-    assert_same_rows(found.collect(), brute_force.page_rank(range(8), edges).items(), 1e-3)
+    assert_same_rows(found.collect(), brute_force.page_rank(range(80), edges).items(), 1e-3)
 
 
 @pytest.mark.parametrize("direct_solve_nodes", [100, 0])

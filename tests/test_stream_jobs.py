@@ -95,11 +95,12 @@ def test_clicks_after_the_close_go_to_the_side_output(session, feed):
     assert [row.log_offset for row in job.late.read().collect()] == [1]
 
 
-def test_a_late_click_joins_two_runs_into_one_burst(session, feed):
+def test_late_clicks_join_two_runs_and_extend_them_across_midnight(session, feed):
     job = ad_events.ClickBursts(session, pause_ms=10, min_clicks=2)
     two_runs = log([line(0), line(1), line(19, ad="2")])
     assert feed(job, two_runs) == [("u", START_MS, START_MS + 1, 2, 1)]
     assert feed(job, log([line(10)])) == [("u", START_MS, START_MS + 19, 4, 2)]
+    assert feed(job, log([line(-9), line(28)])) == [("u", START_MS - 9, START_MS + 28, 6, 2)]
 
 
 def test_a_late_payment_takes_its_order_off_the_list(session, feed):
