@@ -21,7 +21,12 @@ from shoptrail.functions.times import period
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function split into the parts that ``along`` needs."""
+    """A window function split into the parts that ``along`` needs.
+
+    ``within_slice`` is its value as if the slice stood alone. ``slice_summary``, read off a slice's
+    last row, is what other slices need to know. ``inherited`` turns the summaries of a key's slices
+    into what each slice gets from the others, and ``combine`` merges that into a row's own value.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[WindowSpec], Column]
