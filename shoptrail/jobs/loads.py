@@ -21,6 +21,7 @@ from shoptrail.workspace import new_folder
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 DEFAULT_DATABASE = "shoptrail"
+# The four weeks that an export covers unless it is given other bounds.
 DEFAULT_EXPORT = JobParameters(DateRange("2024-02-12", "2024-03-10"))
 
 

@@ -15,8 +15,6 @@ from shoptrail.workspace import materialise
 # at which it counts half as much.
 _TASTE_WEIGHT = 0.5
 _TASTE_HALF_AT = 15
-# How many of a user's categories make up their taste; further ones are mostly chance.
-_FAVOURITES = 8
 
 _WHOLE_SHOP = "all"
 # The top four bits of a hash spread equally popular products over 16 slices.
@@ -26,7 +24,7 @@ _LOT_SLICE_SHIFT = 60
 def recommend_products(actions: DataFrame, cutoff: str, size: int = 10) -> DataFrame:
     """For each user, the ``size`` products not yet clicked that they are likeliest to click.
 
-    A shopper is taken to pick from the whole shop, or else from the shelf of a favourite category,
+    A shopper is taken to pick from the whole shop, or else from the shelf of a category they know,
     and to pick by popularity in both cases. Each shelf is ranked once. A user who has clicked ``n``
     of its products finds their best new ones among its first ``n + size``, so the work grows with
     the clicks and not with users times products. Learns from clicks before the ``cutoff`` day.
@@ -73,16 +71,13 @@ def _shelves_per_user(clicked: DataFrame) -> DataFrame:
     """The shelves that each user picks from, with their weights and how much was ``seen``."""
     per_shelf = clicked.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     per_user = per_shelf.groupBy("user_id").agg(F.sum("seen").alias("total"))
-    most_seen = [F.desc("seen"), "shelf"]
-    favourites = top_per_group(per_shelf.dropna(), ["user_id"], most_seen, _FAVOURITES)
     taste = _TASTE_WEIGHT * F.col("total") / (F.col("total") + _TASTE_HALF_AT)
     whole_shop = per_user.withColumns(
         {"shelf": F.lit(_WHOLE_SHOP), "seen": F.col("total"), "by_taste": F.lit(0.0)}
     )
     return (
-        favourites.join(per_user, "user_id")
+        per_shelf.join(per_user, "user_id")
         .withColumn("by_taste", taste * F.col("seen") / F.col("total"))
-        .drop("rank")
         .unionByName(whole_shop)
         .withColumn("by_crowd", 1 - taste)
     )

@@ -57,13 +57,18 @@ def frequent_sequences(
     lengths = actions.where(F.col("session_id").isNotNull()).groupBy("session_id").count()
     long = materialise_sized(lengths.where(F.col("count") > longest_kept_whole).drop("count"))
     pages = F.sort_array(F.collect_list(F.struct("second", "page_id")))["page_id"]
-    sessions = materialise(
+    whole = materialise(
         timed(actions.join(long, "session_id", "left_anti"), "session_id", "page_id")
         .groupBy("session_id")
         .agg(pages.alias("items"))
-        .unionByName(_outlines(page_views(actions.join(long, "session_id", "left_semi"))))
-        .drop("session_id")
     )
+    # A page with fewer rows than this is in no frequent sequence, so an outline can do without it.
+    min_rows = support_floor(whole.count(), min_sessions, min_share)
+    common_pages = actions.groupBy("page_id").count().where(F.col("count") >= min_rows)
+    long_views = page_views(actions.join(long, "session_id", "left_semi"))
+    outlines = materialise(_outlines(long_views, materialise_sized(common_pages.drop("count"))))
+
+    sessions = whole.unionByName(outlines)
     total = sessions.count()
     floor = support_floor(total, min_sessions, min_share)
     return frequent_subsequences(sessions, total, floor, _LONGEST_SEQUENCE).select(
@@ -74,14 +79,19 @@ def frequent_sequences(
     )
 
 
-def _outlines(views: DataFrame) -> DataFrame:
-    """Per session, a short list of pages with the same subsequences of up to three pages.
+def _outlines(views: DataFrame, common_pages: DataFrame) -> DataFrame:
+    """Per session, a short list of pages with the same subsequences of up to three common pages.
 
     Such a subsequence can always start at the first view of its first page, go on at the earliest
     view of its second page after that, and end at the last view of its third. Every first view of
     a page thus opens a stage of the session, and within a stage only the first and the last view
-    of each page matter. The list's length depends on the site's pages, not on the session's views.
+    of each page matter. The list's length depends on the common pages, not on the session's views.
     """
+    views = (
+        views.join(common_pages.withColumn("common", F.col("page_id")), "page_id", "left")
+        .drop("page_id")
+        .withColumnRenamed("common", "page_id")
+    )
     # A marker row sorts right behind each page's first view, and the markers number the stages.
     firsts = views.groupBy("session_id", "page_id").agg(F.min("second").alias("second"))
     marked = views.withColumn("opens_stage", F.lit(0)).unionByName(
@@ -103,5 +113,5 @@ def _outlines(views: DataFrame) -> DataFrame:
         .groupBy("session_id", "stage", "page_id")
         .agg(F.explode(F.array(F.min(view), F.max(view))).alias("view"))
         .groupBy("session_id")
-        .agg(pages.alias("items"))
+        .agg(F.array_compact(pages).alias("items"))
     )

@@ -76,4 +76,7 @@ def deliver(folder: Path, table: str, rows) -> None:
     """Add one file to a table that is a folder, as an upstream system would."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    unfinished = files / "_unfinished"
+    pq.write_table(arrow_table(table, rows), unfinished)
+    unfinished.rename(files / f"part-{len(list(files.iterdir()))}.parquet")

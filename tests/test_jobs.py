@@ -29,7 +29,8 @@ def files_in(folder: Path) -> set[Path]:
 def test_each_ranking_run_is_appended_under_its_own_id(spark, tmp_path, database_name, in_catalog):
     rows = [action(0, click_category_id=1), action(DAY_S, click_category_id=2)]
     source = write_tables(tmp_path, user_visit_action=rows)
-    database = CatalogDatabase(spark, database_name) if in_catalog else FolderDatabase(spark)
+    in_folder = FolderDatabase(spark, str(tmp_path / "results"))
+    database = CatalogDatabase(spark, database_name) if in_catalog else in_folder
     first = rankings.hot_categories_top10(spark, source, results=database).collect()
     later = JobParameters(DateRange(start="2024-03-11"))
     second = rankings.hot_categories_top10(spark, source, later, database).collect()

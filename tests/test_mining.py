@@ -13,7 +13,7 @@ from shoptrail.sources.clicks import parse_clicks
 from tests import brute_force
 from tests.brute_force import grouped, select
 from tests.comparing import FUNCTIONS, assert_same_rows
-from tests.tables import clicks_frame, frame, line
+from tests.tables import action, actions_frame, clicks_frame, frame, line
 
 
 def check_linked_user_groups(rows, source):
@@ -174,6 +174,13 @@ def test_outlines_of_sessions_hold_the_same_sequences(spark, shops):
     check_frequent_page_sequences(found.collect(), shops["odd"])
 
 
+def test_a_crawl_over_rare_pages_counts_as_a_session_but_holds_no_sequence(spark):
+    rows = [action(page, page, f"s{n}") for n in range(3) for page in (1, 2)]
+    rows += [action(page, page, "crawl") for page in range(100, 5_000)]
+    found = paths.frequent_sequences(actions_frame(spark, rows), min_sessions=3).collect()
+    assert found == [("1>2", 2, 3, 0.75)]
+
+
 def test_a_botnet_and_its_fringe_form_one_ring_without_pairing_up_the_bots(spark):
     bots = spark.range(30_000).select(F.concat(F.lit("bot"), "id").alias("userid"))
     salvos = [line(second * 1_000, "%s") for second in range(4)]
