@@ -53,27 +53,37 @@ def _links(attendance: DataFrame, min_slots: int, crowd: int) -> DataFrame:
     """Enough of the links to connect every ring.
 
     A botnet of n accounts has n * n links, but n will do. So the users of each crowded slot are
-    first compared with its smallest user only. A slot whose users are all connected by these links
-    can add nothing more, and the overlap join takes care of all other slots.
+    first compared with its smallest user only, and the overlap join gets just what is still open.
     """
-
-    def all_links(rows: DataFrame) -> DataFrame:
-        members = rows.select("slot", "userid").toDF("group", "item")
-        pairs = overlapping_pairs(members, at_least(min_slots))
-        return pairs.select("item_a", "item_b").toDF("a", "b")
-
     crowded = attendance.where(F.col("users") > crowd)
     if crowded.isEmpty():
-        return all_links(attendance)
+        return _all_links(attendance, min_slots)
 
     leaders = materialise_sized(crowded.groupBy("slot").agg(F.min("userid").alias("a")))
     led = crowded.join(leaders, "slot").groupBy("a", F.col("userid").alias("b")).count()
     to_leaders = materialise_sized(led.where(F.col("count") >= min_slots).drop("count"))
-    connected = connected_components(to_leaders).withColumnRenamed("node", "userid")
-    settled = (
-        crowded.join(connected, "userid", "left")
-        .groupBy("slot")
-        .agg(F.count_distinct(F.coalesce("component", "userid")).alias("parts"))
-        .where(F.col("parts") == 1)
-    )
-    return to_leaders.unionByName(all_links(attendance.join(settled, "slot", "left_anti")))
+    return to_leaders.unionByName(_all_links(_still_open(attendance, to_leaders), min_slots))
+
+
+def _still_open(attendance: DataFrame, known_links: DataFrame) -> DataFrame:
+    """The attendance without what can connect nobody beyond the known links.
+
+    That is a slot whose users are all connected already, and all but one of connected users who
+    are left with the same slots. Sets of slots are told apart by a 128-bit hash.
+    """
+    connected = connected_components(known_links).withColumnRenamed("node", "userid")
+    part = F.coalesce("component", "userid").alias("part")
+    rows = materialise(attendance.join(connected, "userid", "left").select("slot", "userid", part))
+    parts = rows.groupBy("slot").agg(F.count_distinct("part").alias("parts"))
+    rows = rows.join(materialise_sized(parts.where(F.col("parts") > 1)), "slot")
+
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "slot")).alias(half) for half in ("high", "low")]
+    slot_sets = rows.groupBy("part", "userid").agg(*halves)
+    stand_ins = slot_sets.groupBy("part", "high", "low").agg(F.min("userid").alias("userid"))
+    return rows.join(stand_ins.select("userid"), "userid")
+
+
+def _all_links(attendance: DataFrame, min_slots: int) -> DataFrame:
+    members = attendance.select("slot", "userid").toDF("group", "item")
+    pairs = overlapping_pairs(members, at_least(min_slots))
+    return pairs.select("item_a", "item_b").toDF("a", "b")

@@ -122,10 +122,10 @@ class UnpaidOrders(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         has_products = F.col("order_product_ids").isNotNull() | F.col("pay_product_ids").isNotNull()
-        roles = F.create_map(
-            *(F.lit("order"), list_ids("order_product_ids")),
-            *(F.lit("payment"), list_ids("pay_product_ids")),
-            *(F.lit("next_payment"), list_ids("pay_product_ids")),
+        # A payment has two roles: in its own period, and as the next payment of the period before.
+        ordered, paid = list_ids("order_product_ids"), list_ids("pay_product_ids")
+        roles = F.map_from_arrays(
+            F.lit(["order", "payment", "next_payment"]), F.array(ordered, paid, paid)
         )
         events = (
             timed(stream.where(has_products), "session_id")

@@ -1,6 +1,7 @@
 """Graph, pattern, sketch and sampling reports against brute force."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import ad_abuse, ad_audience, ad_rings, paths, sessions
 from shoptrail.sources.actions import read_actions
-from shoptrail.sources.clicks import parse_clicks
+from shoptrail.sources.clicks import parse_clicks, read_clicks
 from tests import brute_force
 from tests.brute_force import grouped, select
 from tests.comparing import FUNCTIONS, assert_same_rows
-from tests.tables import action, actions_frame, clicks_frame, frame, line
+from tests.tables import action, actions_frame, clicks_frame, frame, line, log, write_tables
 
 
 def check_linked_user_groups(rows, source):
@@ -181,13 +182,24 @@ def test_a_crawl_over_rare_pages_counts_as_a_session_but_holds_no_sequence(spark
     assert found == [("1>2", 2, 3, 0.75)]
 
 
+def test_rings_are_exact_when_every_slot_counts_as_crowded(spark, tmp_path):
+    draw = random.Random(5)
+    lines = [line(slot * 1_000, f"u{n}") for n in range(70) for slot in draw.sample(range(17), 4)]
+    source = write_tables(tmp_path, ad_click_log=log(lines))
+    blacklist = frame(spark, "ad_blacklist", [])
+    rings = ad_rings.click_rings(read_clicks(spark, source), blacklist, crowd=1).collect()
+    assert len({row.ring_id for row in rings}) > 2
+    check_ad_click_rings(rings, source)
+
+
 def test_a_botnet_and_its_fringe_form_one_ring_without_pairing_up_the_bots(spark):
     bots = spark.range(30_000).select(F.concat(F.lit("bot"), "id").alias("userid"))
     salvos = [line(second * 1_000, "%s") for second in range(4)]
     bot_lines = F.explode(F.array(*[F.format_string(salvo, "userid") for salvo in salvos]))
     botnet = parse_clicks(bots.select(bot_lines.alias("value")))
     lines = [line(second * 1_000, user) for second in (7, 8, 9) for user in ("bot77", "fringe")]
-    lines += [line(second * 1_000, "passer") for second in (0, 1)]
+    passers = {"early": (0, 1, 20), "late": (2, 3, 20)}
+    lines += [line(second * 1_000, user) for user in passers for second in passers[user]]
     clicks = botnet.unionByName(clicks_frame(spark, lines).select(botnet.columns))
     blacklist = frame(spark, "ad_blacklist", [("bot5",)])
     rings = ad_rings.click_rings(clicks, blacklist)
