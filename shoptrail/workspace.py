@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,8 +49,26 @@ def materialise_sized(rows: DataFrame) -> DataFrame:
     if they are under ``spark.sql.autoBroadcastJoinThreshold``, without first shuffling its other
     side, and shuffles both sides if they are not.
     """
-    path = f"{_scratch_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="none")
+    return _written(rows, _scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Offer a ``materialise_sized`` whose tables are removed again when the block ends.
+
+    They lie in a new folder of their own. Whatever outlives the block must not depend on them.
+    """
+    folder = f"{_scratch_folder(spark)}/steps-{uuid.uuid4().hex}"
+    try:
+        yield lambda rows: _written(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
