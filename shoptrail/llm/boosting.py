@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Boosting:
-    """The number and depth of the trees, the share of each step taken, and the damping of leaves."""
+    """The number and depth of the trees, the share of a step taken, and the damping of leaves."""
 
     trees: int = 10
     depth: int = 3
@@ -53,8 +53,10 @@ class BoostedTrees:
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.base!r}D", *steps]))))
 
 
-def fit_boosted_trees(cells: DataFrame, features: Sequence[str], settings: Boosting) -> BoostedTrees:
-    """Learn from stored combinations of features, with their numbers of ``rows`` and ``positives``."""
+def fit_boosted_trees(
+    cells: DataFrame, features: Sequence[str], settings: Boosting
+) -> BoostedTrees:
+    """Learn from stored combinations of features, each with its ``rows`` and ``positives``."""
     rows, positives = cells.agg(F.sum("rows"), F.sum("positives")).fillna(0).first()
     model = BoostedTrees(math.log((positives + 1) / (rows - positives + 1)))
     for _ in range(settings.trees):

@@ -1,4 +1,4 @@
-"""The text normalisation of a SentencePiece model, with the source offset of every byte it writes."""
+"""A SentencePiece model's text normalisation, with the source offset of every byte it writes."""
 
 import re
 from collections.abc import Iterator, Sequence

@@ -69,7 +69,7 @@ def embedding_duplicates(
         graphs = store(_build_graphs(nodes, shards, settings))
         found = store(_query_every_shard(graphs, shards, threshold, settings))
 
-        components = connected_components(found.select(found.node.alias("a"), found.root.alias("b")))
+        components = connected_components(found.select("node", "root").toDF("a", "b"))
         per_node = (
             nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
@@ -150,7 +150,7 @@ def _link_shards(rows: pa.Table, threshold: float, settings: IndexSettings) -> d
 
 
 def _linked_pairs(first: "_Shard", second: "_Shard") -> Iterator[Pairs]:
-    """Each link that either shard finds in the other, once, as places in the first and the second."""
+    """Each link that either shard finds in the other, once, as a place in each of the two."""
     (a, b), first_crowded = forth = second.matches(first.vectors)
     (back_b, back_a), second_crowded = forth if first is second else first.matches(second.vectors)
     a, b = np.unique([np.append(a, back_a), np.append(b, back_b)], axis=1)

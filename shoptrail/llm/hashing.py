@@ -21,7 +21,7 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def substring_hashes(data: bytes, width: int) -> np.ndarray:
-    """A quick hash of every ``width`` consecutive bytes, to route them by and not to equate them."""
+    """A quick hash of every ``width`` consecutive bytes, fit for routing but not for equality."""
     unit = max(size for size in (1, 2, 4, 8) if size <= width)
     words = np.ndarray(len(data) - unit + 1, f"<u{unit}", data, strides=(1,)).astype(np.uint64)
     return _slide(scrambled(words), width, lambda left, right: left * _FIRST + right, unit)

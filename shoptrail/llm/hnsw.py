@@ -85,7 +85,7 @@ class Graph:
         layer[targets] = offers[:, :width]
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, limit: int) -> np.ndarray:
-        """Take candidates nearest first, but none that is closer to a taken one than to the node."""
+        """Take candidates nearest first, but none closer to a taken one than to the node."""
         entries = np.sort(self._entries(self.vectors[nodes], candidates, candidates >= 0), axis=1)
         candidates, distances = _nodes(entries), (entries >> 32).astype(np.int32).view(np.float32)
         points = self.vectors[candidates]

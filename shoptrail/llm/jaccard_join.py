@@ -165,11 +165,12 @@ class _Join:
 
     def _open_buckets(self, entries: DataFrame) -> DataFrame:
         """The buckets with several components, with their ``members`` and the ``largest`` one."""
+        top = F.max(F.struct("count", "component")).alias("top")
         buckets = (
             entries.groupBy("gram", "component")
             .count()
             .groupBy("gram")
-            .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("top"))
+            .agg(F.sum("count").alias("members"), top)
             .where("top.count < members")
             .select("gram", "members", F.col("top.component").alias("largest"))
         )
@@ -181,7 +182,7 @@ class _Join:
         Large buckets are cut into tiles of bounded size, each with a join key of its own.
         """
         wave = F.least(wave, "members")
-        rows, columns = (F.ceil(count / self._layout.tile_rows) for count in (entries.members, wave))
+        rows, columns = (F.ceil(n / self._layout.tile_rows) for n in (F.col("members"), wave))
 
         def own(tiles: Column) -> Column:
             return F.pmod(F.hash("node"), tiles)
@@ -202,11 +203,11 @@ class _Join:
             F.bit_count(F.col("x.signature")[word].bitwiseXOR(F.col("y.signature")[word]))
             for word in range(SIGNATURE_WORDS)
         )
-        sizes = F.col("x.size") + F.col("y.size")
+        sizes, listed = (F.col("x")[name] + F.col("y")[name] for name in ("size", "listed"))
         return (
             outsiders.join(partners, ["gram", "row", "column"])
             .where(self._is_enough(F.least("x.rest", "y.rest"), sizes))
-            .where(self._is_enough((F.col("x.listed") + F.col("y.listed") - differences) / 2, sizes))
+            .where(self._is_enough((listed - differences) / 2, sizes))
             .where("x.component != y.component")
             .select(
                 F.least("x.node", "y.node").alias("a"),
@@ -220,8 +221,8 @@ class _Join:
         """Each set's ``grams`` per ``fragment``, cut at quantiles of the ranks in use."""
         any_gram = F.get("shared", F.pmod(F.hash("node"), F.size("shared"))).alias("gram")
         shares = [cut / self._layout.fragments for cut in range(1, self._layout.fragments)]
-        pivots = np.array(self._sets.select(any_gram).approxQuantile("gram", shares, 0.01), np.int64)
-        fragments = len(pivots) + 1
+        quantiles = self._sets.select(any_gram).approxQuantile("gram", shares, 0.01)
+        pivots, fragments = np.array(quantiles, np.int64), len(quantiles) + 1
 
         def cut(sets: pa.ListArray) -> pa.StructArray:
             grams = sets.flatten().to_numpy()

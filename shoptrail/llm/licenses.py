@@ -39,9 +39,9 @@ def scan_licenses(
     """Add the ``licenses`` found in each whole text, sorted, and the ``matches`` that show them.
 
     A match names its ``license`` and the ``coverage``, the share of the template's words that were
-    found in order. It lies from ``start`` to the exclusive ``end``, in characters, and its ``spans``
-    are the runs that agree word for word. Case, punctuation and line breaks do not matter. A
-    template of up to 16 words must be covered whole, a longer one by ``min_coverage``.
+    found in order. It lies from ``start`` to the exclusive ``end``, in characters, and its
+    ``spans`` are the runs that agree word for word. Case, punctuation and line breaks do not count.
+    A template of up to 16 words must be covered whole, a longer one by ``min_coverage``.
 
     Of overlapping matches the best aligned stays, then that of the first template. Null and empty
     texts get empty lists, each row is judged alone, and columns of those two names are replaced.
@@ -52,7 +52,7 @@ def scan_licenses(
 
 
 class Alignment(NamedTuple):
-    """A local alignment's ``score``, and the ``pairs`` of template and text positions that agree."""
+    """A ``score``, and the ``pairs`` of template and text positions that agree."""
 
     score: int
     pairs: list[tuple[int, int]]
@@ -123,7 +123,8 @@ class _TemplateIndex:
         claimed, accepted = np.zeros(len(words), bool), []
         for template, (_, pairs) in sorted(aligned, key=lambda found: -found[1].score):
             size = len(self._templates[template])
-            if not pairs or len(pairs) / size < (1 if size <= _NOTICE_WORDS else self._min_coverage):
+            needed = 1 if size <= _NOTICE_WORDS else self._min_coverage
+            if not pairs or len(pairs) / size < needed:
                 continue
             extent = claimed[pairs[0][1] : pairs[-1][1] + 1]
             if not extent.any():

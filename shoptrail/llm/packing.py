@@ -73,7 +73,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_rows: int = 1 << 15) ->
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """Join up packed ``token_pieces``: each sequence's ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join up packed ``token_pieces``: each sequence's ``ids``, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -42,7 +42,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of each document's SentencePiece ids, of their spans, and of the text decoded again."""
+    """Digests of each document's SentencePiece ids, of their spans, and of the decoded text."""
     docs = read_corpus(spark, source, "documents")
     return encode_pieces(docs, read_vocabulary(PIECE_MODEL, tokenizers), with_decoded=True).select(
         "doc_id",

@@ -24,15 +24,14 @@ _SPACE_AS_SUFFIX = 24
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
 _USER_DEFINED_TYPE = 4
 # Appended to a model, these settings replace its own: no map, no added space, no trimming.
-_NO_NORMALISATION = bytes(
-    [_NORMALISER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, 0, _TRIMS_SPACES << 3, 0]
-)
+_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADDS_SPACE << 3, 0, _TRIMS_SPACES << 3, 0])
+_NO_NORMALISATION = bytes([_NORMALISER << 3 | 2, len(_OFF)]) + _OFF
 
 
 def encode_pieces(docs: DataFrame, model: bytes, with_decoded: bool = False) -> DataFrame:
-    """Add the ``ids`` of each whole text, and where each piece ``starts`` and ``ends`` in its UTF-8.
+    """Add the ``ids`` of each whole text, and at which bytes each piece ``starts`` and ``ends``.
 
-    ``model`` is the content of a model file. The ids are the library's, without sampling and without
+    ``model`` is the content of a model file. The ids are the library's, with no sampling and no
     begin or end ids. A piece with no source of its own, such as the added leading space or all but
     the last byte of a spelt-out character, has an empty span. ``with_decoded`` also adds the text
     ``decoded`` from the ids, in the same pass.

@@ -26,8 +26,8 @@ class PairwiseMachines:
         labels = sorted({label for label, _ in examples})
         machines = []
         for pair in combinations(labels, 2):
-            vectors = [vector for label, vector in examples if label in pair]
-            signs = np.array([1 if label == pair[0] else -1 for label, _ in examples if label in pair])
+            names, vectors = zip(*[example for example in examples if example[0] in pair])
+            signs = np.array([1 if name == pair[0] else -1 for name in names])
             machines.append(_calibrated(_fit_margin(vectors, signs, dimensions), vectors, signs))
         return cls(labels, np.array(machines, np.float32).reshape(-1, dimensions))
 

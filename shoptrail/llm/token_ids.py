@@ -15,8 +15,8 @@ _WORDS_PER_CALL = 256
 class TextEncoder:
     """Encodes without adding special tokens, and never truncates or pads.
 
-    If the tokenizer drops white space, a text's ids are those of its words end to end. Each distinct
-    word is then encoded once and remembered, which is several times faster and gives the same ids.
+    If the tokenizer drops white space, a text's ids are those of its words end to end. A word is
+    then encoded once and remembered, which is several times faster and gives the same ids.
     """
 
     def __init__(self, spark: SparkSession, definition: bytes):
@@ -38,7 +38,8 @@ class TextEncoder:
         packed = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         uses = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(sizes)[uses], sizes[uses])]
+        places = ranges(offsets_of(sizes)[uses], sizes[uses])
+        ids = np.frombuffer(b"".join(packed), np.int32)[places]
         word_bounds = offsets_of(fields.value_lengths().to_numpy())
         return np.split(ids, offsets_of(sizes[uses])[word_bounds[1:-1]])
 

@@ -39,9 +39,9 @@ class UrlModel:
 def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits, and its ``verdict``.
 
-    ``rules`` maps texts like ``example.org/es/`` to ``allow`` or ``block``. A rule fits its host and
-    all subdomains where the path starts with its own. The longest wins, then the one listed first;
-    without any, both results are null. The host follows the first ``://`` and has A to Z
+    ``rules`` maps texts like ``example.org/es/`` to ``allow`` or ``block``. A rule fits its host
+    and all subdomains where the path starts with its own. The longest wins, then the one listed
+    first; without any, both results are null. The host follows the first ``://`` and has A to Z
     lower-cased. A null URL or one without ``://`` has an empty host and path.
     """
     parts = _parts()

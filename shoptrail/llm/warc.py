@@ -44,9 +44,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     The ``conversion_record`` holds the page's ``text``. The ``metadata_record`` holds, as JSON, the
     source's WARC and HTTP headers and digests, the ``title``, the links and the ``conversion_id``.
-    Both name the source in ``WARC-Refers-To``, given also as ``refers_to``, and bear its date. Their
-    ids follow from the source, so a retried task writes the same bytes. ``digests_hold`` tells if
-    the digests that the source declares fit it, and is null if it declares none.
+    Both name the source in ``WARC-Refers-To``, given also as ``refers_to``, and bear its date.
+    Their ids follow from the source, so a retried task writes the same bytes. ``digests_hold``
+    tells if the digests that the source declares fit it, and is null if it declares none.
 
     No row is dropped. A ``problem`` says why a row has no conversion, as when it is not text, or no
     derivative at all, as when it is null, damaged or not a response. Repeated rows get equal
@@ -56,7 +56,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped WARC files at a path, with its ``file`` and ``number``.
+    """Each ``record`` of a path's plain or gzipped WARC files, with its ``file`` and ``number``.
 
     A file is read by one task and may have up to 2 GB as stored. Where its compression is damaged,
     a null record follows those that could be read.
@@ -141,17 +141,16 @@ def _derived(kind: str, source: dict[str, str], media_type: str, body: str) -> t
         "WARC-Truncated": source.get("warc-truncated") if kind == "conversion" else None,
         "Content-Type": f"{media_type}; charset=utf-8",
     }
-    return record_id, records.format_record(fields, body.encode(errors="replace"))
+    return record_id, records.format_record(fields, body.encode())
 
 
 def _digests_hold(source: Message, response: Message, payload: bytes) -> bool | None:
     declared = source.headers()
-    of_payload = declared.get("warc-payload-digest")
-    checks = {
-        records.digest_holds(declared.get("warc-block-digest"), source.body),
-        # Crawlers differ on whether the payload's digest covers the transfer coding.
-        records.digest_holds(of_payload, payload) or records.digest_holds(of_payload, response.body),
-    } - {None}
+    of_block, of_payload = declared.get("warc-block-digest"), declared.get("warc-payload-digest")
+    # Crawlers differ on whether the payload's digest covers the transfer coding.
+    fits = records.digest_holds
+    payload_fits = fits(of_payload, payload) or fits(of_payload, response.body)
+    checks = {fits(of_block, source.body), payload_fits} - {None}
     return all(checks) if checks else None
 
 
@@ -166,5 +165,6 @@ def _page(headers: dict[str, str], payload: bytes) -> Page:
         text = data.decode(charset[1].decode() if charset else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = data.decode(errors="replace")
-    text = text.removeprefix("\ufeff")
+    # Some charsets can spell halves of surrogate pairs, which UTF-8 cannot hold.
+    text = text.encode(errors="replace").decode("utf-8-sig")
     return read_page(text) if "html" in content_type else Page(text, None, [])

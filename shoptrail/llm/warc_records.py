@@ -83,8 +83,8 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     algorithm, _, value = (declared or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    actual = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    actual, value = hashlib.new(algorithm, data).digest(), value.rstrip("=")
+    return value == actual.hex() or value == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
 def payload(response: Message) -> bytes:
