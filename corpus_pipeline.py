@@ -32,7 +32,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of 200 bytes or more, and drop the documents left blank."""
-    return drop_repeated_spans(docs, length=200).withColumn("n_chars", F.length("text").cast("long"))
+    cut = drop_repeated_spans(docs, length=200)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
