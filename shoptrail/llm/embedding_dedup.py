@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import list_array, map_groups
+from shoptrail.llm.components import linked_groups, unite
 from shoptrail.llm.hnsw import Graph
 from shoptrail.llm.staging import staging
-from shoptrail.operators.graph import connected_components
 from shoptrail.workspace import materialise_sized
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -69,7 +69,7 @@ def embedding_duplicates(
         graphs = store(_build_graphs(nodes, shards, settings))
         found = store(_query_every_shard(graphs, shards, threshold, settings))
 
-        components = connected_components(found.select("node", "root").toDF("a", "b"))
+        components = linked_groups(found.select("node", "root").toDF("a", "b"), store)
         per_node = (
             nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
@@ -143,7 +143,7 @@ def _link_shards(rows: pa.Table, threshold: float, settings: IndexSettings) -> d
             a, b = a[a < b], b[a < b]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            _unite(roots, a, b)
+            unite(roots, a, b)
     linked = np.flatnonzero(links)
     nodes = rows["node"].to_numpy()
     return {"node": nodes[linked], "links": links[linked], "root": nodes[roots[linked]]}
@@ -215,15 +215,6 @@ class _Shard:
         return np.vstack([random.choice(queries, min(count, len(queries)), replace=False), probes])
 
 
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the trees of each a and b, leaving every entry of ``roots`` at its tree's root."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]
-
-
 def _blocks(items: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
     step = max(1, _CELLS_AT_ONCE // cells_each)
     return (items[start : start + step] for start in range(0, len(items), step))
