@@ -4,17 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptrail.operators.ranking import top_overall
 from shoptrail.workspace import materialise
 
-# The heaviest features of a profile get a dimension each; all others are hashed into a few more.
-OWN_DIMENSIONS = 224
-SHARED_DIMENSIONS = 32
-
+_NUMBERING_LANES = 32
 _SIGNIFICANT_DIGITS = 5
 
 
@@ -51,26 +49,22 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
     each feature's share of its total weight.
     """
     weights = materialise(weights)
-    totals = weights.groupBy("feature").agg(F.sum("weight").alias("total"))
-    heaviest = materialise(top_overall(totals, [F.desc("total"), "feature"], OWN_DIMENSIONS))
-    own = heaviest.count()
-    width = own if own < OWN_DIMENSIONS else own + SHARED_DIMENSIONS
-    shared = own + 1 + F.pmod(F.hash("feature"), F.lit(SHARED_DIMENSIONS))
-
-    def share(dimension: Column) -> Column:
-        return F.coalesce(F.try_element_at("weights", dimension), F.lit(0)) / F.col("total")
-
+    # Each lane numbers its own features. The few dimensions that stay unused are zero throughout.
+    lane = F.pmod(F.hash("feature"), F.lit(_NUMBERING_LANES))
+    in_lane = F.row_number().over(Window.partitionBy(lane).orderBy("feature")) - 1
+    features = weights.select("feature").distinct()
+    features = materialise(features.withColumn("dimension", in_lane * _NUMBERING_LANES + lane))
+    width = (features.agg(F.max("dimension")).first()[0] or 0) + 1
     profiles = (
-        weights.join(F.broadcast(heaviest.drop("total")), "feature", "left")
-        .groupBy(key, F.coalesce("rank", shared).alias("dimension"))
-        .agg(F.sum("weight").alias("weight"))
+        weights.join(features, "feature")
         .groupBy(key)
         .agg(
             F.sum("weight").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "weight"))).alias("weights"),
+            F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"),
         )
     )
-    shares = array_to_vector(F.transform(F.sequence(F.lit(1), F.lit(width)), share))
+    shares = F.transform("entries.weight", lambda weight: weight / F.col("total"))
+    shares = _sparse_vector(width, F.col("entries.dimension"), shares)
     # The starting centres are drawn by position, so the rows need a fixed order.
     points = materialise(
         profiles.sortWithinPartitions(key).select(key, "total", shares.alias("features"))
@@ -83,5 +77,12 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
     return learner.fit(points).transform(points).drop("features").toDF(key, "total", "cluster")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function for this, but it reads a vector from the JSON of its fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct([value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
 def _cut(value: float) -> float:
     return float(f"{value:.{_SIGNIFICANT_DIGITS}g}")

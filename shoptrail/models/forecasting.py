@@ -1,15 +1,12 @@
 """A short-term forecast of each area's hourly ad clicks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR_MS, day_number, period
-from shoptrail.operators.ranking import total_of
 from shoptrail.workspace import materialise
 
 _DAY_HOURS = 24
-# Beyond this many clicks in an hour, one user's clicks say nothing about tomorrow's traffic.
-_USUAL_USER_CLICKS = 10
 
 
 def hourly_click_forecast(
@@ -17,44 +14,68 @@ def hourly_click_forecast(
 ) -> DataFrame:
     """Each busy area's clicks per hour from the ``cutoff`` day on, forecast and actual.
 
-    The forecast spreads the area's daily level over the daily rhythm of all areas. Both are taken
-    with every user's hourly clicks damped, so that a bot's burst cannot sway them. The level then
-    gets back what damping removes in a median hour, since steady heavy traffic will go on.
+    An area is busy with ``min_clicks`` in the last ``days_back`` days. Its forecast is its usual
+    share of a day's clicks, times the usual clicks of all areas at that hour of the day. Both are
+    medians over all earlier days, so a bot's burst cannot sway them while steady heavy traffic is
+    expected to go on.
     """
     first_hour = day_number(cutoff) * _DAY_HOURS
     hour = F.col("hour")
     hourly = materialise(
         clicks.withColumn("hour", period("ms", HOUR_MS) - first_hour)
-        .where(hour.between(-days_back * _DAY_HOURS, days_ahead * _DAY_HOURS - 1))
-        .groupBy("area", "hour", "userid")
-        .agg(F.count("*").alias("clicks"))
+        .where(hour < days_ahead * _DAY_HOURS)
         .groupBy("area", "hour")
-        .agg(
-            F.sum("clicks").alias("actual_clicks"),
-            F.sum(F.least("clicks", F.lit(_USUAL_USER_CLICKS))).alias("damped"),
-        )
+        .agg(F.count("*").alias("actual_clicks"))
     )
     hour_of_day = F.pmod(hour, F.lit(_DAY_HOURS))
-    past = hourly.where(hour < 0).withColumn("hour_of_day", hour_of_day)
-    undamping = F.median(F.col("actual_clicks") / F.col("damped"))
-    levels = past.groupBy("area").agg(
-        F.sum("actual_clicks").alias("recent"),
-        (F.sum("damped") / days_back * undamping).alias("level"),
-    )
-    rhythm = past.groupBy("hour_of_day").agg(F.sum("damped").alias("in_hour"))
-    forecast = F.col("level") * F.col("in_hour") / total_of(past, F.sum("damped"))
+    past = hourly.where(hour < 0)
+    past = past.withColumns({"day": period("hour", _DAY_HOURS), "hour_of_day": hour_of_day})
+    recent = past.where(hour >= -days_back * _DAY_HOURS).groupBy("area").agg(_clicks("recent"))
+    shares, rhythm = _usual_day(past)
     hours_ahead = F.sequence(F.lit(0).cast("bigint"), F.lit(days_ahead * _DAY_HOURS - 1))
     return (
-        levels.where(F.col("recent") >= min_clicks)
+        shares.join(recent.where(F.col("recent") >= min_clicks), "area")
         .withColumn("hour", F.explode(hours_ahead))
         .withColumn("hour_of_day", hour_of_day)
-        .join(F.broadcast(rhythm), "hour_of_day", "left")
+        .join(F.broadcast(rhythm), "hour_of_day")
         .join(hourly, ["area", "hour"], "left")
-        .fillna(0, ["in_hour", "actual_clicks"])
+        .fillna(0, ["actual_clicks"])
         .select(
             "area",
             ((hour + first_hour) * HOUR_MS).alias("hour_start_ms"),
             "actual_clicks",
-            forecast.alias("forecast_clicks"),
+            (F.col("share") * F.col("in_hour")).alias("forecast_clicks"),
         )
     )
+
+
+def _usual_day(past: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each area's median ``share`` of a day, and the median clicks ``in_hour`` of the day.
+
+    A day weighs as much as it has hours with clicks, so the days of stray clocks hardly count.
+    """
+
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, F.size("by_hour"))
+
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "actual_clicks")))
+    days = (
+        past.groupBy("day", "hour_of_day")
+        .agg(_clicks("actual_clicks"))
+        .groupBy("day")
+        .agg(_clicks("in_day"), by_hour.alias("by_hour"))
+    )
+    shares = (
+        past.groupBy("day", "area")
+        .agg(_clicks("in_area"))
+        .join(days, "day")
+        .groupBy("area")
+        .agg(median(F.col("in_area") / F.col("in_day")).alias("share"))
+    )
+    in_hour = F.coalesce(F.try_element_at("by_hour", "hour_of_day"), F.lit(0))
+    every_hour = days.withColumn("hour_of_day", F.explode(F.lit(list(range(_DAY_HOURS)))))
+    return shares, every_hour.groupBy("hour_of_day").agg(median(in_hour).alias("in_hour"))
+
+
+def _clicks(name: str) -> Column:
+    return F.sum("actual_clicks").alias(name)

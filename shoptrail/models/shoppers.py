@@ -22,6 +22,7 @@ from shoptrail.workspace import materialise, materialise_sized
 _ACTIONS_PER_ORDER = 15
 # A guess from the last two pages needs this many examples to overrule the last page alone.
 _MIN_EXAMPLES = 5
+_COUNTS = ("actions", "searches", "clicks", "orders")
 
 
 def order_propensity(actions: DataFrame, cutoff: str, opening_s: int = 120) -> DataFrame:
@@ -30,20 +31,19 @@ def order_propensity(actions: DataFrame, cutoff: str, opening_s: int = 120) -> D
     The model sees the session's opening and what its user did in the hours before.
     """
     cutoff_s = day_number(cutoff) * DAY_S
-    moments = materialise(
-        timed(actions, "session_id")
-        .groupBy("session_id", "second", "user_id")
-        .agg(
-            F.count("*").alias("actions"),
-            F.count_if(is_search()).alias("searches"),
-            F.count_if(is_click()).alias("clicks"),
-            F.count_if(is_order()).alias("orders"),
-            F.max(F.array_position(F.lit(list(CHECKOUT_FLOW)), F.col("page_id"))).alias("depth"),
-        )
+    events = timed(actions, "session_id").select(
+        "session_id",
+        "second",
+        "user_id",
+        F.lit(1).alias("actions"),
+        F.when(is_search(), 1).otherwise(0).alias("searches"),
+        F.when(is_click(), 1).otherwise(0).alias("clicks"),
+        F.when(is_order(), 1).otherwise(0).alias("orders"),
+        F.array_position(F.lit(list(CHECKOUT_FLOW)), F.col("page_id")).alias("depth"),
     )
-    sessions = materialise(_with_history(_openings(moments, opening_s, cutoff_s), moments))
+    sessions = materialise(_with_history(_openings(events, opening_s, cutoff_s), events))
     features = {
-        **{name: F.log1p(name) for name in ("actions", "searches", "clicks", "orders")},
+        **{name: F.log1p(name) for name in _COUNTS},
         "active_for": F.col("active_until") - F.col("start"),
         "depth": F.coalesce("depth", F.lit(0)),
         "guest": F.col("user_id").isNull().cast("int"),
@@ -103,12 +103,17 @@ def next_pages(actions: DataFrame, cutoff: str) -> DataFrame:
     Where those were seen too rarely, the last page alone decides, and then the whole site.
     """
     cutoff_s = day_number(cutoff) * DAY_S
-    views = materialise(numbered_views(actions).where(F.col("next_page").isNotNull()))
-    examples = materialise_sized(
-        views.where(F.col("second") + F.col("dwell_ms") / SECOND_MS < cutoff_s)
-        .groupBy("previous_page", "page_id", "next_page")
+    is_open = F.col("second") >= cutoff_s
+    is_example = F.col("second") + F.col("dwell_ms") / SECOND_MS < cutoff_s
+    # Only the views to predict keep a row each. The history is stored as counts of its moves.
+    view = [F.when(is_open, F.col(name)).alias(name) for name in ("session_id", "step_no")]
+    moves = materialise_sized(
+        numbered_views(actions)
+        .where(F.col("next_page").isNotNull() & (is_open | is_example))
+        .groupBy(*view, "previous_page", "page_id", "next_page")
         .agg(F.count("*").alias("examples"))
     )
+    examples = moves.where(F.col("session_id").isNull())
 
     def likeliest(name: str, *context: str) -> DataFrame:
         counts = examples.groupBy(*context, "next_page").agg(F.sum("examples").alias("examples"))
@@ -120,21 +125,23 @@ def next_pages(actions: DataFrame, cutoff: str) -> DataFrame:
     anywhere = total_of(likeliest("anywhere"), F.min("anywhere"))
     predicted = F.coalesce("after_two", "after_one", anywhere, "page_id")
     return (
-        views.where(F.col("second") >= cutoff_s)
+        moves.where(F.col("session_id").isNotNull())
         .join(after_two, ["previous_page", "page_id"], "left")
         .join(likeliest("after_one", "page_id"), "page_id", "left")
         .select("session_id", "step_no", "page_id", "next_page", predicted.alias("predicted_page"))
     )
 
 
-def _openings(moments: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
+def _openings(events: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
     """Per session, what its opening held, and its last order before the cutoff and overall."""
     ordered_at = F.when(F.col("orders") > 0, F.col("second"))
-    sessions = moments.groupBy("session_id").agg(
+    sessions = events.groupBy("session_id").agg(
         F.min("second").alias("start"),
         F.max(ordered_at).alias("last_order"),
         F.max(F.when(ordered_at < cutoff_s, ordered_at)).alias("last_known_order"),
     )
+    totals = [F.max("depth").alias("depth"), *[F.sum(name).alias(name) for name in _COUNTS]]
+    moments = events.groupBy("session_id", "second", "user_id").agg(*totals)
     # An opening lies within two periods of its own length. Joining on these splits long sessions.
     first_period = period("start", opening_s)
     signed_in = F.when(F.col("user_id").isNotNull(), F.struct("second", "user_id"))
@@ -147,18 +154,17 @@ def _openings(moments: DataFrame, opening_s: int, cutoff_s: int) -> DataFrame:
             F.max(signed_in)["user_id"].alias("user_id"),
             period(F.coalesce(F.max(signed_in)["second"], "start"), HOUR_S).alias("hour"),
             F.max("second").alias("active_until"),
-            F.max("depth").alias("depth"),
-            *[F.sum(name).alias(name) for name in ("actions", "searches", "clicks", "orders")],
+            *totals,
         )
     )
 
 
-def _with_history(sessions: DataFrame, moments: DataFrame) -> DataFrame:
+def _with_history(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Add the ``past_actions`` and ``past_orders`` of each session's user in earlier hours."""
     by_hour = Window.partitionBy("user_id").orderBy("hour")
     earlier_hours = by_hour.rowsBetween(Window.unboundedPreceding, -1)
     history = (
-        moments.where(F.col("user_id").isNotNull())
+        events.where(F.col("user_id").isNotNull())
         .groupBy("user_id", period("second", HOUR_S).alias("hour"))
         .agg(F.sum("actions").alias("actions"), F.sum("orders").alias("orders"))
         .select(

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import reports
-from shoptrail.models import anomalies, forecasting, fraud, segments, shoppers
+from shoptrail.models import anomalies, fitting, forecasting, fraud, segments, shoppers
 from shoptrail.reports import FORECAST_CUTOFF, SHOP_CUTOFF
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.clicks import read_clicks
 from shoptrail.sources.tables import read_table
 from tests.brute_force import grouped, select
 from tests.comparing import assert_same_rows
-from tests.tables import action, actions_frame
+from tests.tables import action, actions_frame, clicks_frame, line
 
 CUTOFF = f"TIMESTAMP '{SHOP_CUTOFF}'"
 
@@ -202,6 +202,21 @@ def test_keywords_that_lead_to_the_same_goods_share_a_topic(spark):
     assert by_label == {"sandal": ["boot", "sandal", "shoe"], "pan": ["pan", "pot"]}
 
 
+def test_profiles_that_differ_only_in_rare_features_are_kept_apart(spark):
+    common = spark.range(300).selectExpr("-1 AS key", "id AS feature", "50 AS weight")
+    rare = spark.range(80).selectExpr("id AS key", "1000 + id div 2 AS feature", "1 AS weight")
+    clusters = fitting.cluster_profiles(common.union(rare), "key", clusters=41).collect()
+    members = grouped(sorted((row.cluster, row.key) for row in clusters))
+    assert sorted(members.values()) == [[-1], *[[key, key + 1] for key in range(0, 80, 2)]]
+
+
+def test_the_forecast_counts_every_click_of_all_earlier_days_but_no_single_burst(spark):
+    per_day = [900, *[30] * 6, *[60] * 8]
+    lines = [line(-86_400_000 * back) for back, n in enumerate(per_day, 1) for _ in range(n)]
+    hours = forecasting.hourly_click_forecast(clicks_frame(spark, lines), "2024-03-10")
+    assert [row.forecast_clicks for row in sorted(hours.collect())] == [60, *[0] * 23] * 2
+
+
 def test_a_crawler_and_a_stuck_client_are_the_most_anomalous_sessions(spark, shops):
     stuck = [action(second, 7, "stuck", pay_category_ids="1") for second in range(200)]
     actions = read_actions(spark, shops["sample"]).unionByName(actions_frame(spark, stuck))
