@@ -2,24 +2,30 @@
 
 Pairing up the members of every group is hopeless once a group is large, as a crawler's session
 is. It is also needless. Items that share ``n`` groups share one besides the ``n - 1`` largest
-groups of either (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So each item sets its
-largest groups aside, candidates come from the rest, and the groups set aside are only probed for
-these candidates. No pair is missed and no count is short.
+groups of either (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So each item sets aside
+as many of its largest groups as cannot link it with an item of its own size, and candidates come
+from the rest. Smaller partners, who need less, are sought among classes of items that are alike in
+their counts. The groups set aside are only probed for the candidates. No pair is missed and no
+count is short.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialise, materialise_sized
+from shoptrail.operators.sequences import along, running_sum
+from shoptrail.workspace import Store, materialise_sized, scratch_tables
 
 # Up to this many members, matching within a group is cheaper than probing it afterwards.
 SMALL_GROUP = 32
 # Members per side of the tiles over which the matching within a large group is spread.
 TILE = 512
+# Groups of about one size are ordered in this many lots, which splits the groups of a best seller.
+_LOTS = 64
+_PAIR = ("item_a", "item_b", "groups_a", "groups_b")
 
 
 @dataclass(frozen=True)
@@ -68,72 +74,104 @@ def overlapping_pairs(
     """
     if "weight" not in members.columns:
         members = members.withColumn("weight", F.lit(1))
-    members = materialise(members.select("group", "item", "weight"))
-    large_groups = materialise_sized(
-        members.groupBy("group")
-        .agg(F.count("*").alias("group_size"))
-        .where(F.col("group_size") > small_group)
-    )
-    items = materialise_sized(
-        members.groupBy("item")
-        .agg(F.sum("weight").alias("groups"))
-        .where(F.col("groups") >= threshold.groups)
-    )
-    members = members.join(items, "item")
-    in_large = materialise_sized(_set_aside(members.join(large_groups, "group"), threshold))
-    in_small = members.join(large_groups, "group", "left_anti")
-
-    matched = in_small.withColumn("tiles", F.lit(1)).unionByName(
-        in_large.where(~F.col("aside")).select(
-            *members.columns, F.ceil(F.col("group_size") / tile).alias("tiles")
+    with scratch_tables(members.sparkSession) as store:
+        members = store(members.select("group", "item", "weight"))
+        sizes = members.groupBy("group").agg(F.count("*").alias("group_size"))
+        large_groups = store(sizes.where(F.col("group_size") > small_group))
+        items = members.groupBy("item").agg(F.sum("weight").alias("groups"))
+        members = members.join(store(items.where(F.col("groups") >= threshold.groups)), "item")
+        in_large = store(_set_aside(members.join(large_groups, "group"), threshold))
+        in_small = members.join(large_groups, "group", "left_anti")
+
+        candidates = store(
+            _match_within_groups(in_small, in_large, threshold, tile)
+            .unionByName(_match_with_smaller_items(in_large, threshold, store))
+            .groupBy(*_PAIR)
+            .agg(F.max("shared").alias("shared"))
+        )
+        return materialise_sized(
+            candidates.join(_shared_aside(candidates, in_large), ["item_a", "item_b"], "left")
+            .withColumn("shared", F.col("shared") + F.coalesce("shared_aside", F.lit(0)))
+            .where(F.col("shared") >= _needed(threshold))
+            .select("item_a", "item_b", "shared", "groups_a", "groups_b")
         )
-    )
-    aside = in_large.where("aside").groupBy("item").agg(F.sum("weight").alias("slack"))
-    matched = matched.join(aside, "item", "left").fillna({"slack": 0})
-
-    needed = threshold.shared(F.col("groups_a"), F.col("groups_b"))
-    # Whatever the matching missed lies among the groups that one of the two items set aside.
-    reachable = F.col("shared") + F.greatest("slack_a", "slack_b") >= needed
-    candidates = materialise(_match_within_groups(matched).where(reachable))
-    return (
-        candidates.join(_shared_aside(candidates, in_large), ["item_a", "item_b"], "left")
-        .withColumn("shared", F.col("shared") + F.coalesce("shared_aside", F.lit(0)))
-        .where(F.col("shared") >= needed)
-        .select("item_a", "item_b", "shared", "groups_a", "groups_b")
-    )
 
 
-def _set_aside(in_large: DataFrame, threshold: Threshold) -> DataFrame:
-    """Mark each item's largest groups, as many as cannot make a pair by themselves."""
-    largest_first = (
-        Window.partitionBy("item")
-        .orderBy(F.desc("group_size"), "group")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    too_few = F.sum("weight").over(largest_first) < threshold.shared_with_any(F.col("groups"))
-    return in_large.withColumn("aside", too_few)
+def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
+    """Each ``item_a < item_b`` of each ``group``, with the carried columns suffixed likewise.
 
-
-def _match_within_groups(members: DataFrame) -> DataFrame:
-    """Count the groups in which two items meet. Each tile of a group is a join key of its own."""
+    A group is cut into ``tiles`` parts, and every two of them are a join key of their own.
+    """
 
     def side(own: str, other: str) -> DataFrame:
         return members.select(
             "group",
-            *[F.col(name).alias(f"{name}_{own}") for name in ("item", "groups", "slack", "weight")],
+            *[F.col(name).alias(f"{name}_{own}") for name in ("item", *carried)],
             F.pmod(F.xxhash64("item"), "tiles").alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
         )
 
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"])
+    return pairs.where(F.col("item_a") < F.col("item_b"))
+
+
+def _needed(threshold: Threshold) -> Column:
+    return threshold.shared(F.col("groups_a"), F.col("groups_b"))
+
+
+def _set_aside(in_large: DataFrame, threshold: Threshold) -> DataFrame:
+    """Add the weight of an item's groups ``up_to`` each, largest first, and mark those aside."""
+    place = F.pmod(F.hash("group"), F.lit(_LOTS)) - _LOTS * F.floor(2 * F.log2("group_size"))
+    rows = in_large.withColumn("place", place)
+    summed = along(rows, ["item"], ["place", "group"], F.col("place"), up_to=running_sum("weight"))
+    too_few = F.col("up_to") < threshold.shared(F.col("groups"), F.col("groups"))
+    return summed.withColumn("aside", too_few).drop("place")
+
+
+def _match_within_groups(
+    in_small: DataFrame, in_large: DataFrame, threshold: Threshold, tile: int
+) -> DataFrame:
+    """The pairs that may qualify, with the weight of their groups that neither set aside."""
+    tiles = F.ceil(F.col("group_size") / tile).alias("tiles")
+    matched = in_large.where(~F.col("aside")).select(*in_small.columns, tiles)
+    matched = matched.unionByName(in_small.withColumn("tiles", F.lit(1)))
+    aside = in_large.where("aside").groupBy("item").agg(F.sum("weight").alias("slack"))
+    matched = matched.join(aside, "item", "left").fillna({"slack": 0})
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["group", "tile_a", "tile_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "groups_a", "groups_b", "slack_a", "slack_b")
+        tiled_pairs(matched, "groups", "slack", "weight")
+        .where(F.least("groups_a", "groups_b") >= _needed(threshold))
+        .groupBy(*_PAIR, "slack_a", "slack_b")
         .agg(F.sum("weight_a").alias("shared"))
+        # Whatever the matching missed lies among the groups that one of the two items set aside.
+        .where(F.col("shared") + F.greatest("slack_a", "slack_b") >= _needed(threshold))
+        .select(*_PAIR, "shared")
     )
 
 
+def _match_with_smaller_items(in_large: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
+    """The pairs that may qualify although the larger item set all their shared groups aside.
+
+    Their last shared group must leave enough weight up to it on both sides. That depends on the
+    items' counts alone, so it is decided per class, and only the classes that pass are paired up.
+    """
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        renamed = [F.col(name).alias(f"{name}_{end}") for name in ("groups", "up_to", "item")]
+        return rows.select("group", *renamed)
+
+    has_partners = F.col("up_to") >= threshold.shared_with_any(F.col("groups"))
+    larger = side(in_large.where(F.col("aside") & has_partners), "a")
+    smaller = side(in_large.where(~F.col("aside")), "b")
+    classes = larger.drop("item_a").distinct().join(smaller.drop("item_b").distinct(), "group")
+    classes = store(classes.where(F.least("up_to_a", "up_to_b") >= _needed(threshold)))
+    pairs = larger.join(classes, larger.columns[:-1]).join(smaller, smaller.columns[:-1])
+
+    ends = [F.expr(f"struct(item_{end} AS item, groups_{end} AS groups)") for end in "ab"]
+    low, high = F.least(*ends), F.greatest(*ends)
+    ordered = pairs.select(low["item"], high["item"], low["groups"], high["groups"], F.lit(0))
+    return ordered.toDF(*_PAIR, "shared")
+
+
 def _shared_aside(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
     """Per candidate pair, the weight of the shared groups that either item set aside."""
     ends = F.array(

@@ -3,17 +3,15 @@
 ``edges`` always has one row per ``source`` and ``target``, with a positive ``weight``.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import materialise
+from shoptrail.workspace import Store, cached, materialise_sized, scratch_tables
 
-# Steps that run as one plan between two checkpoints, and so share one shuffle of the edges.
+# Steps that run as one plan between two stored results.
 STEPS_PER_PASS = 6
-MAX_PASSES = 1_000
-# Up to this many nodes, a chain's equations are an 8 MB matrix and are solved outright.
-DIRECT_SOLVE_NODES = 1_000
+# A chain's stride is doubled as long as that takes a join of at most this many rows.
+MAX_PATHS = 50_000_000
 
 
 def page_rank(
@@ -31,87 +29,74 @@ def page_rank(
         F.col("target").alias("node"),
         (damping * F.col("weight") / F.col("leaving")).alias("share"),
     )
-    flows = _with_loops(followed, nodes)
+    with scratch_tables(nodes.sparkSession) as store:
+        flows = store(_with_loops(followed, nodes))
+        # The edges are shuffled once. A lost executor's part is read from the table again.
+        with cached(flows.repartition("sender").sortWithinPartitions("sender")) as by_sender:
+            tolerable_change = tolerance * (1 - damping) / damping
+            return materialise_sized(_settled_scores(by_sender, tolerable_change, store))
+
+
+def _settled_scores(flows: DataFrame, tolerable_change: float, store: Store) -> DataFrame:
     jumps = flows.groupBy(F.col("sender").alias("node")).agg((1 - F.sum("share")).alias("jumps"))
-    jumps = materialise(jumps)
+    jumps = store(jumps)
     ranks = jumps.withColumns({"rank": F.lit(1.0), "rank_before": F.lit(0.0)})
-    for _ in range(MAX_PASSES):
+    while True:
         total, jumped, change = ranks.agg(
             F.sum("rank"),
             F.avg(F.col("rank") * F.col("jumps")),
             F.max(F.abs(1 - F.col("rank_before") / F.col("rank"))),
         ).first()
-        if total is None or change * damping / (1 - damping) <= tolerance:
+        if total is None or change <= tolerable_change:
             return ranks.select("node", (F.col("rank") / (total or 1.0)).alias("score"))
         # Each step lets one walker jump to every node. Scaling the ranks so that just as many jump
         # off removes the part of the error that would otherwise fade last.
         ranks = ranks.withColumn("rank", F.col("rank") / jumped)
         for _ in range(STEPS_PER_PASS):
             ranks = _step(flows, ranks, "rank").withColumn("rank", F.col("rank") + 1)
-        ranks = materialise(ranks.join(jumps, "node"))
-    raise RuntimeError(f"PageRank did not settle in {MAX_PASSES * STEPS_PER_PASS} steps")
+        ranks = store(ranks.join(jumps, "node"))
 
 
 def success_chances(
-    exits: DataFrame,
-    edges: DataFrame,
-    tolerance: float = 5e-4,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
+    exits: DataFrame, edges: DataFrame, tolerance: float = 1e-7, max_paths: int = MAX_PATHS
 ) -> DataFrame:
     """For each ``node``, the ``chance`` that a walk from there ends in success.
 
-    ``exits`` has one row per node with the weights of its ``success`` and ``failure`` exits, and
-    some exit must be reachable from every node. A small chain is solved exactly. A large one is
-    walked across the cluster until each chance is known to within the share ``tolerance``.
+    ``exits`` has one row per node with the weights of its ``success`` and ``failure`` exits. The
+    chain is walked across the cluster until each chance is known to within the share ``tolerance``.
     """
     # Staying on a node only delays the outcome.
     edges = edges.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
     onward = edges.groupBy("node").agg(F.sum("weight").alias("onward"))
-    leaving = F.col("success") + F.col("failure") + F.coalesce("onward", F.lit(0))
-    nodes = materialise(
-        exits.join(onward, "node", "left").select(
-            "node", leaving.alias("leaving"), (F.col("success") / leaving).alias("at_once")
+    leaving = F.col("success") + F.col("failure") + F.col("onward")
+    with scratch_tables(exits.sparkSession) as store:
+        nodes = store(exits.join(onward, "node", "left").fillna(0, ["onward"]))
+        flows = edges.join(nodes, "node").select(
+            F.col("target").alias("sender"), "node", (F.col("weight") / leaving).alias("share")
         )
-    )
-    flows = edges.join(nodes, "node").select(
-        F.col("target").alias("sender"), "node", (F.col("weight") / F.col("leaving")).alias("share")
-    )
-    nodes = nodes.drop("leaving")
-    if nodes.count() <= direct_solve_nodes:
-        return _solve_chain(nodes, flows)
-    return _walk_chain(nodes, _with_loops(flows, nodes), tolerance)
-
-
-def _solve_chain(nodes: DataFrame, flows: DataFrame) -> DataFrame:
-    """Solve the chain's equations. The caller has checked that the nodes are few."""
-    at_once = dict(nodes.collect())
-    place = {node: number for number, node in enumerate(sorted(at_once))}
-    moves = np.zeros((len(place), len(place)))
-    for flow in flows.collect():
-        moves[place[flow.node], place[flow.sender]] = flow.share
-    chances = np.array([at_once[node] for node in place])
-
-    # Nodes from which success cannot be reached keep a chance of exactly 0.
-    hopeful = chances > 0
-    while (found := ~hopeful & (moves @ hopeful > 0)).any():
-        hopeful |= found
-    among_hopeful = moves[np.ix_(hopeful, hopeful)]
-    chances[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - among_hopeful, chances[hopeful])
-
-    by_node = F.map_from_arrays(F.lit(list(place)), F.lit(chances.tolist()))
-    chance = by_node[F.col("node")] if place else F.lit(0.0)
-    return nodes.select("node", chance.alias("chance"))
-
-
-def _walk_chain(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
-    """The true chance lies between ``chance`` and ``chance + walking``; walk until they meet."""
-    bounds = nodes.select("node", F.lit(0.0).alias("chance"), F.lit(1.0).alias("walking"))
-    hopeful_before = None
-    for _ in range(MAX_PASSES):
-        for _ in range(STEPS_PER_PASS):
-            stepped = _step(flows, bounds, "chance", "walking").join(nodes, "node")
-            bounds = stepped.withColumn("chance", F.col("chance") + F.col("at_once"))
-        bounds = materialise(bounds.select("node", "chance", "walking"))
+        first_step = nodes.select(
+            "node",
+            (F.col("success") / leaving).alias("chance"),
+            (F.col("onward") / leaving).alias("walking"),
+        )
+        flows = store(_with_loops(flows, nodes))
+        return materialise_sized(_walk_chain(first_step, flows, tolerance, max_paths, store))
+
+
+def _walk_chain(
+    bounds: DataFrame, flows: DataFrame, tolerance: float, max_paths: int, store: Store
+) -> DataFrame:
+    """The true chance lies between ``chance`` and ``chance + walking``; walk until they meet.
+
+    Each pass takes one stride. Joining the flows with themselves doubles it, so that even a loop
+    that is left once in a million turns settles in a few dozen passes.
+    """
+    stride, may_double, hopeful_before = bounds, True, None
+    while True:
+        in_stride = stride.select("node", F.col("chance").alias("in_stride"))
+        stepped = _step(flows, bounds, "chance", "walking").join(in_stride, "node")
+        chance = (F.col("chance") + F.col("in_stride")).alias("chance")
+        bounds = store(stepped.select("node", chance, "walking"))
         hopeful, unsettled = (
             bounds.where(F.col("chance") > 0)
             .agg(F.count("*"), F.count_if(F.col("walking") > tolerance * F.col("chance")))
@@ -124,18 +109,35 @@ def _walk_chain(nodes: DataFrame, flows: DataFrame, tolerance: float) -> DataFra
             still_open = F.when(F.col("chance") > 0, F.col("walking")).otherwise(0.0)
             bounds = bounds.withColumn("walking", still_open)
         hopeful_before = hopeful
-    raise RuntimeError(f"the walk did not settle in {MAX_PASSES * STEPS_PER_PASS} steps")
+        if may_double := may_double and _paths_of_two(flows) <= max_paths:
+            flows, stride = store(_twice(flows)), bounds
+
+
+def _paths_of_two(flows: DataFrame) -> int:
+    ends = flows.select(F.posexplode(F.array("node", "sender")).alias("side", "via"))
+    paths = F.count_if(F.col("side") == 0) * F.count_if(F.col("side") == 1)
+    return ends.groupBy("via").agg(paths.alias("paths")).agg(F.sum("paths")).first()[0] or 0
+
+
+def _twice(flows: DataFrame) -> DataFrame:
+    onward = flows.withColumnsRenamed({"node": "via", "share": "onward"})
+    return (
+        flows.withColumnRenamed("sender", "via")
+        .join(onward, "via")
+        .groupBy("sender", "node")
+        .agg(F.sum(F.col("share") * F.col("onward")).alias("share"))
+    )
 
 
 def _with_loops(flows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add an empty flow from each node to itself, so that no step loses a node or its old value."""
     loops = nodes.select(F.col("node").alias("sender"), "node", F.lit(0.0).alias("share"))
-    return materialise(flows.unionByName(loops))
+    return flows.unionByName(loops)
 
 
 def _step(flows: DataFrame, values: DataFrame, *names: str) -> DataFrame:
     """Each node's weighted sum of its senders' values, next to the values that it had before."""
-    senders = values.select(F.col("node").alias("sender"), *names).hint("shuffle_hash")
+    senders = values.select(F.col("node").alias("sender"), *names)
     is_loop = F.col("sender") == F.col("node")
     return (
         flows.join(senders, "sender")

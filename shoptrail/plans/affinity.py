@@ -41,7 +41,8 @@ def similar_products(
     """All pairs of products that are clicked in largely the same sessions.
 
     At a similarity this low, hashing schemes flood with chance candidates as soon as a crawler has
-    clicked everything. The overlap join never matches within such a session, and misses no pair.
+    clicked everything. The overlap join misses no pair, and pairs up products within such sessions
+    only where they hold enough of them to reach the similarity by these alone.
     """
     members = (
         actions.where(has_id("click_product_id") & F.col("session_id").isNotNull())

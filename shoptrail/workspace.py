@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def named_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that is the same for every run."""
+    """A path that is the same for every run with the same shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/shoptrail/{name}"
 
 
@@ -52,6 +52,15 @@ def materialise_sized(rows: DataFrame) -> DataFrame:
     return _written(rows, _scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times on the executors, and release them afterwards."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Offer a ``materialise_sized`` whose tables are removed again when the block ends.

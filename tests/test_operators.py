@@ -132,6 +132,31 @@ def test_the_overlap_join_does_not_pair_up_a_giant_group(spark):
     assert overlap.overlapping_pairs(members, overlap.at_least(3)).count() == 50_000
 
 
+@pytest.mark.parametrize(("crawlers", "visits"), [(5, 15), (20, 45)])
+def test_crawlers_make_no_candidates_but_for_items_that_they_can_link(
+    spark, monkeypatch, crawlers, visits
+):
+    """Item 0 has hardly any group but the crawlers', which makes it similar to every other."""
+    matched = []
+
+    def counting(match):
+        def counted(*arguments):
+            pairs = match(*arguments)
+            matched.append(pairs.count())
+            return pairs
+
+        return counted
+
+    for name in ("tiled_pairs", "_match_with_smaller_items"):
+        monkeypatch.setattr(overlap, name, counting(getattr(overlap, name)))
+    first = F.col("item") * visits
+    own = F.sequence(first, first + F.when(F.col("item") == 0, 5).otherwise(visits) - 1)
+    groups = F.explode(F.concat(own, F.sequence(F.lit(-crawlers), F.lit(-1))))
+    members = spark.range(50_000).toDF("item").withColumn("group", groups)
+    found = overlap.overlapping_pairs(members, overlap.jaccard_at_least(Fraction(1, 5), 10))
+    assert found.count() == 49_999 and sum(matched) <= crawlers * 49_999
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(4).sample(range(200), 200)
     links = [*pairwise(chain), *[(999, leaf) for leaf in range(500, 540)], (-1, -2), (-2, -1)]
@@ -150,8 +175,15 @@ def test_page_rank_converges_on_cycles_chains_dead_ends_and_lone_nodes(spark):
     assert_same_rows(found.collect(), brute_force.page_rank(range(80), edges).items(), 1e-3)
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [100, 0])
-def test_success_chances_agree_whether_solved_or_walked(spark, direct_solve_nodes):
+def test_a_loop_that_is_hardly_ever_left_still_settles(spark):
+    exits = table(spark, "node success failure", [(0, 1, 0), (1, 0, 1)])
+    edges = table(spark, "source target weight", [(0, 1, 999), (1, 0, 999)])
+    wanted = [(0, 1_000 / 1_999), (1, 999 / 1_999)]
+    assert_same_rows(walks.success_chances(exits, edges).collect(), wanted, 1e-6)
+
+
+@pytest.mark.parametrize("max_paths", [100, 30])
+def test_success_chances_agree_however_far_the_stride_is_doubled(spark, max_paths):
     exits = [(0, 0, 3), (1, 1, 2), (2, 0, 0), (3, 0, 1), (4, 0, 0)]
     edges = [(0, 1, 2), (1, 0, 1), (1, 1, 500), (2, 0, 1), (2, 3, 1), (3, 4, 9), (4, 3, 1)]
     moves = Counter({(source, target): weight for source, target, weight in edges})
@@ -160,6 +192,7 @@ def test_success_chances_agree_whether_solved_or_walked(spark, direct_solve_node
     found = walks.success_chances(
         table(spark, "node success failure", exits),
         table(spark, "source target weight", edges),
-        direct_solve_nodes=direct_solve_nodes,
+        tolerance=5e-4,
+        max_paths=max_paths,
     )
     assert_same_rows(found.collect(), brute_force.success_chances(moves).items(), 1e-3)
