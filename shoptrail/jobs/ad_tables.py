@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.plans.ad_delivery import offset_bit, offset_word
 from shoptrail.plans.ad_traffic import AREA_DAY, top_ads_over_cities, traffic_totals, user_totals
-from shoptrail.sinks.tables import KeyedTable, newest
+from shoptrail.sinks.tables import AppendTable, KeyedTable, newest
 from shoptrail.sources.clicks import parse_clicks, read_clicks
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import new_folder
@@ -13,8 +14,8 @@ from shoptrail.workspace import new_folder
 def ad_user_counts_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Catch the stored per-user click counters up with the log, and return the merged counters.
 
-    The job remembers how far it has read each shard, so the same log adds nothing a second time
-    and a longer log adds only its new records. ``added`` is all that the log has added so far.
+    The job remembers every offset that it has applied, so the log may come in any parts and order,
+    and no record is added a second time. ``added`` is all that the log has added so far.
     """
     output = output or new_folder(spark, "user-counts")
     counters = KeyedTable(
@@ -28,9 +29,9 @@ def ad_user_counts_merge(spark: SparkSession, source: str, output: str | None =
     stored = read_table(spark, source, "stored_user_counts")
     counters.seed(stored.withColumns({"added": F.lit(0), "stored": F.lit(True)}))
 
-    run = counters.next_batch_id()
     log = read_table(spark, source, "ad_click_log")
-    added = user_totals(parse_clicks(_claim_new_records(log, f"{output}/offsets", run)))
+    run, records = _claim_new_records(log, f"{output}/offsets", counters.next_batch_id())
+    added = user_totals(parse_clicks(records))
     counters.write(added.withColumns({"added": F.col("total"), "stored": F.lit(False)}), run)
     counters.compact()
 
@@ -61,17 +62,21 @@ def area_top_ads_backfill(spark: SparkSession, source: str, output: str | None =
     return rankings.read().select(*AREA_DAY, F.inline("ranking"))
 
 
-def _claim_new_records(log: DataFrame, path: str, run: int) -> DataFrame:
-    """Note how far this run reads each shard, and return the records that earlier runs did not.
+def _claim_new_records(log: DataFrame, path: str, unfinished_from: int) -> tuple[int, DataFrame]:
+    """Number this run, note the offsets that no finished run has applied, and return their records.
 
-    A run that fails hands its number on to the next one, which thus ignores its note.
+    A claim flips one bit per offset. Runs from ``unfinished_from`` on failed before they stored
+    their counts, so this one flips their bits back.
     """
-    schema = "run bigint, shard bigint, offset bigint"
-    offsets = KeyedTable(log.sparkSession, path, schema, offset=newest)
-    ends = log.groupBy("log_shard").agg(F.max("log_offset")).toDF("shard", "offset")
-    offsets.write(ends.withColumn("run", F.lit(run)), offsets.next_batch_id())
+    schema = "run bigint, log_shard bigint, word bigint, bits bigint"
+    claims = AppendTable(log.sparkSession, path, schema)
+    run, word = claims.next_batch_id(), ["log_shard", "word"]
+    is_finished = F.col("run") < unfinished_from
+    applied = claims.read().where(is_finished).groupBy(*word).agg(F.bit_xor("bits").alias("bits"))
+    is_new = F.coalesce("bits", F.lit(0)).bitwiseAND(offset_bit()) == 0
+    records = log.select("*", offset_word()).join(applied, word, "left").where(is_new)
 
-    earlier = offsets.read().where(F.col("run") < run)
-    read_up_to = earlier.groupBy("shard").agg(F.max("offset").alias("offset"))
-    was_read = (F.col("log_shard") == F.col("shard")) & (F.col("log_offset") <= F.col("offset"))
-    return log.join(read_up_to, was_read, "left_anti")
+    flips = records.groupBy(*word).agg(F.bit_or(offset_bit()).alias("bits"))
+    flips = flips.unionByName(claims.read().where(~is_finished).drop("run"))
+    claims.write(flips.withColumn("run", F.lit(run)), run)
+    return run, records

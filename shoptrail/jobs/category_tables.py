@@ -1,5 +1,7 @@
 """Daily tables per category that are kept up to date load by load."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,27 +10,23 @@ from shoptrail.functions.sketches import distinct_estimate, distinct_sketch, mer
 from shoptrail.functions.times import day_text
 from shoptrail.plans.categories import category_counts, sum_counts
 from shoptrail.plans.users import WEEK_DAYS
-from shoptrail.sinks.folders import day_folder, replace_partitions
+from shoptrail.sinks.folders import (
+    day_folder,
+    distinct_days,
+    exists,
+    replace_days,
+    replace_partitions,
+)
 from shoptrail.sources.actions import read_actions, timed
 from shoptrail.workspace import new_folder
 
 
 def merge_daily_metrics(actions: DataFrame, load_name: str, output: str) -> DataFrame:
-    """Merge one load of actions into the daily category counts, and return the whole table.
-
-    Each load's own counts are kept under its name in ``output/loads``. The days that the load
-    touches are then summed afresh into ``output/daily``, and other days' files stay as they are.
-    Applying a load again, also after a failure half way, therefore leads to the same table.
-    """
-    if not load_name:
-        raise ValueError("a load needs a name, by which a second delivery of it is recognised")
-    counts = category_counts(actions.where(F.col("date").isNotNull()), ["date"]).withColumns(
-        {"day": day_folder("date"), "load": F.lit(load_name)}
-    )
-    loads = replace_partitions(counts, f"{output}/loads", "load")
-    touched_days = loads.where(F.col("load") == load_name).select("day").distinct()
-    totals = sum_counts(loads.join(touched_days, "day", "left_semi"), ["day", "date"])
-    return replace_partitions(totals, f"{output}/daily", "day").drop("day")
+    """Merge one load of actions into the daily category counts, and return the whole table."""
+    counts = category_counts(actions.where(F.col("date").isNotNull()), ["date"])
+    counts = counts.withColumn("day", day_folder("date"))
+    table = _merge_load(counts, load_name, output, lambda parts: sum_counts(parts, ["day", "date"]))
+    return table.drop("day")
 
 
 def daily_category_metrics_load(
@@ -64,13 +62,54 @@ def trailing_visitors(summaries: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
 
 
 def approx_category_weekly_visitors(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, load_name: str | None = None
 ) -> DataFrame:
     """Store a visitor sketch per category and day, and estimate seven-day visitors from them.
 
-    A run replaces the days that its source holds. The estimates read the stored sketches alone, so
-    a daily run never has to go back to earlier days' actions.
+    The source's actions are merged into the stored sketches as one load, so late rows add to their
+    own days. A load replaces an earlier one of its name; without a name it goes by its content. The
+    estimates read the sketches alone, so a daily run never goes back to earlier days' actions.
     """
-    summaries = visitor_summaries(read_actions(spark, source)).withColumn("date", day_text("day"))
-    output = output or new_folder(spark, "visitors")
-    return trailing_visitors(replace_partitions(summaries, output, "date"))
+    actions = read_actions(spark, source)
+    summaries = visitor_summaries(actions).withColumn("day_number", F.col("day"))
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("category_id", "day", "day_number").agg(
+            F.sum("click_count").alias("click_count"), merged_sketch("visitors").alias("visitors")
+        )
+
+    stored = _merge_load(
+        summaries.withColumn("day", day_text("day")),
+        load_name or _content_name(actions),
+        output or new_folder(spark, "visitors"),
+        merged,
+    )
+    return trailing_visitors(stored.withColumn("day", F.col("day_number")))
+
+
+def _merge_load(
+    rows: DataFrame, load_name: str, output: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep a load's rows under its name in ``output/loads``, and return ``output/daily``.
+
+    Each ``day`` that the load touches, or did when it was last delivered, is merged afresh from all
+    loads, and other days' files stay as they are. Applying a load again, also after a failure half
+    way, therefore leads to the same table.
+    """
+    if not load_name:
+        raise ValueError("a load needs a name, by which a second delivery of it is recognised")
+    spark, path = rows.sparkSession, f"{output}/loads"
+    rows = rows.withColumn("load", F.lit(load_name))
+
+    def own_days(loads: DataFrame) -> set[str]:
+        return distinct_days(loads.where(F.col("load") == load_name), F.col("day"))
+
+    days = own_days(spark.read.schema(rows.schema).parquet(path)) if exists(spark, path) else set()
+    loads = replace_partitions(rows, path, "load")
+    days |= own_days(loads)
+    return replace_days(merge(loads.where(F.col("day").isin(days))), f"{output}/daily", "day", days)
+
+
+def _content_name(actions: DataFrame) -> str:
+    """A name that depends on the rows and their repeats, but not on their order."""
+    return f"content-{actions.agg(F.sum(F.xxhash64('*').cast('decimal(20)'))).first()[0]}"

@@ -13,7 +13,7 @@ from shoptrail.operators.profiling import describe_columns
 from shoptrail.parameters import DateRange, JobParameters
 from shoptrail.plans.quality import clean_actions, typed_actions, unusable_actions
 from shoptrail.sinks.databases import CatalogDatabase
-from shoptrail.sinks.folders import day_folder, replace_partitions
+from shoptrail.sinks.folders import append_missing, day_folder, distinct_days, replace_days
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.clicks import TEXT_FIELDS, parse_clicks, rejected_lines
 from shoptrail.sources.tables import read_table
@@ -41,14 +41,15 @@ def warehouse_tables_replace(
 def action_clean_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the usable actions by true day with repeats collapsed, and quarantine the others.
 
-    A run replaces the days that it holds in ``output/clean`` and ``output/quarantine``, so its
-    source must hold those days in full. Returns the clean table.
+    A run replaces the days that it holds in ``output/clean`` and ``output/quarantine``, also where
+    one of the two gets no row, so its source must hold those days in full. Returns the clean table.
     """
     output = output or new_folder(spark, "actions")
     actions = read_actions(spark, source)
     rejected = unusable_actions(actions).withColumn("logged_day", day_folder("date"))
-    replace_partitions(rejected, f"{output}/quarantine", "logged_day")
-    return replace_partitions(clean_actions(actions), f"{output}/clean", "date")
+    days = distinct_days(actions, day_folder("date"))
+    replace_days(rejected, f"{output}/quarantine", "logged_day", days)
+    return replace_days(clean_actions(actions), f"{output}/clean", "date", days)
 
 
 def actions_date_range_export(
@@ -67,9 +68,8 @@ def actions_date_range_export(
 def ad_click_lines_parse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the click lines as typed rows by day, and quarantine malformed ones with a reason.
 
-    Within a click day the archive is split by day of arrival, and a run replaces the arrival days
-    that it holds. A rerun thus doubles nothing, and a day's late clicks do not displace its earlier
-    ones. Returns the archive and the quarantine together.
+    A run adds the records that are not stored yet, so the log may come in any parts and a rerun
+    doubles nothing. Returns the archive and the quarantine together.
     """
     output = output or new_folder(spark, "clicks")
     arrival_date = day_text(period("arrival_ms", DAY_MS))
@@ -80,10 +80,8 @@ def ad_click_lines_parse(spark: SparkSession, source: str, output: str | None =
         .drop("ms", "day")
     )
     rejected = rejected_lines(log).withColumnRenamed("value", "raw_line")
-    archive = replace_partitions(
-        accepted, f"{output}/archive", "click_date", "arrival_date", rebalance=False
-    )
-    quarantine = replace_partitions(rejected, f"{output}/quarantine", "arrival_date")
+    archive = append_missing(accepted, f"{output}/archive", "click_date", "arrival_date")
+    quarantine = append_missing(rejected, f"{output}/quarantine", "arrival_date")
     return archive.unionByName(quarantine, allowMissingColumns=True).select(
         "log_shard",
         "log_offset",

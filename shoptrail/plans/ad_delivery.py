@@ -1,6 +1,6 @@
 """The health of the ad click topic: lost, redelivered and late records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_text
@@ -18,15 +18,25 @@ _WORD_BITS = 64
 _SLICE_SHIFT = 20
 
 
+def offset_word() -> Column:
+    """The first offset of the 64-bit ``word`` that a record's offset falls in."""
+    return (F.col("log_offset") - F.pmod("log_offset", F.lit(_WORD_BITS))).alias("word")
+
+
+def offset_bit() -> Column:
+    """The bit that stands for a record's offset in its word."""
+    place = F.pmod("log_offset", F.lit(_WORD_BITS))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def delivery_audit(log: DataFrame) -> DataFrame:
     """Per shard, the redelivered records and the gaps in its offsets.
 
     The offsets are packed into 64-bit words before the shuffle. Gaps are the runs of zeros within
     a word and the stretches between one word's last offset and the next word's first.
     """
-    bit = F.pmod("log_offset", F.lit(_WORD_BITS))
-    words = log.groupBy("log_shard", (F.col("log_offset") - bit).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"),
+    words = log.groupBy("log_shard", offset_word()).agg(
+        F.bit_or(offset_bit()).alias("bits"),
         F.min("log_offset").alias("first"),
         F.max("log_offset").alias("last"),
         F.count("*").alias("deliveries"),

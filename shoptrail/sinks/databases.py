@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,19 @@ class CatalogDatabase:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        rows.write.saveAsTable(f"{self._name}.{table}", format="parquet", mode="append")
+        name = f"{self._name}.{table}"
+        if not self._spark.catalog.tableExists(name):
+            self._spark.catalog.createTable(name, self._folder(table), "parquet", rows.schema)
+        rows.write.saveAsTable(name, format="parquet", mode="append")
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the rows the table's only content, whatever its earlier columns were."""
-        rows.write.saveAsTable(f"{self._name}.{table}", format="parquet", mode="overwrite")
+        name = f"{self._name}.{table}"
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self._folder(table))
+
+    def _folder(self, table: str) -> str:
+        """Named outright, since a catalog that forgets its tables would refuse their old files."""
+        return f"{unquote(self._spark.catalog.getDatabase(self._name).locationUri)}/{table}"
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,59 @@
 """Plain Parquet folders, on any file system that Spark can reach."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import as_column
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, *partition_by: str, rebalance: bool = True
-) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the partitions that the rows fall into, keep all others, and read the table back.
 
-    Rebalancing gives each partition few, well-sized files and still splits an outsized one. Rows
-    that already come roughly partition by partition can do without that shuffle.
+    Rebalancing gives each partition few, well-sized files and still splits an outsized one.
     """
-    arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+    arranged = rows.hint("rebalance", *partition_by)
     writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_days(rows: DataFrame, path: str, day_column: str, days: set[str]) -> DataFrame:
+    """Like ``replace_partitions``, but also empty those of the ``days`` that have no row now.
+
+    The days are values of ``day_folder``.
+    """
+    spark = rows.sparkSession
+    if stored := {day for day in days if exists(spark, f"{path}/{day_column}={day}")}:
+        nothing = rows.drop(day_column).limit(0)
+        for day in stored - distinct_days(rows, F.col(day_column)):
+            nothing.write.parquet(f"{path}/{day_column}={day}", mode="overwrite")
+    return replace_partitions(rows, path, day_column)
+
+
+def append_missing(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Add to a table what it lacks of the rows, repeats included, and read the table back.
+
+    Nothing stored is replaced, so loads may overlap, come in parts or be run again after a failure.
+    Only the stored rows of the days in the last partition column are compared.
+    """
+    spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema)
+    if exists(spark, path):
+        day = F.col(partition_by[-1])
+        stored = reader.parquet(path).where(day.isin(distinct_days(rows, day)))
+        rows = rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns))
+    rows.write.partitionBy(*partition_by).parquet(path, mode="append")
+    return reader.parquet(path).select(*rows.columns)
+
+
+def distinct_days(rows: DataFrame, day: Column) -> set[str]:
+    """The values of a column of days, which the calendar keeps few."""
+    return {value for (value,) in rows.select(day).distinct().collect()}
+
+
 def day_folder(date: Column | str) -> Column:
     """A logged date as a safe partition value: itself if well-formed, else 'undated'."""
     date = as_column(date)
@@ -32,6 +66,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(folder)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a text of up to 64 KB in a file, behind its length so that a torn file shows."""
+    file_system, file = _locate(spark, path)
+    with closing(file_system.create(file, True)) as stream:
+        stream.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of ``write_note``, or None if the file is missing or not whole."""
+    file_system, file = _locate(spark, path)
+    if not file_system.exists(file):
+        return None
+    try:
+        with closing(file_system.open(file)) as stream:
+            return stream.readUTF()
+    except Py4JJavaError:
+        return None
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's subfolders that a Spark job has written to the end."""
     file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")

@@ -1,8 +1,10 @@
 """What the batch jobs store, and what a second run does to it."""
 
+import random
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.jobs import ad_tables, category_tables, loads, rankings
@@ -51,6 +53,25 @@ def test_the_warehouse_is_replaced_and_can_serve_as_a_source(spark, shops, datab
     assert_same_rows(stored.collect(), read_actions(spark, shops["odd"]).collect())
 
 
+def test_tables_outlive_a_catalog_that_forgets_them(spark, database_name):
+    database = CatalogDatabase(spark, database_name)
+    for _ in range(2):
+        for table in ("replaced", "appended"):
+            spark.sql(f"DROP TABLE IF EXISTS {database_name}.{table}")
+        database.replace("replaced", spark.range(3))
+        database.append("appended", spark.range(3))
+    assert (database.read("replaced").count(), database.read("appended").count()) == (3, 6)
+
+
+def test_a_day_that_is_loaded_again_leaves_no_stale_row_in_either_table(spark, tmp_path):
+    output = str(tmp_path / "out")
+    for pages, counts in [((1, None), (1, 1)), ((1, 2), (2, 0)), ((None, None), (0, 2))]:
+        rows = [action(page=page) for page in pages]
+        source = write_tables(tmp_path / uuid.uuid4().hex, user_visit_action=rows)
+        clean = loads.action_clean_load(spark, source, output)
+        assert (clean.count(), spark.read.parquet(f"{output}/quarantine").count()) == counts
+
+
 def test_the_clean_load_loses_no_row_and_replaces_only_its_days(spark, tmp_path):
     rows = [action(0), action(0, click_product_id=-1), action(DAY_S), action(page=None)]
     rows.append(action(action_time="2024-02-30 00:00:00", date=""))
@@ -76,6 +97,38 @@ def test_the_click_archive_is_not_doubled_and_late_clicks_join_their_day(spark,
     assert len(files_in(tmp_path / "out" / "archive" / "click_date=2024-03-10")) == 2
 
 
+def test_overlapping_parts_of_a_day_and_gaps_filled_later_count_once(spark, tmp_path):
+    records = log([line(), line(), "short", line(), "short"])
+    for offsets in ([0, 2, 3], [4], [0, 1, 2, 3]):
+        rows = [records[offset] for offset in offsets]
+        source = write_tables(tmp_path / uuid.uuid4().hex, ad_click_log=rows)
+        archive = loads.ad_click_lines_parse(spark, source, str(tmp_path / "archive"))
+        counters = ad_tables.ad_user_counts_merge(spark, source, str(tmp_path / "counters"))
+    assert sorted(row.log_offset for row in archive.collect()) == [0, 1, 2, 3, 4]
+    assert [row.added for row in counters.collect()] == [3]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loads.ad_click_lines_parse, "ad_click_log"),
+        (ad_tables.ad_user_counts_merge, "ad_click_log"),
+        (category_tables.approx_category_weekly_visitors, "user_visit_action"),
+    ],
+)
+def test_random_parts_and_a_repeated_part_equal_one_load(spark, shops, tmp_path, job, table):
+    rows = pq.read_table(f"{shops['sample']}/{table}.parquet").to_pylist()
+    parts = [[], []]
+    for number, row in enumerate(rows):
+        # All deliveries of one log record stay together.
+        random.Random(row.get("log_offset", number)).choice(parts).append(row)
+    for part in (*parts, parts[0]):
+        source = write_tables(tmp_path / uuid.uuid4().hex, **{table: part})
+        in_parts = job(spark, source, str(tmp_path / "out"))
+    at_once = job(spark, write_tables(tmp_path / "all", **{table: rows}))
+    assert_same_rows(in_parts.collect(), at_once.collect())
+
+
 def test_an_export_takes_its_bounds_and_never_overwrites(spark, tmp_path):
     source = write_tables(tmp_path / "in", user_visit_action=[action(0), action(DAY_S)])
     parameters, output = JobParameters(DateRange("2024-03-11", " ")), str(tmp_path / "out")
@@ -106,6 +159,15 @@ def test_weekly_visitors_use_the_summaries_of_earlier_runs(spark, tmp_path):
     assert_same_rows(result.collect(), [(4, "2024-03-10", 2, 2, 2), (4, "2024-03-11", 2, 2, 3)])
 
 
+def test_a_late_click_adds_to_the_stored_visitors_of_its_day(spark, tmp_path):
+    on_time = [action(user_id=user, click_category_id=4 + user % 2) for user in range(100)]
+    for name, rows in (("on_time", on_time), ("late", [action(user_id=100, click_category_id=4)])):
+        source = write_tables(tmp_path / name, user_visit_action=rows)
+        output = str(tmp_path / "out")
+        result = category_tables.approx_category_weekly_visitors(spark, source, output, name)
+    assert_same_rows(result.drop("activity_date").collect(), [(4, 51, 51, 51), (5, 50, 50, 50)])
+
+
 def test_the_counter_merge_adds_each_record_once_even_after_a_failure(spark, tmp_path, monkeypatch):
     stored = [("2024-03-10", "1", "u", 10), ("2024-03-01", "1", "u", 1)]
 
