@@ -20,6 +20,7 @@ from shoptrail.sinks.databases import CatalogDatabase, Database, FolderDatabase,
 from shoptrail.sources.streams import FILES_PER_BATCH, stream_click_topic
 from shoptrail.sources.tables import CATALOG_PREFIX
 from shoptrail.streaming import launch
+from shoptrail.streaming.job import printer
 
 # Credentials come from the environment, so that they show in no process list.
 JDBC_ENVIRONMENT = {"user": "SHOPTRAIL_JDBC_USER", "password": "SHOPTRAIL_JDBC_PASSWORD"}
@@ -70,7 +71,8 @@ _OPTIONS = {
     "launch": {
         "--output": {"required": True, "metavar": "FOLDER", "help": "checkpoint and tables"},
         "--catch-up": {"action": "store_true", "help": "stop once all present input is done"},
-        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "metavar": "N"},
+        "--files-per-batch": {"type": int, "metavar": "N", "help": f"{FILES_PER_BATCH} by default"},
+        "--print-rows": {"type": int, "metavar": "N", "help": "print N changed rows of each batch"},
         "--lateness-hours": {"type": int, "metavar": "N", "help": "drop older state and rows"},
         "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read clicks from here"},
         "--kafka-option": {"action": "append", "metavar": "KEY=VALUE", "help": "for the reader"},
@@ -142,15 +144,20 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> Database:
 
 
 def _launch(spark: SparkSession, options: argparse.Namespace) -> launch.Launch:
-    hours = options.lateness_hours
+    if options.kafka and options.files_per_batch:
+        raise ValueError("a topic has no files; use --kafka-option maxOffsetsPerTrigger=N")
+    if options.kafka_option and not options.kafka:
+        raise ValueError("--kafka-option needs --kafka")
+    hours, rows = options.lateness_hours, options.print_rows
     settings = _pairs(options.kafka_option)
     topic = stream_click_topic(spark, *options.kafka, settings) if options.kafka else None
     return launch.Launch(
         output=options.output,
         live=not options.catch_up,
         click_log=topic,
-        files_per_batch=options.files_per_batch,
+        files_per_batch=options.files_per_batch or FILES_PER_BATCH,
         lateness_ms=None if hours is None else hours * HOUR_MS,
+        publish=None if rows is None else printer(rows),
     )
 
 

@@ -19,6 +19,7 @@ TOP_ADS = 3
 TOP_ADS_KEY_PREFIX = "top3_ads_per_day:"
 
 AREA_DAY = ["click_date", "area"]
+TREND_WINDOW_S = 60
 
 
 def daily_totals(clicks: DataFrame, *keys: str) -> DataFrame:
@@ -60,7 +61,7 @@ def top_ads_documents(ranked: DataFrame) -> DataFrame:
 
 
 def click_trend(
-    clicks: DataFrame, window_s: int = 60, slide_s: int = 20, bucket_s: int = 10
+    clicks: DataFrame, window_s: int = TREND_WINDOW_S, slide_s: int = 20, bucket_s: int = 10
 ) -> DataFrame:
     """Clicks per sliding window of arrival time and ``bucket`` of the clicks' own time.
 

@@ -2,8 +2,9 @@
 
 Parquet files cannot be changed in place, and rewriting a large table every few seconds is out of
 the question. So each batch writes only its own rows, to a folder of its own, and readers merge the
-folders by key. A folder counts once Spark has marked it finished. A batch that fails therefore
-leaves the table as it was, and a batch that is replayed finds its folder and adds nothing.
+folders by key. A folder counts once it is finished and named in the table's manifest. A batch that
+fails therefore leaves the table as it was, and a batch that is replayed finds its folder and adds
+nothing.
 
 Runs of folders are merged into one as they pile up, which keeps reads to a few dozen folders.
 Nothing is ever deleted; ``superseded_folders`` names what a retention job may remove. A table has
@@ -12,37 +13,29 @@ one writer at a time, and its batch numbers belong to that writer's checkpoint.
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.sinks.folders import finished_subfolders, make_folder
+from shoptrail.sinks.folders import finished_subfolders, make_folder, read_note, write_note
 from shoptrail.sources.tables import conform
+from shoptrail.workspace import cached
 
 # The batch number of the rows that a table starts with.
 SEED_BATCH = -1
 FOLDERS_PER_MERGE = 16
 
 _BATCH = "batch_id"
-# A lookup skips files only in tables of more batches than this, and by at most this many values.
+_MANIFEST = "_manifest"
+# A lookup skips files only in tables of more batches than this, and names at most this many values.
 _SHORT_HISTORY = 2
 _NAMED_VALUES = 256
 _MEMBERS_PER_FILE = 1_000_000
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, and release them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def newest(column: str) -> Column:
     """Merge rule of an upsert: the value from the latest batch."""
     return F.max_by(column, _BATCH)
@@ -76,7 +69,7 @@ class AppendTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        # The writer keeps track of the current folders; a mere reader lists them on every read.
+        # The writer keeps track of the current folders; a mere reader asks the manifest each time.
         self._written: list[_Folder] | None = None
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -129,11 +122,16 @@ class AppendTable:
 
     def superseded_folders(self) -> list[str]:
         """The paths of folders whose rows now live in a merged folder."""
-        superseded = set(self._listed()) - set(self._current())
+        stored = self.next_batch_id()
+        superseded = {old for old in self._listed() if old.last < stored} - set(self._current())
         return [f"{self._path}/{folder.name}" for folder in sorted(superseded)]
 
     def _folders(self) -> list[_Folder]:
-        return self._listed() if self._written is None else self._written
+        """Only a table whose manifest is missing or torn has its whole history listed."""
+        if self._written is not None:
+            return self._written
+        manifest = read_note(self._spark, f"{self._path}/{_MANIFEST}")
+        return self._listed() if manifest is None else list(map(_Folder.named, manifest.split()))
 
     def _listed(self) -> list[_Folder]:
         return [_Folder.named(name) for name in finished_subfolders(self._spark, self._path)]
@@ -153,15 +151,15 @@ class AppendTable:
     def _matching(self, folders: list[_Folder], keys: DataFrame) -> DataFrame:
         """The folders' rows that match a row of ``keys``.
 
-        A batch usually touches few values of a table's first column, such as the last few days.
-        Naming them lets the scan skip the files that hold the rest of the history.
+        A batch usually touches few values of some key column, such as the last few days. Naming
+        them lets the scan skip the files that hold the rest of the history.
         """
         rows = self._scan(folders)
-        first = rows.columns[0]
-        if first in keys.columns and sum(folder.batches for folder in folders) > _SHORT_HISTORY:
-            values = keys.select(first).distinct().limit(_NAMED_VALUES + 1).collect()
-            if len(values) <= _NAMED_VALUES:
-                rows = rows.where(F.col(first).isin([value for (value,) in values]))
+        if sum(folder.batches for folder in folders) > _SHORT_HISTORY:
+            counts = keys.agg(*map(F.approx_count_distinct, keys.columns)).first()
+            if few := [name for name, n in zip(keys.columns, counts) if n <= _NAMED_VALUES]:
+                for name, values in zip(few, keys.agg(*map(F.collect_set, few)).first()):
+                    rows = rows.where(F.col(name).isin(values))
         return rows.join(keys, keys.columns, "left_semi")
 
     def _scan(self, folders: list[_Folder]) -> DataFrame:
@@ -188,17 +186,18 @@ class AppendTable:
 
     def _merge(self, folders: list[_Folder]) -> None:
         rows = self._content(folders)
-        # Sorted files let later reads skip row groups by the leading column, usually a date.
-        self._save(rows.sortWithinPartitions(rows.columns[0]), folders[0].first, folders[-1].last)
+        # Sorted files let later reads skip pages by the leading columns, usually a date and an id.
+        self._save(rows.sortWithinPartitions(*rows.columns[:2]), folders[0].first, folders[-1].last)
 
     def _save(self, rows: DataFrame, first: int, last: int) -> None:
         folder = _Folder(first, last, uuid.uuid4().hex)
-        known = self._folders()
-        # If the write fails, only a fresh listing can tell whether it got to its end.
+        live = [*self._current(before=first), folder]
+        # If the write fails, only the manifest can tell whether it got to its end.
         self._written = None
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._path}/{folder.name}")
-        self._written = [*known, folder]
+        write_note(self._spark, f"{self._path}/{_MANIFEST}", " ".join(one.name for one in live))
+        self._written = live
 
 
 class KeyedTable(AppendTable):

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_text, period
 from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.attribution import account_clicks, account_orders
-from shoptrail.sinks.tables import AppendTable, LedgerTable, cached
+from shoptrail.sinks.tables import AppendTable, LedgerTable
 from shoptrail.sources.clicks import CLICK_FIELDS, TEXT_FIELDS
 from shoptrail.streaming.job import ClickJob
-from shoptrail.streaming.state import distinct_rows, expiring, sightings
+from shoptrail.streaming.state import expiring, sightings
+from shoptrail.workspace import cached
 
 
 class DistinctClicks(ClickJob):
@@ -114,44 +115,53 @@ class ClickBursts(ClickJob):
 class AssistedOrders(ClickJob):
     """Each order paired with the ads that its user clicked shortly before.
 
-    A join of the click stream with the action stream, in which either side may come first. Its key
-    is the user and a period of time, so a busy user's rows are spread over the tasks and an order
-    meets only the clicks of its own period and of the one before.
+    Either side of a match may come first, so each distinct click and order is stored once. A batch
+    matches its new orders with all clicks, and its new clicks with the earlier orders. The key is
+    the user and a period of time, so a busy user's rows are spread over the tasks, and only the
+    stored rows of the periods next to a batch's own are read.
     """
 
-    output_mode = "append"
-
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        within_ms: int = HOUR_MS,
-        lateness_ms: int | None = None,
+        self, spark: SparkSession, folder: str | None = None, within_ms: int = HOUR_MS
     ) -> None:
         super().__init__(spark, folder)
         self.within_ms = within_ms
-        self.lateness_ms = lateness_ms
+        # A click has an adid and an order an action_time.
+        self.events = AppendTable(
+            spark,
+            self.path("events"),
+            "period bigint, user_id bigint, ms bigint, adid string, action_time string",
+        )
         schema = "user_id bigint, action_time string, adid string, click_ms bigint, lag_ms bigint"
         self.matches = AppendTable(spark, self.path("matches"), schema)
 
     def changes(self, stream: DataFrame, actions: DataFrame) -> DataFrame:
-        open_for = None if self.lateness_ms is None else self.lateness_ms + self.within_ms
-        clicks = expiring(account_clicks(stream), "ms", self.within_ms, open_for)
-        clicks = clicks.select("user_id", "period", "adid", F.col("ms").alias("click_ms"))
-        # Each order is filed twice: under its own period and under the one before.
-        looks_at = F.explode(F.array("order_ms", F.col("order_ms") - self.within_ms))
-        orders = account_orders(actions).withColumn("looks_at", looks_at)
-        orders = expiring(orders, "looks_at", self.within_ms, open_for).drop("looks_at")
-        lag = F.col("order_ms") - F.col("click_ms")
-        return (
-            distinct_rows(orders)
-            .join(distinct_rows(clicks), ["user_id", "period"])
-            .where(lag.between(0, self.within_ms))
-            .withColumn("lag_ms", lag)
-        )
+        clicks = account_clicks(stream).select("user_id", "ms", "adid")
+        orders = account_orders(actions).withColumnRenamed("order_ms", "ms")
+        events = clicks.unionByName(orders, allowMissingColumns=True)
+        return events.select(period("ms", self.within_ms).alias("period"), "*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.matches.write(batch, batch_id)
+        with cached(batch.distinct()) as events:
+            neighbours = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))
+            near = events.select(neighbours.alias("period"), "user_id")
+            with cached(self.events.lookup(near, before=batch_id)) as earlier:
+                self.events.write(events.subtract(earlier.select(*events.columns)), batch_id)
+                new = self.events.rows_of(batch_id)
+                matches = self._matches(orders=new, clicks=new.unionByName(earlier))
+                self.matches.write(matches.union(self._matches(earlier, clicks=new)), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+    def _matches(self, orders: DataFrame, clicks: DataFrame) -> DataFrame:
+        clicks = clicks.where(F.col("adid").isNotNull()).withColumnRenamed("ms", "click_ms")
+        lag = F.col("ms") - F.col("click_ms")
+        return (
+            orders.where(F.col("adid").isNull())
+            .drop("adid")
+            .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
+            .join(clicks.drop("action_time"), ["period", "user_id"])
+            .where(lag.between(0, self.within_ms))
+            .select("user_id", "action_time", "adid", "click_ms", lag.alias("lag_ms"))
+        )

@@ -1,36 +1,44 @@
 """Live totals, rankings and trends of ad clicks. No blacklist applies to them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, period_start
+from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, period_start
 from shoptrail.plans.ad_traffic import (
     AREA_DAY,
+    TREND_WINDOW_S,
     click_trend,
     daily_totals,
     top_ads,
     top_ads_documents,
     traffic_totals,
 )
-from shoptrail.sinks.tables import AppendTable, KeyedTable, cached, newest
+from shoptrail.sinks.tables import AppendTable, KeyedTable, newest
 from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.job import ClickJob, Publisher
 from shoptrail.streaming.state import expiring, sightings
+from shoptrail.workspace import cached
 
 
 class TrafficTotals(ClickJob):
-    """Clicks per day, area, city and ad. Each batch's counts are added to the stored counters."""
+    """Clicks per day, area, city and ad. Each batch's counts are added to the stored counters.
+
+    ``publish`` gets the counters that a batch changed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, publish: Publisher | None = None
+    ) -> None:
         super().__init__(spark, folder)
+        self.publish = publish
         schema = SCHEMAS["stored_traffic_counts"]
         self.counters = KeyedTable(spark, self.path("counters"), schema, total=F.sum)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.counters.write(traffic_totals(batch), batch_id)
+        if self.publish:
+            self.publish(self.counters.touched_by(batch_id, *AREA_DAY, "city", "adid"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -40,13 +48,19 @@ class AreaTopAds(ClickJob):
     """One JSON document per day and area with its three most clicked ads.
 
     Spark keeps the running counts and hands over those that a batch changed. Counts only rise, so
-    the new top ads are among the changed ones and those of the stored document.
+    the new top ads are among the changed ones and those of the stored document. ``publish`` gets
+    the documents that a batch wrote.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, lateness_ms: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        lateness_ms: int | None = None,
+        publish: Publisher | None = None,
     ) -> None:
         super().__init__(spark, folder)
+        self.publish = publish
         self.lateness_ms = lateness_ms
         schema = "click_date string, area string, store_key string, top_ads string"
         self.documents = KeyedTable(spark, self.path("documents"), schema, top_ads=newest)
@@ -66,6 +80,8 @@ class AreaTopAds(ClickJob):
                 .agg(F.max("total").alias("total"))
             )
             self.documents.write(top_ads_documents(top_ads(contenders)), batch_id)
+        if self.publish:
+            self.publish(self.documents.rows_of(batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.documents.read()
@@ -75,19 +91,18 @@ class ClickTrend(ClickJob):
     """The clicks of the last minute in ten-second buckets, for a window every twenty seconds.
 
     Counts add up, so the job needs no state. After each batch ``publish`` gets the windows that the
-    batch changed, whole and with their buckets in ascending order.
+    batch changed or ended, whole and with their buckets in ascending order. A window is marked
+    ``finished`` once a click has arrived after its end, which happens to one every twenty seconds.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        publish: Callable[[DataFrame], None] | None = None,
+        self, spark: SparkSession, folder: str | None = None, publish: Publisher | None = None
     ) -> None:
         super().__init__(spark, folder)
         self.publish = publish
         schema = "window_start_ms bigint, bucket string, click_count bigint"
         self.buckets = KeyedTable(spark, self.path("buckets"), schema, click_count=F.sum)
+        self._clock = KeyedTable(spark, self.path("clock"), "newest bigint", newest=F.max)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("arrival_ms", "ms")
@@ -96,12 +111,23 @@ class ClickTrend(ClickJob):
         counts = click_trend(batch).sortWithinPartitions("window_start_ms", "bucket")
         self.buckets.write(counts, batch_id)
         if self.publish:
-            windows = self.buckets.touched_by(batch_id, "window_start_ms")
-            self.publish(windows.orderBy("window_start_ms", "bucket"))
+            self.publish(self._news(batch_id).orderBy("window_start_ms", "bucket"), batch_id)
 
     def result(self) -> DataFrame:
         return self.buckets.read().orderBy("window_start_ms", "bucket")
 
+    def _news(self, batch_id: int) -> DataFrame:
+        start, window_ms = F.col("window_start_ms"), TREND_WINDOW_S * SECOND_MS
+        self._clock.write(self.buckets.rows_of(batch_id).agg(F.max(start)).toDF("newest"), batch_id)
+        finished_before, finished_now = (
+            (self._clock.read(before).agg(F.max("newest")).first()[0] or 0) - window_ms
+            for before in (batch_id, None)
+        )
+        has_ended = (start > finished_before) & (start <= finished_now)
+        changed = self.buckets.touched_by(batch_id, "window_start_ms").where(~has_ended)
+        windows = changed.unionByName(self.buckets.read().where(has_ended))
+        return windows.withColumn("finished", start <= finished_now)
+
 
 class HourlyClose(ClickJob):
     """Clicks per hour and ad, split by whether they arrived before the hour was closed.

@@ -1,9 +1,8 @@
 """Live blacklists of users who click one ad too often in a day."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import DAY_MS, SECOND_MS, period_start
 from shoptrail.operators.ranking import top_per_group
@@ -13,76 +12,94 @@ from shoptrail.plans.ad_traffic import daily_totals, user_totals
 from shoptrail.sinks.tables import AppendTable, KeyedTable, LedgerTable, SetTable
 from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.backlog import STEP_ROWS, Backlog
+from shoptrail.streaming.job import (
+    EVERY_FIVE_SECONDS,
+    UNTIL_CAUGHT_UP,
+    ClickJob,
+    Publisher,
+    Trigger,
+)
 from shoptrail.streaming.state import expiring
+from shoptrail.workspace import cached
 
 COUNTER_KEY = ["click_date", "adid", "userid"]
 
+# The tasks over which one user's clicks are spread while they are checked against the blocks.
+_LANES = 64
+
 
-class Blacklist(ClickJob):
-    """The blacklist, from running counts that Spark keeps as the stream's state.
+class _CountingBlacklist(ClickJob):
+    """Running ``counters`` per day, ad and user, and the ``blacklist`` of those at the limit.
 
-    A user who reaches the limit is listed for good, and their clicks are dropped from the next
-    batch on. Files that another application adds to the list are noticed at the end of a batch.
-    See ``expiring`` for ``lateness_ms``.
+    A batch is summed per counter before anything is shuffled, and Spark's state carries the sums
+    on, so a batch reads no earlier counters. The list is then read anew, whoever has added to it,
+    and the sums of its users are dropped: their counters stay where they were. ``publish`` gets the
+    counters that a batch changed, each with whether it has got its user ``blacklisted``. See
+    ``expiring`` for ``lateness_ms``.
     """
 
+    list_schema: str
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         limit: int = DAILY_LIMIT,
         lateness_ms: int | None = None,
+        publish: Publisher | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.limit = limit
         self.lateness_ms = lateness_ms
-        schema = "userid string, preexisting boolean"
-        self.blacklist = SetTable(spark, self.path("blacklist"), schema)
-        # The stream reads this view anew for each batch. A refresh shows it the list's new files.
-        self._view = f"blacklist_{uuid.uuid4().hex}"
-        self.blacklist.read().createTempView(self._view)
-
-    def block(self, users: DataFrame) -> None:
-        """List users who were blocked by other means."""
-        self._list(users, preexisting=True)
+        self.publish = publish
+        self.blacklist = SetTable(spark, self.path("blacklist"), self.list_schema)
+        schema = SCHEMAS["stored_user_counts"]
+        self.counters = KeyedTable(spark, self.path("counters"), schema, total=F.max)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        allowed = drop_blocked(stream, self.spark.table(self._view))
-        clicks = expiring(allowed, "ms", DAY_MS, self.lateness_ms)
-        return daily_totals(clicks, "period", "adid", "userid")
+        clicks = expiring(stream, "ms", DAY_MS, self.lateness_ms)
+        return daily_totals(clicks, "period", "adid", "userid").drop("period")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._list(offenders(batch, self.limit), preexisting=False)
+        self.counters.write(drop_blocked(batch, self.blacklist.read()), batch_id)
+        changed = self.counters.rows_of(batch_id)
+        self.blacklist.add(offenders(changed, self.limit).withColumn("preexisting", F.lit(False)))
+        if self.publish:
+            self.publish(changed.withColumn("blacklisted", F.col("total") >= self.limit), batch_id)
+
+
+class Blacklist(_CountingBlacklist):
+    """The blacklist, from counts that start at zero. A user who is listed stays so for good."""
+
+    list_schema = "userid string, preexisting boolean"
+
+    def block(self, users: DataFrame) -> None:
+        """List users who were blocked by other means."""
+        self.blacklist.add(users.withColumn("preexisting", F.lit(True)))
 
     def result(self) -> DataFrame:
         return self.blacklist.read()
 
-    def _list(self, users: DataFrame, preexisting: bool) -> None:
-        self.blacklist.add(users.withColumn("preexisting", F.lit(preexisting)))
-        self.spark.catalog.refreshTable(self._view)
-
 
-class StoredCounterBlacklist(ClickJob):
-    """The blacklist, from counters in a table that others can read and that can start non-empty.
+class StoredCounterBlacklist(_CountingBlacklist):
+    """The blacklist, from counters that carry on from what was seeded before the job's first start.
 
     Only a click lists a user; a stored total at or above the limit does not.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str | None = None, limit: int = DAILY_LIMIT
-    ) -> None:
-        super().__init__(spark, folder)
-        self.limit = limit
-        self.blacklist = SetTable(spark, self.path("blacklist"), SCHEMAS["ad_blacklist"])
-        self.counters = _user_counters(self)
+    list_schema = SCHEMAS["ad_blacklist"]
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.select("day", "adid", "userid")
+    def start(
+        self, *streams: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS
+    ) -> list[StreamingQuery]:
+        self._seeded().seed(self.counters.read())
+        return super().start(*streams, trigger=trigger)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.write(drop_blocked(user_totals(batch), self.blacklist.read()), batch_id)
-        self.blacklist.add(offenders(self.counters.touched_by(batch_id, *COUNTER_KEY), self.limit))
+        seeded = self._seeded().read().withColumnRenamed("total", "seeded")
+        total = F.col("total") + F.coalesce("seeded", F.lit(0))
+        super().store(batch.join(seeded, COUNTER_KEY, "left").withColumn("total", total), batch_id)
 
     def result(self) -> DataFrame:
         """Each known user's standing. A listed user's counts depend on batch cuts and are null."""
@@ -92,12 +109,17 @@ class StoredCounterBlacklist(ClickJob):
         others = drop_blocked(counts, listed).withColumn("blacklisted", F.lit(False))
         return listed.unionByName(others, allowMissingColumns=True)
 
+    def _seeded(self) -> AppendTable:
+        return AppendTable(self.spark, self.path("seeded"), SCHEMAS["stored_user_counts"])
+
 
 class UnblockedClicks(ClickJob):
     """The click stream without blacklisted users, while the blacklist grows from that stream.
 
     A block starts with the period of arrival time after the one in which the user reached the
-    limit. As long as the batches come in order of arrival, it does not matter where they are cut.
+    limit, so the clicks must be judged in order of arrival. The files of a backlog need not come in
+    that order: ``run`` first takes them all in, batch by batch, and then works them off in steps of
+    about ``step_rows`` clicks. From then on each batch is judged as it comes.
     """
 
     def __init__(
@@ -106,30 +128,60 @@ class UnblockedClicks(ClickJob):
         folder: str | None = None,
         limit: int = DAILY_LIMIT,
         period_ms: int = 5 * SECOND_MS,
+        step_rows: int = STEP_ROWS,
     ) -> None:
         super().__init__(spark, folder)
         self.limit = limit
         self.period_ms = period_ms
         self.blacklist = SetTable(spark, self.path("blacklist"), "userid string, from_ms bigint")
-        self.counters = _user_counters(self)
+        schema = SCHEMAS["stored_user_counts"]
+        self.counters = KeyedTable(spark, self.path("counters"), schema, total=F.sum)
         schema = f"log_shard bigint, log_offset bigint, {CLICK_FIELDS}"
         self.passed = AppendTable(spark, self.path("clicks"), schema)
+        self._backlog = Backlog(spark, self.path("backlog"), f"{schema}, day bigint", step_rows)
+        self._is_taking_in = False
 
     def block(self, users: DataFrame) -> None:
         """List users who are blocked throughout."""
         self.blacklist.add(users.withColumn("from_ms", F.lit(None)))
 
+    def run(self, *streams: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> DataFrame:
+        self._is_taking_in = True
+        try:
+            super().run(*streams)
+        finally:
+            self._is_taking_in = False
+        self._work_off()
+        if trigger == UNTIL_CAUGHT_UP:
+            return self.result()
+        return super().run(*streams, trigger=trigger)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.write(drop_blocked(user_totals(batch), self.blacklist.read()), batch_id)
-        self.blacklist.add(self._new_blocks(batch, batch_id))
-        blocks = self.blacklist.read().withColumnRenamed("userid", "blocked")
-        in_force = F.col("from_ms").isNull() | (F.col("from_ms") <= F.col("arrival_ms"))
-        applies = (F.col("userid") == F.col("blocked")) & in_force
-        self.passed.write(batch.join(blocks, applies, "left_anti"), batch_id)
+        self._backlog.take_in(batch, batch_id)
+        if not self._is_taking_in:
+            self._work_off()
 
     def result(self) -> DataFrame:
         return self.passed.read()
 
+    def _work_off(self) -> None:
+        for step, rows in self._backlog.steps(first=self.passed.next_batch_id()):
+            with cached(rows) as clicks:
+                self.counters.write(drop_blocked(user_totals(clicks), self.blacklist.read()), step)
+                self.blacklist.add(self._new_blocks(clicks, step))
+                self.passed.write(self._unblocked(clicks), step)
+
+    def _unblocked(self, clicks: DataFrame) -> DataFrame:
+        """Only the blocks of these clicks' users are joined, and each of them once per lane."""
+        users = clicks.select("userid").distinct()
+        blocks = self.blacklist.read().join(users, "userid", "left_semi")
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))).alias("lane")
+        blocks = blocks.select(F.col("userid").alias("blocked"), "from_ms", lanes)
+        in_force = F.col("from_ms").isNull() | (F.col("from_ms") <= F.col("arrival_ms"))
+        in_lane = F.pmod(F.hash("log_offset"), F.lit(_LANES)) == F.col("lane")
+        applies = (F.col("userid") == F.col("blocked")) & in_lane & in_force
+        return clicks.join(blocks, applies, "left_anti")
+
     def _new_blocks(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Who reached the limit in this batch and when, by counting back from the new totals."""
         over = self.counters.touched_by(batch_id, *COUNTER_KEY).where(F.col("total") >= self.limit)
@@ -164,7 +216,7 @@ class ExpiringBlacklist(ClickJob):
         super().__init__(spark, folder)
         self.limit = limit
         self.block_ms = block_ms
-        key = "click_date string, adid string, userid string"
+        key = "click_date string, userid string, adid string"
         self.clicks = AppendTable(spark, self.path("clicks"), f"{key}, ms bigint, total bigint")
         self.offences = KeyedTable(spark, self.path("offences"), f"{key}, ms bigint", ms=F.min)
         self.periods = LedgerTable(
@@ -178,13 +230,11 @@ class ExpiringBlacklist(ClickJob):
         return stream.select("day", "adid", "userid", "ms")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.offences.read(before=batch_id).withColumnRenamed("ms", "offence_ms")
-        moments = (
-            daily_totals(batch, "adid", "userid", "ms")
-            .join(known, COUNTER_KEY, "left")
-            .where(F.col("offence_ms").isNull() | (F.col("ms") < F.col("offence_ms")))
-        )
-        self.clicks.write(top_per_group(moments, COUNTER_KEY, ["ms"], self.limit), batch_id)
+        with cached(daily_totals(batch, "adid", "userid", "ms")) as moments:
+            known = self.offences.lookup(moments.select(*COUNTER_KEY), before=batch_id)
+            moments = moments.join(known.withColumnRenamed("ms", "offence_ms"), COUNTER_KEY, "left")
+            early = moments.where("offence_ms IS NULL OR ms < offence_ms")
+            self.clicks.write(top_per_group(early, COUNTER_KEY, ["ms"], self.limit), batch_id)
 
         in_time = Window.partitionBy(*COUNTER_KEY).orderBy("ms")
         offences = (
@@ -214,7 +264,3 @@ class ExpiringBlacklist(ClickJob):
             )
             .agg(F.sum("events").alias("offences"))
         )
-
-
-def _user_counters(job: ClickJob) -> KeyedTable:
-    return KeyedTable(job.spark, job.path("counters"), SCHEMAS["stored_user_counts"], total=F.sum)

@@ -6,21 +6,36 @@ tables ignore a batch that they already have.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sources.clicks import parse_clicks, rejected_lines
 from shoptrail.workspace import new_folder
 
 Trigger = Mapping[str, object]
+# Hands a batch's changed rows and its number to an outside store. The rows hold absolute values and
+# a replayed batch hands over the same ones again, so a plain upsert is enough to keep up.
+Publisher = Callable[[DataFrame, int], None]
 
 EVERY_FIVE_SECONDS: Trigger = MappingProxyType({"processingTime": "5 seconds"})
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
 
+def printer(rows: int | None = None) -> Publisher:
+    """A publisher that prints every row as a line of JSON, or only a batch's first ``rows``."""
+
+    def print_rows(changes: DataFrame, batch_id: int) -> None:
+        lines = changes.select(F.to_json(F.struct(F.lit(batch_id).alias("batch_id"), "*")))
+        for (line,) in (lines if rows is None else lines.limit(rows)).toLocalIterator():
+            print(line)
+
+    return print_rows
+
+
 class StreamJob(ABC):
     """A stream transformed by ``changes``, each batch of which ``store`` puts into tables."""
 

@@ -5,17 +5,23 @@ By default it streams the source's own tables into a new folder until it has cau
 ``python -m shoptrail stream NAME`` runs the function of that name in five-second batches instead.
 """
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.parameters import DEFAULT_PARAMETERS, JobParameters
+from shoptrail.sources.actions import within_dates
 from shoptrail.sources.streams import FILES_PER_BATCH, stream_table
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import ad_events, ad_totals, blacklists, page_conversion, shop
-from shoptrail.streaming.job import EVERY_FIVE_SECONDS, UNTIL_CAUGHT_UP, Trigger
-
-_SHOWN_BUCKETS = 60
+from shoptrail.streaming.job import (
+    EVERY_FIVE_SECONDS,
+    UNTIL_CAUGHT_UP,
+    ClickJob,
+    Publisher,
+    StreamJob,
+    printer,
+)
 
 
 @dataclass(frozen=True)
@@ -24,7 +30,8 @@ class Launch:
 
     ``output`` is the job's folder; a job resumes from what it finds there. A ``live`` job runs a
     batch every five seconds until it is stopped. ``click_log`` is a stream, such as a Kafka topic,
-    to use in place of the source's log. ``lateness_ms`` bounds the state of jobs that keep any.
+    to use in place of the source's log. ``lateness_ms`` bounds the state of jobs that keep any,
+    and ``publish`` gets each batch's changes. A job refuses a setting that it would not honour.
     """
 
     output: str | None = None
@@ -32,11 +39,16 @@ class Launch:
     click_log: DataFrame | None = field(default=None, repr=False)
     files_per_batch: int | None = FILES_PER_BATCH
     lateness_ms: int | None = None
+    publish: Publisher | None = None
 
-    @property
-    def trigger(self) -> Trigger:
-        """When batches run, and whether the job ends."""
-        return EVERY_FIVE_SECONDS if self.live else UNTIL_CAUGHT_UP
+    def run(self, job: StreamJob, *streams: DataFrame) -> DataFrame:
+        """Run a job that was built with these settings, and return its result."""
+        for setting in ("lateness_ms", "publish"):
+            if getattr(self, setting) is not None and not hasattr(job, setting):
+                raise ValueError(f"{type(job).__name__} takes no {setting}")
+        if self.click_log is not None and not isinstance(job, ClickJob):
+            raise ValueError(f"{type(job).__name__} reads no click log")
+        return job.run(*streams, trigger=EVERY_FIVE_SECONDS if self.live else UNTIL_CAUGHT_UP)
 
     def log(self, spark: SparkSession, source: str) -> DataFrame:
         """The stream of ad click lines."""
@@ -54,19 +66,23 @@ CATCH_UP = Launch()
 
 def stream_ad_blacklist(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
     """Blacklist users who click one ad 100 times in a day, and stop counting their clicks."""
-    job = blacklists.Blacklist(spark, launch.output, lateness_ms=launch.lateness_ms)
+    job = blacklists.Blacklist(
+        spark, launch.output, lateness_ms=launch.lateness_ms, publish=launch.publish
+    )
     job.block(read_table(spark, source, "ad_blacklist"))
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_blacklist_stored_counters(
     spark: SparkSession, source: str, launch: Launch = CATCH_UP
 ) -> DataFrame:
     """Keep the blacklist from per-user counters that carry on from their stored values."""
-    job = blacklists.StoredCounterBlacklist(spark, launch.output)
+    job = blacklists.StoredCounterBlacklist(
+        spark, launch.output, lateness_ms=launch.lateness_ms, publish=launch.publish
+    )
     job.blacklist.add(read_table(spark, source, "ad_blacklist"))
     job.counters.seed(read_table(spark, source, "stored_user_counts"))
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_unblocked_clicks(
@@ -75,9 +91,7 @@ def stream_unblocked_clicks(
     """Pass on the click stream without blacklisted users, while the blacklist grows from it."""
     job = blacklists.UnblockedClicks(spark, launch.output)
     job.block(read_table(spark, source, "ad_blacklist"))
-    # The files of a backlog need not be in order of arrival, so one batch takes them all.
-    log = replace(launch, files_per_batch=None).log(spark, source)
-    return job.run(log, trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_blacklist_with_expiry(
@@ -85,29 +99,29 @@ def stream_blacklist_with_expiry(
 ) -> DataFrame:
     """Keep each user's periods on a blacklist whose blocks expire after 24 hours."""
     job = blacklists.ExpiringBlacklist(spark, launch.output)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_traffic_totals(
     spark: SparkSession, source: str, launch: Launch = CATCH_UP
 ) -> DataFrame:
     """Add each batch of clicks to the stored totals per day, area, city and ad."""
-    job = ad_totals.TrafficTotals(spark, launch.output)
+    job = ad_totals.TrafficTotals(spark, launch.output, launch.publish)
     job.counters.seed(read_table(spark, source, "stored_traffic_counts"))
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_area_top_ads(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
     """Publish a JSON document of the three most clicked ads for each day and area."""
-    job = ad_totals.AreaTopAds(spark, launch.output, launch.lateness_ms)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    job = ad_totals.AreaTopAds(spark, launch.output, launch.lateness_ms, launch.publish)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_click_trend(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
     """Keep the last minute's clicks in ten-second buckets; a live job also prints them."""
-    publish = (lambda windows: windows.show(_SHOWN_BUCKETS)) if launch.live else None
+    publish = launch.publish or (printer() if launch.live else None)
     job = ad_totals.ClickTrend(spark, launch.output, publish)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_hourly_close(
@@ -115,7 +129,7 @@ def stream_ad_hourly_close(
 ) -> DataFrame:
     """Close each hour's click totals ten minutes after it ends, and divert later clicks."""
     job = ad_totals.HourlyClose(spark, launch.output)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_trend_by_click_time(
@@ -123,13 +137,13 @@ def stream_ad_trend_by_click_time(
 ) -> DataFrame:
     """Keep each ad's clicks and users in sliding one-hour windows of click time."""
     job = ad_totals.AdTrend(spark, launch.output, lateness_ms=launch.lateness_ms)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_click_dedup(spark: SparkSession, source: str, launch: Launch = CATCH_UP) -> DataFrame:
     """Pass on each ad click exactly once, although the topic resends and redelivers records."""
     job = ad_events.DistinctClicks(spark, launch.output, launch.lateness_ms)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_click_bursts(
@@ -137,15 +151,15 @@ def stream_ad_click_bursts(
 ) -> DataFrame:
     """Detect bursts of rapid ad clicks by one user."""
     job = ad_events.ClickBursts(spark, launch.output)
-    return job.run(launch.log(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.log(spark, source))
 
 
 def stream_ad_assisted_orders(
     spark: SparkSession, source: str, launch: Launch = CATCH_UP
 ) -> DataFrame:
     """Pair each order with the ads that its user clicked in the hour before."""
-    job = ad_events.AssistedOrders(spark, launch.output, lateness_ms=launch.lateness_ms)
-    return job.run(launch.log(spark, source), launch.actions(spark, source), trigger=launch.trigger)
+    job = ad_events.AssistedOrders(spark, launch.output)
+    return launch.run(job, launch.log(spark, source), launch.actions(spark, source))
 
 
 def stream_hourly_hot_categories(
@@ -153,7 +167,7 @@ def stream_hourly_hot_categories(
 ) -> DataFrame:
     """Keep a ranking of the three hottest categories of every hour."""
     job = shop.HourlyHotCategories(spark, launch.output, lateness_ms=launch.lateness_ms)
-    return job.run(launch.actions(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.actions(spark, source))
 
 
 def stream_user_profile_upsert(
@@ -161,7 +175,7 @@ def stream_user_profile_upsert(
 ) -> DataFrame:
     """Keep one current profile row per user."""
     job = shop.UserProfiles(spark, read_table(spark, source, "city_info"), launch.output)
-    return job.run(launch.actions(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.actions(spark, source))
 
 
 def stream_unpaid_order_alerts(
@@ -169,7 +183,7 @@ def stream_unpaid_order_alerts(
 ) -> DataFrame:
     """Keep a list of ordered products that were not paid for within 30 minutes."""
     job = shop.UnpaidOrders(spark, launch.output, lateness_ms=launch.lateness_ms)
-    return job.run(launch.actions(spark, source), trigger=launch.trigger)
+    return launch.run(job, launch.actions(spark, source))
 
 
 def stream_daily_page_conversion(
@@ -180,4 +194,4 @@ def stream_daily_page_conversion(
 ) -> DataFrame:
     """Keep the daily single-hop conversion rates of the target page flow."""
     job = page_conversion.DailyPageConversion(spark, launch.output, parameters.flow)
-    return job.run(launch.actions(spark, source), trigger=launch.trigger)
+    return launch.run(job, within_dates(launch.actions(spark, source), parameters.dates))

@@ -10,6 +10,7 @@ from shoptrail.plans.flows import conversion_rate
 from shoptrail.plans.views import along_sessions, page_views
 from shoptrail.sinks.tables import AppendTable, KeyedTable, newest
 from shoptrail.streaming.job import StreamJob
+from shoptrail.workspace import cached
 
 _RATE_KEY = ["view_date", "from_page", "to_page"]
 _VIEW = ["session_id", "second", "page_id", "copies"]
@@ -70,14 +71,12 @@ class DailyPageConversion(StreamJob):
         self.day_ends.write(ends, batch_id)
 
         known = self._surroundings(batch_id)
-        rates = (
-            self._tally(known.unionByName(new.select(*_VIEW)), sign=1)
-            .unionByName(self._tally(known, sign=-1))
-            .unionByName(self.rates.read(before=batch_id).drop("conversion_rate"))
-            .groupBy(*_RATE_KEY)
-            .agg(F.sum("views").alias("views"), F.sum("hops").alias("hops"))
-        )
-        self.rates.write(rates.select("*", conversion_rate()), batch_id)
+        with_new = self._tally(known.unionByName(new.select(*_VIEW)), sign=1)
+        with cached(_summed(with_new.unionByName(self._tally(known, sign=-1)))) as differences:
+            changed = differences.where("views != 0 OR hops != 0")
+            stored = self.rates.lookup(changed.select(*_RATE_KEY), before=batch_id)
+            rates = _summed(changed.unionByName(stored.drop("conversion_rate")))
+            self.rates.write(rates.select("*", conversion_rate()), batch_id)
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -111,3 +110,7 @@ class DailyPageConversion(StreamJob):
                 (sign * (onward + between_copies)).alias("hops"),
             )
         )
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_RATE_KEY).agg(F.sum("views").alias("views"), F.sum("hops").alias("hops"))

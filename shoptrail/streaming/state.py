@@ -7,7 +7,6 @@ from shoptrail.functions.text import as_column
 from shoptrail.functions.times import HOUR_MS, period_start
 
 _CLOCK_ERROR_MS = HOUR_MS
-_SALTS = 256
 
 
 def expiring(
@@ -43,12 +42,3 @@ def sightings(stream: DataFrame, *key: str) -> DataFrame:
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-
-
-def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, for append mode, in which ``sightings`` cannot run.
-
-    A first pass under a salt thins out a flood of copies before they meet in one task.
-    """
-    salted = stream.withColumn("salt", F.floor(F.rand(seed=0) * _SALTS))
-    return salted.dropDuplicates().drop("salt").dropDuplicates()

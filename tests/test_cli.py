@@ -2,11 +2,15 @@
 
 import uuid
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import cli, workspace
 from shoptrail.session import build_session
+from shoptrail.sources.streams import stream_click_topic
+from shoptrail.streaming.job import StreamJob
 from tests.tables import action, line, log, write_tables
 
 
@@ -52,6 +56,61 @@ def test_a_stream_catches_up_and_resumes_from_its_folder(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "job" / "blacklist")).collect() == [("u", False)]
 
 
+def test_a_live_stream_runs_in_five_second_batches(run, tmp_path, monkeypatch):
+    writer = MagicMock()
+    monkeypatch.setattr(DataStreamWriter, "trigger", writer)
+    monkeypatch.setattr(StreamJob, "run", lambda job, log, trigger: job.start(log, trigger=trigger))
+    run("stream", "stream_ad_traffic_totals", "--output", tmp_path / "job", "--show", 0)
+    assert [call.kwargs for call in writer.call_args_list] == [{"processingTime": "5 seconds"}] * 2
+
+
+def test_a_topic_is_read_from_its_end_unless_told_otherwise(spark):
+    stub = MagicMock()
+    stream_click_topic(stub, "broker:9092", "clicks")
+    stream_click_topic(stub, "broker:9092", "clicks", {"startingOffsets": "earliest"})
+    stub.readStream.format.assert_called_with("kafka")
+    assert [call.kwargs for call in stub.readStream.format().options.call_args_list] == [
+        {"kafka.bootstrap.servers": "broker:9092", "subscribe": "clicks", "startingOffsets": start}
+        for start in ("latest", "earliest")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("stream_ad_traffic_totals", "--lateness-hours 1"),
+        ("stream_ad_click_bursts", "--print-rows 5"),
+        ("stream_user_profile_upsert", "--kafka broker:9092 clicks"),
+        ("stream_area_top_ads", "--kafka broker:9092 clicks --files-per-batch 5"),
+        ("stream_area_top_ads", "--kafka-option startingOffsets=earliest"),
+    ],
+)
+def test_a_stream_refuses_options_that_it_would_ignore(run, tmp_path, monkeypatch, name, options):
+    monkeypatch.setattr(cli, "stream_click_topic", MagicMock())
+    with pytest.raises(ValueError):
+        run("stream", name, "--output", tmp_path / "job", "--catch-up", *options.split())
+
+
+def test_a_stream_of_actions_takes_its_date_bounds(spark, run, tmp_path):
+    document = '{"startDate": "2024-03-11", "targetPageFlow": "8,9"}'
+    options = "--output", tmp_path / "job", "--catch-up", "--save", tmp_path / "out"
+    run("stream", "stream_daily_page_conversion", "--parameters", document, *options)
+    assert spark.read.parquet(str(tmp_path / "out")).collect() == [("2024-03-11", 8, 9, 1, 0, 0.0)]
+
+
+def test_the_hive_switch_picks_the_catalog(spark, monkeypatch):
+    catalogs = []
+
+    def get_or_create(builder):
+        catalogs.append(builder._options.get("spark.sql.catalogImplementation"))
+        return spark.newSession()
+
+    monkeypatch.setattr("pyspark.sql.SparkSession.Builder.getOrCreate", get_or_create)
+    for hive in (False, True):
+        build_session("test", hive)
+    assert catalogs == [None, "hive"]
+
+
 def test_a_job_that_stores_a_folder_must_be_told_where(run):
     with pytest.raises(SystemExit):
         run("job", "action_clean_load")

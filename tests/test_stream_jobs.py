@@ -1,8 +1,11 @@
 """What the streaming jobs do from one batch to the next."""
 
-import time
+import json
+import re
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from shoptrail.functions.times import DAY_MS, HOUR_MS
 from shoptrail.sinks.databases import CatalogDatabase
 from shoptrail.sources.streams import as_click_log, stream_table
 from shoptrail.streaming import ad_events, ad_totals, blacklists, page_conversion, shop
+from shoptrail.streaming.job import printer
 from tests.comparing import assert_same_rows
 from tests.tables import START_MS, action, at, deliver, frame, line, log
 
@@ -34,25 +38,41 @@ def feed(session, tmp_path):
     return run
 
 
-def test_a_running_blacklist_drops_users_listed_in_earlier_batches(session, tmp_path):
-    job = blacklists.Blacklist(session, limit=2)
+def test_a_running_blacklist_drops_users_as_soon_as_anyone_has_listed_them(session, tmp_path):
+    job = blacklists.Blacklist(session, str(tmp_path / "job"), limit=2)
     deliver(tmp_path, "ad_click_log", log([line(user="cheat")] * 2))
     lines = stream_table(session, str(tmp_path), "ad_click_log")
     counting, rejecting = job.start(lines, trigger=AT_ONCE)
     try:
         counting.processAllAvailable()
-        job.block(frame(session, "ad_blacklist", [("by_hand",)]))
+        by_hand = pa.table({"userid": ["by_hand"], "preexisting": [True]})
+        pq.write_table(by_hand, tmp_path / "job" / "blacklist" / "by_hand.parquet")
         later = [line(user=user, ad="2") for user in ("cheat", "by_hand", "honest")]
         deliver(tmp_path, "ad_click_log", log(later))
         counting.processAllAvailable()
-        counters = counting.lastProgress.stateOperators[0].numRowsTotal
     finally:
         counting.stop()
         rejecting.stop()
-    assert counters == 2
+    counters = job.counters.read().drop("click_date").collect()
+    assert_same_rows(counters, [("1", "cheat", 2), ("2", "honest", 1)])
     assert_same_rows(job.result().collect(), [("cheat", False), ("by_hand", True)])
 
 
+def test_a_blacklist_too_large_to_broadcast_shuffles_no_raw_click(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliver(tmp_path, "ad_click_log", log([line()]))
+    queries = blacklists.Blacklist(session).start(
+        stream_table(session, str(tmp_path), "ad_click_log"), trigger={"availableNow": True}
+    )
+    for query in queries:
+        query.awaitTermination()
+    queries[0].explain()
+    shuffled = re.findall(r"Exchange .*\n(.*)", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "partial_count" in shuffled[0]
+
+
 def test_stored_counters_stop_once_their_user_is_listed(session, feed):
     job = blacklists.StoredCounterBlacklist(session, limit=3)
     job.counters.seed(frame(session, "stored_user_counts", [("2024-03-10", "1", "u", 2)]))
@@ -61,31 +81,97 @@ def test_stored_counters_stop_once_their_user_is_listed(session, feed):
     assert job.counters.read().collect() == [("2024-03-10", "1", "u", 3)]
 
 
-def test_malformed_lines_are_set_aside_in_five_second_batches(session, tmp_path):
+def test_malformed_lines_are_set_aside(session, feed):
     job = ad_totals.TrafficTotals(session)
-    deliver(tmp_path, "ad_click_log", log([line(), "made up", None]))
-    queries = job.start(stream_table(session, str(tmp_path), "ad_click_log"))
-    try:
-        deadline = time.monotonic() + 120
-        while not all(query.lastProgress for query in queries) and time.monotonic() < deadline:
-            time.sleep(0.2)
-        assert all(query.isActive for query in queries)
-    finally:
-        for query in queries:
-            query.stop()
+    feed(job, log([line(), "made up", None]))
     assert job.result().collect() == [("2024-03-10", "North", "Aby", "1", 1)]
     rejected = job.quarantine().select("value", "reject_reason").collect()
     assert_same_rows(rejected, [("made up", "too_few_fields"), (None, "empty")])
 
 
-def test_the_trend_publishes_changed_windows_whole_and_in_order(session, feed):
+def test_a_backlog_of_unordered_files_is_judged_in_steps_that_survive_a_failure(session, tmp_path):
+    for minute in (3, 0, 2, 1):
+        clicks = [line(user="cheat"), line(user=f"honest{minute}")]
+        deliver(tmp_path, "ad_click_log", log(clicks, 2 * minute, arrival=60_000 * minute))
+    lines = stream_table(session, str(tmp_path), "ad_click_log", files_per_batch=2)
+    job = blacklists.UnblockedClicks(session, limit=2, step_rows=3)
+    write, steps = job.passed.write, []
+
+    def write_or_fail(rows, step):
+        steps.append(step)
+        if steps == [0, 1]:
+            raise OSError("planned failure")
+        write(rows, step)
+
+    job.passed.write = write_or_fail
+    with pytest.raises(OSError):
+        job.run(lines)
+    assert sorted(row.log_offset for row in job.run(lines).collect()) == [0, 1, 2, 3, 5, 7]
+    assert steps == [0, 1, 1, 2]
+
+
+def test_the_trend_publishes_changed_and_ended_windows_whole_and_in_order(session, feed):
     published = []
-    job = ad_totals.ClickTrend(session, publish=lambda windows: published.append(windows.collect()))
+    job = ad_totals.ClickTrend(session, publish=lambda rows, _: published.append(rows.collect()))
     feed(job, log([line(0)]))
     feed(job, log([line(30_000), line(-10_000)], arrival=40_000))
-    assert published[1] == sorted(published[1]) and published[1][0].window_start_ms == START_MS
-    first_window = [row.bucket for row in published[1] if row.window_start_ms == START_MS]
-    assert first_window == [at(-10), at(0), at(30)]
+    assert published[1] == sorted(published[1])
+    open_window = [row.bucket for row in published[1] if row.window_start_ms == START_MS]
+    assert open_window == [at(-10), at(0), at(30)]
+    finished = [[row.window_start_ms for row in rows if row.finished] for rows in published]
+    assert finished == [[], [START_MS - 40_000, START_MS - 20_000]]
+
+
+@pytest.mark.parametrize(("rows", "printed"), [(None, 210), (10, 10)])
+def test_the_printed_trend_is_whole_unless_the_caller_cuts_it(session, feed, capsys, rows, printed):
+    seventy_buckets = log(map(line, range(0, -700_000, -10_000)))
+    feed(ad_totals.ClickTrend(session, publish=printer(rows)), seventy_buckets)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == printed and json.loads(lines[0])["bucket"] == at(-690)
+
+
+@pytest.mark.parametrize(
+    ("kind", "changed"),
+    [
+        (ad_totals.TrafficTotals, ("North", "Aby", "1", 3)),
+        (ad_totals.AreaTopAds, ("North", "top3_ads_per_day:2024-03-10", '{"1":3}')),
+        (blacklists.Blacklist, ("1", "u", 3, False)),
+        (blacklists.StoredCounterBlacklist, ("1", "u", 3, False)),
+    ],
+)
+def test_changes_are_published_as_absolute_values_also_in_a_replay(session, feed, kind, changed):
+    published = []
+
+    def publish(rows, batch_id):
+        published.append((batch_id, rows.collect()))
+        if len(published) == 2:
+            raise OSError("planned failure")
+
+    job = kind(session, publish=publish)
+    feed(job, log([line(), line(), line(user="other", area="South")]))
+    with pytest.raises(Exception, match="planned failure"):
+        feed(job, log([line()]))
+    feed(job, [])
+    assert published[1] == published[2] == (1, [("2024-03-10", *changed)])
+
+
+def test_each_click_and_order_is_stored_once_and_matched_whichever_comes_first(session, tmp_path):
+    job = ad_events.AssistedOrders(session)
+    order = action(60, user_id=7, order_category_ids="1")
+    for clicks in ([line(user="7")] * 3, [line(user="7"), line(-1, user="7")]):
+        deliver(tmp_path, "ad_click_log", log(clicks))
+        deliver(tmp_path, "user_visit_action", [order] * 2)
+        tables = "ad_click_log", "user_visit_action"
+        matches = job.run(*[stream_table(session, str(tmp_path), table) for table in tables])
+    assert sorted(row.lag_ms for row in matches.collect()) == [60_000, 60_001]
+    assert job.events.read().count() == 3
+
+
+def test_a_batch_writes_only_the_rates_that_it_changes(session, feed):
+    job = page_conversion.DailyPageConversion(session, flow=[1, 2])
+    feed(job, [action(0, 1), action(1, 2)], "user_visit_action")
+    assert len(feed(job, [action(86_400, 1)], "user_visit_action")) == 2
+    assert job.rates.rows_of(1).collect() == [("2024-03-11", 1, 2, 1, 0, 0.0)]
 
 
 def test_clicks_after_the_close_go_to_the_side_output(session, feed):

@@ -70,6 +70,27 @@ def test_folders_are_merged_as_they_pile_up(spark, counters, monkeypatch):
     assert content(counters().read()) == wanted
 
 
+def test_only_a_table_with_a_torn_manifest_is_listed(spark, counters, tmp_path, monkeypatch):
+    for batch_id in (0, 1):
+        counters().write(rows(spark, a=1), batch_id)
+    with monkeypatch.context() as patch:
+        patch.delattr(tables, "finished_subfolders")
+        counters().write(rows(spark, a=1), 2)
+        assert content(counters().read()) == {"a": 3}
+    (tmp_path / "counters" / "_manifest").write_bytes(b"\x00\x40batches_0")
+    assert content(counters().read()) == {"a": 3}
+
+
+def test_a_lookup_hands_its_few_keys_to_the_scan(spark, tmp_path, capsys):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(3):
+        table.write(rows(spark, a=batch_id), batch_id)
+    found = table.lookup(rows(spark, a=2).select("total"))
+    assert found.select("key", "total").collect() == [("a", 2)]
+    found.explain("formatted")
+    assert "EqualTo(total,2)" in capsys.readouterr().out
+
+
 def test_an_upsert_keeps_the_latest_value(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, total=newest)
     table.write(rows(spark, a=9, b=1), 0)
