@@ -3,6 +3,8 @@
 Every stage takes what the one before it kept. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shoptrail.llm.language_id import keep_identified, train_language_model
 from shoptrail.llm.reports import packing_plan
 from shoptrail.llm.staging import staging
 from shoptrail.llm.substring_dedup import drop_repeated_spans
+from shoptrail.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = store(stage(spark, docs, sf_dir))
         # Packing stores its pieces, so its result no longer needs the tables in between.
         return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="a folder with documents.parquet, or catalog:DATABASE")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
