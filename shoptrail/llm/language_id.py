@@ -32,6 +32,7 @@ FAMILIES = {
 }
 
 _HASH_BITS = 14
+_MULTIPLIER = np.uint32(0x9E3779B1)
 _LONGEST_GRAM = 4
 _CHARACTERS_AT_ONCE = 1 << 20
 _EXCERPT_CHARACTERS = 24
@@ -139,10 +140,10 @@ def _profile(text: str, letters: np.ndarray) -> Sparse | None:
         is_letter = letters.take(codes)
         seen_letter |= is_letter.any()
         codes = (codes * is_letter)[np.append(True, is_letter[1:] | is_letter[:-1])]
-        grams = np.ones(len(codes) + 1, np.uint32)
-        for order in range(_LONGEST_GRAM):
-            grams = (grams[:-1] + codes[order:]) * np.uint32(0x9E3779B1)
-            counts += np.bincount(grams >> 32 - _HASH_BITS, minlength=len(counts))
+        grams = [codes * _MULTIPLIER]
+        for last in range(1, _LONGEST_GRAM):
+            grams.append((grams[-1][:-1] + codes[last:] + last) * _MULTIPLIER)
+        counts += np.bincount(np.concatenate(grams) >> 32 - _HASH_BITS, minlength=len(counts))
     if not seen_letter:
         return None
     positions = np.flatnonzero(counts > 0)
