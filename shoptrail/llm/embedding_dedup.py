@@ -26,6 +26,7 @@ from shoptrail.workspace import materialise_sized
 Pairs = tuple[np.ndarray, np.ndarray]
 
 _CELLS_AT_ONCE = 1 << 20
+_MAX_TASKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,9 @@ def _build_graphs(nodes: DataFrame, shards: int, settings: IndexSettings) -> Dat
         }
 
     dealt = nodes.withColumns({"dimensions": F.size("vector"), "lot": F.xxhash64("vector")})
+    dealt = dealt.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     return map_groups(
-        dealt.withColumn("shard", F.pmod("lot", F.lit(shards))).groupBy("dimensions", "shard"),
+        dealt.repartitionById(shards, "shard").groupBy("dimensions", "shard"),
         build,
         "dimensions int, shard int, node long, copies long, place int, vector array<double>,"
         " neighbours array<array<int>>",
@@ -121,10 +123,12 @@ def _query_every_shard(
     """Per pair of shards and linked ``node``: its ``links`` there, and a ``root`` it leads to."""
     paired = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     ends = {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
-    # The work of a pair is far greater than its bytes suggest, so Spark must not merge these tasks.
-    tasks = paired.withColumns(ends).repartition(min(shards**2 * 2, 1 << 16), *ends)
+    # The work of a pair is far greater than its bytes suggest, so the pairs are dealt out evenly.
+    tasks = min(shards * (shards + 1) // 2, _MAX_TASKS)
+    task = F.expr(f"int((high * (high + 1L) div 2 + low) % {tasks})")
+    paired = paired.withColumns(ends).withColumn("task", task).repartitionById(tasks, "task")
     return map_groups(
-        tasks.groupBy("dimensions", *ends),
+        paired.groupBy("task", "dimensions", *ends),
         partial(_link_shards, threshold=threshold, settings=settings),
         "node long, links long, root long",
     )
@@ -185,7 +189,10 @@ class _Shard:
             np.add.at(expected, query, 1)
         while True:
             (query, _), crowded = self._search(audit, beam)
-            if (~crowded[query]).sum() >= self._settings.min_recall * expected[~crowded].sum():
+            found = np.where(crowded, expected, np.bincount(query, minlength=len(audit)))
+            # Every query weighs the same, or one near a dense cluster would decide for all.
+            recalls = found[expected > 0] / expected[expected > 0]
+            if recalls.sum() >= self._settings.min_recall * len(recalls):
                 return self._search(queries, beam)
             # From here on a search would compare more vectors than the shard has.
             if (beam := 2 * beam) * self._settings.degree > len(self.vectors):
