@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
-
 
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
-    """Consecutive parts of a batch, each a single row or at most ``SLICE_BYTES`` large."""
-    if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from slices(batch[: len(batch) // 2])
-        yield from slices(batch[len(batch) // 2 :])
+def slices(batch: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive parts of a batch, each a single row or at most ``slice_bytes`` large."""
+    if len(batch) > 1 and batch.nbytes > slice_bytes:
+        yield from slices(batch[: len(batch) // 2], slice_bytes)
+        yield from slices(batch[len(batch) // 2 :], slice_bytes)
     elif len(batch):
         yield batch
 
 
 def with_batch_results(
-    rows: DataFrame, function: Callable[..., pa.StructArray], schema: str, *inputs: Column
+    rows: DataFrame,
+    function: Callable[..., pa.StructArray],
+    schema: str,
+    *inputs: Column,
+    slice_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` makes from one Arrow array per input.
 
@@ -39,8 +41,10 @@ def with_batch_results(
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield function(*part.flatten())
+        # Spark keeps idle workers, which should not sit on the memory of their last task.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that a later filter on the results is not answered by computing them twice.
     call = compute.asNondeterministic()(F.struct(*inputs))

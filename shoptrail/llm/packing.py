@@ -19,6 +19,8 @@ from shoptrail.llm.token_ids import TextEncoder
 from shoptrail.workspace import materialise_sized
 
 _PIECES = "pieces array<struct<start: long, length: long, ids_crc32: long, ids: array<int>>>"
+# The more text is encoded at once, the smaller the share of its words that are distinct.
+_SLICE_BYTES = 12 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int) -> DataFrame:
@@ -29,11 +31,11 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int)
     little-endian 32-bit numbers. A null or empty text is one piece with ``end_id`` alone, and every
     repeat of a row has pieces of its own.
     """
-    encoder = TextEncoder(docs.sparkSession, tokenizer)
+    encoder = TextEncoder(tokenizer)
     result_type = pa.struct(arrow_schema(_PIECES))
 
-    def pieces_of(ids: np.ndarray) -> tuple:
-        ids = np.append(ids, end_id).astype("<i4")
+    def pieces_of(encoded: pa.ListScalar) -> tuple:
+        ids = np.append(encoded.values, end_id).astype("<i4")
         parts = [(start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
         return ([(start, len(part), zlib.crc32(part), part) for start, part in parts],)
 
@@ -41,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int)
         return pa.array(list(map(pieces_of, encoder.encode(texts))), result_type)
 
     return (
-        with_batch_results(docs, cut, _PIECES, whole_text())
+        with_batch_results(docs, cut, _PIECES, whole_text(), slice_bytes=_SLICE_BYTES)
         .select("doc_id", F.posexplode("pieces").alias("piece", "content"))
         .select("doc_id", "piece", "content.*")
     )

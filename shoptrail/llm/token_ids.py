@@ -1,72 +1,92 @@
 """Token ids of whole texts from a ``tokenizers`` definition."""
 
+from collections.abc import Callable
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
+
+from shoptrail.llm.batches import list_array
 
-from shoptrail.llm.batches import offsets_of, ranges
+Encode = Callable[[pa.Array], pa.ListArray]
 
-_CACHED_WORDS = 750_000
 _WORDS_PER_CALL = 256
+# Letters that need no normalisation beyond A to Z, and between which no word ends.
+_LETTERS = "[A-Za-zß-öø-ÿ]+"
+_PROBE = " One\tof\nTHE\vbest,\fisn't\rit?  Größe été. (x-1) 12 34 $5 世界 "
 
 
 class TextEncoder:
     """Encodes without adding special tokens, and never truncates or pads.
 
-    If the tokenizer drops white space, a text's ids are those of its words end to end. A word is
-    then encoded once and remembered, which is several times faster and gives the same ids.
+    A lower-casing BPE with word ends encodes each word on its own. For such a tokenizer, each
+    distinct word of a batch is encoded once, and plain words skip the normaliser. That gives the
+    same ids many times faster. Any other tokenizer is given the texts whole.
     """
 
-    def __init__(self, spark: SparkSession, definition: bytes):
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._by_word = _drops_white_space(tokenizer)
-        # A worker holds on to a broadcast value, so its cache serves all the tasks that it runs.
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._cache = spark.sparkContext.broadcast({})
+    def __init__(self, definition: bytes):
+        self._whole = Tokenizer.from_buffer(definition)
+        self._whole.no_truncation()
+        self._whole.no_padding()
+        self._bare = Tokenizer(self._whole.model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.CharDelimiterSplit(" "),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+        self.goes_by_word = False
+        if suffix := getattr(self._whole.model, "end_of_word_suffix", None):
+            tokens = map(self._whole.id_to_token, range(self._whole.get_vocab_size()))
+            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+            probe = pa.array([_PROBE])
+            self.goes_by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The 32-bit ids of each text."""
-        if not self._by_word:
-            tokenizer = self._tokenizer.value
-            return [np.array(_ids(tokenizer, text), np.int32) for text in texts.to_pylist()]
-        fields = pc.ascii_split_whitespace(texts)
-        words = fields.flatten().dictionary_encode()
-        packed = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        uses = words.indices.to_numpy()
-        places = ranges(offsets_of(sizes)[uses], sizes[uses])
-        ids = np.frombuffer(b"".join(packed), np.int32)[places]
-        word_bounds = offsets_of(fields.value_lengths().to_numpy())
-        return np.split(ids, offsets_of(sizes[uses])[word_bounds[1:-1]])
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        tokenizer, cache = self._tokenizer.value, self._cache.value
-        unknown = list(set(words).difference(cache))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            cache.update(zip(some, [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
-        packed = list(map(cache.get, words))
-        # Frequent words turn up early, so the newest entries are the ones to give up.
-        for _ in range(len(cache) - _CACHED_WORDS):
-            cache.popitem()
-        return packed
+        return self._encode_by_word(texts) if self.goes_by_word else self._encode_whole(texts)
 
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        ids = [_ids(self._whole, text) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
 
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        def encode_parts(parts: pa.Array) -> pa.ListArray:
+            return self._encode_matching(parts, f"^{_LETTERS}$", self._encode_bare)
+
+        def encode_simple(words: pa.Array) -> pa.ListArray:
+            apart = pc.replace_substring_regex(pc.ascii_lower(words), "[[:punct:]]+", r" \0")
+            return _word_by_word(apart, encode_parts)
+
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            return self._encode_matching(words, f"^{_LETTERS}[[:punct:]]*$", encode_simple)
+
+        return _word_by_word(texts, encode_words)
 
+    def _encode_matching(self, words: pa.Array, pattern: str, shortcut: Encode) -> pa.ListArray:
+        """Encode the words that match by the shortcut, and the others whole."""
+        fits = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        both = [shortcut(words.filter(fits)), self._encode_whole(words.filter(~fits))]
+        places = np.where(fits, np.cumsum(fits), fits.sum() + np.cumsum(~fits)) - 1
+        return pa.concat_arrays(both).take(places)
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.content.split() != [token.content] for token in added):
-        return False
-    words = ["One", "of", "the", "12", "34", "'s", "(x),", "é"]
-    apart = [token for word in words for token in _ids(tokenizer, word)]
-    return all(_ids(tokenizer, space.join(["", *words, ""])) == apart for space in "\t\n\v\f\r ")
+    def _encode_bare(self, words: pa.Array) -> pa.ListArray:
+        words = words.to_numpy(zero_copy_only=False)
+        calls = np.array_split(words, len(words) // _WORDS_PER_CALL + 1)
+        ids = chain.from_iterable(_ids(self._bare, " ".join(some)) for some in calls)
+        ids = np.fromiter(ids, np.int32)
+        return list_array(ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
+
+
+def _word_by_word(texts: pa.Array, encode: Encode) -> pa.ListArray:
+    """Encode the texts' distinct words, and put each text together from them."""
+    fields = pc.ascii_split_whitespace(texts)
+    words = fields.values.dictionary_encode()
+    per_word = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(per_word.offsets.take(fields.offsets), per_word.values)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

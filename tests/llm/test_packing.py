@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,12 +14,14 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm import bins, reports
 from shoptrail.llm.packing import pack_pieces, packed_sequences, token_pieces
+from shoptrail.llm.token_ids import TextEncoder
 from shoptrail.llm.vocabularies import read_vocabulary
 from tests.brute_force import grouped
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_rows
 
 AWKWARD_TEXTS = ["it 's ΟΔΟΣ e \u0301 12 3", "a<|endoftext|>b <|endoftext|>", "İ\x1cx\u3000y\u00a0"]
+FRAGMENTS = [*"asStÉéßÿ1'.,<= \n\x00\x1c\x85\u0301\u0338Σ", "<|endoftext|>", "<|EndOfText|>"]
 
 
 def plain_pieces(rows, definition: bytes, capacity: int) -> list[tuple]:
@@ -57,6 +60,20 @@ def test_swaps_empty_bins_that_best_fit_leaves():
     assert len(bins.pack(sizes, 4_096)) < 1.02 * sum(sizes) / 4_096
 
 
+@pytest.fixture(scope="module")
+def encoder_and_library():
+    definition = read_vocabulary(reports.PACKING_TOKENIZER)
+    return TextEncoder(definition), Tokenizer.from_buffer(definition)
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_encoding_word_by_word_gives_the_library_s_ids(encoder_and_library, texts):
+    encoder, library = encoder_and_library
+    wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.goes_by_word and encoder.encode(pa.array(texts)).to_pylist() == wanted
+
+
 def test_the_sample_is_encoded_as_by_the_library_and_packed_tightly(session, sample):
     rows = sample_rows(sample, "documents", "doc_id", "text")
     wanted = [
