@@ -26,8 +26,8 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """The ``key`` of a document. Rows that agree in id and text share it."""
-    version = F.xxhash64("text").alias("version")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version).alias("key")
+    # With the very type that a stored key has, a join needs no cast and so no shuffle of its own.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")
 
 
 def key_order() -> Column:
