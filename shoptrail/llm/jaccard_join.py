@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import list_array, with_batch_results
+from shoptrail.llm.components import linked_groups
 from shoptrail.llm.corpus import document_key, keep_documents, key_order, whole_text
 from shoptrail.llm.shingles import SIGNATURE_WORDS, ordered_sets
 from shoptrail.llm.staging import staging
-from shoptrail.operators.graph import connected_components
 from shoptrail.workspace import Store, materialise_sized
 
 
@@ -134,8 +134,7 @@ class _Join:
         while not (entries := self._open_buckets(entries)).isEmpty():
             links = self._store(self._verified(self._candidates(entries, F.lit(wave))))
             if not links.isEmpty():
-                connected = connected_components(links.select("a", "b").union(components))
-                components = self._store(connected.select("node", "component"))
+                components = linked_groups(links.select("a", "b").union(components), self._store)
             entries = (
                 entries.where(F.col("members") > wave)
                 .drop("component", "members", "largest")
