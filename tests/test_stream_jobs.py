@@ -81,6 +81,21 @@ def test_stored_counters_stop_once_their_user_is_listed(session, feed):
     assert job.counters.read().collect() == [("2024-03-10", "1", "u", 3)]
 
 
+def test_a_batch_of_the_blacklist_reads_no_earlier_counters(session, tmp_path):
+    for number in range(5):
+        deliver(tmp_path, "ad_click_log", log([line()], number))
+    job = blacklists.Blacklist(session, limit=5)
+    scan, scanned = job.counters._scan, []
+
+    def noted_scan(folders):
+        scanned.append([folder.first for folder in folders])
+        return scan(folders)
+
+    job.counters._scan = noted_scan
+    listed = job.run(stream_table(session, str(tmp_path), "ad_click_log", files_per_batch=1))
+    assert listed.collect() == [("u", False)] and scanned == [[0], [1], [2], [3], [4]]
+
+
 def test_malformed_lines_are_set_aside(session, feed):
     job = ad_totals.TrafficTotals(session)
     feed(job, log([line(), "made up", None]))
