@@ -34,7 +34,7 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     )
 
 
-TEMPLATES = {
+_WORDINGS = {
     "AGPL-3.0": _gnu("Affero General", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -85,3 +85,7 @@ TEMPLATES = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+TEMPLATES = {
+    name: (f"SPDX-License-Identifier: {name}", *texts) for name, texts in _WORDINGS.items()
+}
