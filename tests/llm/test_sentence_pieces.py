@@ -15,6 +15,9 @@ from tests.llm.corpora import ODD_DOCUMENTS, documents, sample_rows
 
 # Characters that a map composes, expands, deletes or turns into spaces.
 AWKWARD = st.text(" \t\n\x00\x01\u00a0\u3000\u200b▁aeA\u0301\u0323\u0302ﬁ㍿ｶﾞ¨ﷺ\u1100\u1161\u11a8😀")
+# Fields to append to a model file: a trainer setting, and a user-defined piece.
+SPACE_AS_SUFFIX = b"\x12\x03\xc0\x01\x01"
+PROTECTED_SYMBOL = b"\x0a\x07\x0a\x03" + "㍿".encode() + b"\x18\x04"
 
 
 def with_compatibility_map(model: bytes, trims: bool) -> bytes:
@@ -34,10 +37,12 @@ def model() -> bytes:
     return read_vocabulary(reports.PIECE_MODEL)
 
 
-@pytest.fixture(scope="module", params=["own", "mapped", "mapped and trimmed"])
+@pytest.fixture(scope="module", params=["own", "mapped", "trimmed", "trimmed, extended"])
 def codec_and_library(request, model):
     if request.param != "own":
         model = with_compatibility_map(model, trims="trimmed" in request.param)
+    if "extended" in request.param:
+        model += SPACE_AS_SUFFIX + PROTECTED_SYMBOL
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
