@@ -9,10 +9,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import with_row_results
+from shoptrail.llm.batches import map_groups, with_row_results
 from shoptrail.llm.corpus import whole_text
 from shoptrail.llm.svm import PairwiseMachines, Sparse
 from shoptrail.operators.ranking import top_per_group
@@ -32,6 +33,7 @@ FAMILIES = {
 }
 
 _HASH_BITS = 14
+_FEATURES = 1 << _HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LONGEST_GRAM = 4
 _CHARACTERS_AT_ONCE = 1 << 20
@@ -42,7 +44,7 @@ _EXCERPT_CHARACTERS = 24
 class LanguageModel:
     """The machines that pick a family, and those that pick a language within each family."""
 
-    families: PairwiseMachines
+    families: PairwiseMachines | None
     languages: dict[str, PairwiseMachines]
 
     def predict(self, vector: Sparse) -> tuple[str, float]:
@@ -69,19 +71,21 @@ def train_language_model(
 
     schema = "vectors array<struct<positions: array<smallint>, values: array<float>>>"
     sample = with_row_results(_sample(labelled, max_documents), vectors_of, schema, whole_text())
-    rows = sample.select("lang", "rank", F.inline("vectors")).toArrow()
-    rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    vectors = zip(rows["positions"].to_numpy(), rows["values"].to_numpy())
-
-    family_of = {code: family for family, codes in families.items() for code in codes}
-    members: dict[str, list] = {}
-    for language, vector in zip(rows["lang"].to_pylist(), vectors):
-        members.setdefault(family_of.get(language, language), []).append((language, vector))
-    by_family = [(family, vector) for family in members for _, vector in members[family]]
-    return LanguageModel(
-        PairwiseMachines.fit(by_family, 1 << _HASH_BITS),
-        {family: PairwiseMachines.fit(members[family], 1 << _HASH_BITS) for family in members},
+    family = F.col("lang")
+    for name, codes in families.items():
+        family = F.when(F.col("lang").isin(*codes), name).otherwise(family)
+    # Every example teaches two steps: the choice of a family, and the choice within its own.
+    steps = F.array(
+        F.struct(F.lit(None).alias("within"), family.alias("label")),
+        F.struct(family.alias("within"), F.col("lang").alias("label")),
     )
+    examples = sample.select("lang", "rank", "vectors", F.inline(steps)).groupBy("within")
+    fitted = map_groups(examples, _fit_step, "within string, labels array<string>, weights binary")
+    machines = {
+        within: PairwiseMachines(labels, np.frombuffer(weights, np.float32).reshape(-1, _FEATURES))
+        for within, labels, weights in fitted.collect()
+    }
+    return LanguageModel(machines.pop(None, None), machines)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,6 +127,17 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     return usable.join(F.broadcast(winners), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
 
 
+def _fit_step(rows: pa.Table) -> dict:
+    """Fit one step's machines to its part of the sample, taken in a fixed order."""
+    rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    vectors = rows["vectors"].combine_chunks()
+    labels = rows["label"].take(vectors.value_parent_indices()).to_pylist()
+    parts = [part.to_numpy(zero_copy_only=False) for part in vectors.flatten().flatten()]
+    step = PairwiseMachines.fit(list(zip(labels, zip(*parts))), _FEATURES)
+    weights = step.weights.tobytes()
+    return {"within": rows["within"][:1], "labels": [step.labels], "weights": [weights]}
+
+
 def _letters() -> np.ndarray:
     """For every code point, whether it is a letter."""
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
@@ -133,7 +148,7 @@ def _profile(text: str, letters: np.ndarray) -> Sparse | None:
 
     Letters are lower-cased, and every run of other characters counts as one blank.
     """
-    counts, seen_letter = np.zeros(1 << _HASH_BITS, np.int64), False
+    counts, seen_letter = np.zeros(_FEATURES, np.int64), False
     for start in range(0, len(text), _CHARACTERS_AT_ONCE):
         stretch = f" {text[start : start + _CHARACTERS_AT_ONCE].lower()} "
         codes = np.frombuffer(stretch.encode("utf-32-le"), np.uint32)

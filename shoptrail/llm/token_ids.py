@@ -1,6 +1,7 @@
 """Token ids of whole texts from a ``tokenizers`` definition."""
 
 from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -27,27 +28,42 @@ class TextEncoder:
     """
 
     def __init__(self, definition: bytes):
-        self._whole = Tokenizer.from_buffer(definition)
-        self._whole.no_truncation()
-        self._whole.no_padding()
-        self._bare = Tokenizer(self._whole.model)
-        self._bare.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.CharDelimiterSplit(" "),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
-        )
-        self.goes_by_word = False
-        if suffix := getattr(self._whole.model, "end_of_word_suffix", None):
-            tokens = map(self._whole.id_to_token, range(self._whole.get_vocab_size()))
-            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
-            probe = pa.array([_PROBE])
-            self.goes_by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
+        # Only this travels to the tasks, which build the tokenizers when they first need them.
+        self._definition = definition
+
+    @cached_property
+    def goes_by_word(self) -> bool:
+        """Whether the tokenizer allows the shortcut."""
+        if not getattr(self._whole.model, "end_of_word_suffix", None):
+            return False
+        probe = pa.array([_PROBE])
+        return self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The 32-bit ids of each text."""
         return self._encode_by_word(texts) if self.goes_by_word else self._encode_whole(texts)
 
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _bare(self) -> Tokenizer:
+        at_spaces = pre_tokenizers.CharDelimiterSplit(" ")
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer = Tokenizer(self._whole.model)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        return tokenizer
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix = self._whole.model.end_of_word_suffix
+        tokens = map(self._whole.id_to_token, range(self._whole.get_vocab_size()))
+        return np.array([token.endswith(suffix) for token in tokens])
+
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         ids = [_ids(self._whole, text) for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
