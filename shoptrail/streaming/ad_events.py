@@ -8,12 +8,12 @@ from shoptrail.operators.runs import assign_runs, spans_of
 from shoptrail.plans.attribution import account_clicks, account_orders
 from shoptrail.sinks.tables import AppendTable, LedgerTable
 from shoptrail.sources.clicks import CLICK_FIELDS, TEXT_FIELDS
-from shoptrail.streaming.job import ClickJob
+from shoptrail.streaming.job import OnePassClickJob, TwoPassClickJob
 from shoptrail.streaming.state import expiring, sightings
 from shoptrail.workspace import cached
 
 
-class DistinctClicks(ClickJob):
+class DistinctClicks(TwoPassClickJob):
     """Each click exactly once, although the topic resends and redelivers records."""
 
     def __init__(
@@ -35,7 +35,7 @@ class DistinctClicks(ClickJob):
         return self.clicks.read()
 
 
-class ClickBursts(ClickJob):
+class ClickBursts(OnePassClickJob):
     """Runs of rapid clicks by one user that are long enough to be a burst.
 
     A late click can join two runs, so short runs are stored too, with a row for each of their ads.
@@ -112,7 +112,7 @@ class ClickBursts(ClickJob):
         )
 
 
-class AssistedOrders(ClickJob):
+class AssistedOrders(TwoPassClickJob):
     """Each order paired with the ads that its user clicked shortly before.
 
     Either side of a match may come first, so each distinct click and order is stored once. A batch

@@ -16,12 +16,12 @@ from shoptrail.plans.ad_traffic import (
 from shoptrail.sinks.tables import AppendTable, KeyedTable, newest
 from shoptrail.sources.clicks import CLICK_FIELDS
 from shoptrail.sources.schemas import SCHEMAS
-from shoptrail.streaming.job import ClickJob, Publisher
+from shoptrail.streaming.job import OnePassClickJob, Publisher, TwoPassClickJob
 from shoptrail.streaming.state import expiring, sightings
 from shoptrail.workspace import cached
 
 
-class TrafficTotals(ClickJob):
+class TrafficTotals(OnePassClickJob):
     """Clicks per day, area, city and ad. Each batch's counts are added to the stored counters.
 
     ``publish`` gets the counters that a batch changed.
@@ -44,7 +44,7 @@ class TrafficTotals(ClickJob):
         return self.counters.read()
 
 
-class AreaTopAds(ClickJob):
+class AreaTopAds(TwoPassClickJob):
     """One JSON document per day and area with its three most clicked ads.
 
     Spark keeps the running counts and hands over those that a batch changed. Counts only rise, so
@@ -87,7 +87,7 @@ class AreaTopAds(ClickJob):
         return self.documents.read()
 
 
-class ClickTrend(ClickJob):
+class ClickTrend(OnePassClickJob):
     """The clicks of the last minute in ten-second buckets, for a window every twenty seconds.
 
     Counts add up, so the job needs no state. After each batch ``publish`` gets the windows that the
@@ -129,7 +129,7 @@ class ClickTrend(ClickJob):
         return windows.withColumn("finished", start <= finished_now)
 
 
-class HourlyClose(ClickJob):
+class HourlyClose(OnePassClickJob):
     """Clicks per hour and ad, split by whether they arrived before the hour was closed.
 
     Only a click's own two times decide, never a watermark, so a replay gives the same books. The
@@ -168,7 +168,7 @@ class HourlyClose(ClickJob):
         return self.totals.read()
 
 
-class AdTrend(ClickJob):
+class AdTrend(TwoPassClickJob):
     """Each ad's clicks and exact distinct users in sliding windows of click time.
 
     The state has a key per window, ad and user, so a popular ad is spread over all tasks. A key

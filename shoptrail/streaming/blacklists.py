@@ -16,9 +16,10 @@ from shoptrail.streaming.backlog import STEP_ROWS, Backlog
 from shoptrail.streaming.job import (
     EVERY_FIVE_SECONDS,
     UNTIL_CAUGHT_UP,
-    ClickJob,
+    OnePassClickJob,
     Publisher,
     Trigger,
+    TwoPassClickJob,
 )
 from shoptrail.streaming.state import expiring
 from shoptrail.workspace import cached
@@ -29,7 +30,7 @@ COUNTER_KEY = ["click_date", "adid", "userid"]
 _LANES = 64
 
 
-class _CountingBlacklist(ClickJob):
+class _CountingBlacklist(TwoPassClickJob):
     """Running ``counters`` per day, ad and user, and the ``blacklist`` of those at the limit.
 
     A batch is summed per counter before anything is shuffled, and Spark's state carries the sums
@@ -113,7 +114,7 @@ class StoredCounterBlacklist(_CountingBlacklist):
         return AppendTable(self.spark, self.path("seeded"), SCHEMAS["stored_user_counts"])
 
 
-class UnblockedClicks(ClickJob):
+class UnblockedClicks(OnePassClickJob):
     """The click stream without blacklisted users, while the blacklist grows from that stream.
 
     A block starts with the period of arrival time after the one in which the user reached the
@@ -199,7 +200,7 @@ class UnblockedClicks(ClickJob):
         )
 
 
-class ExpiringBlacklist(ClickJob):
+class ExpiringBlacklist(OnePassClickJob):
     """Each user's periods on a blacklist whose blocks run out.
 
     An offence happens at the click that reaches the daily limit in order of click time, so a late

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.sinks.tables import AppendTable
 from shoptrail.sources.clicks import parse_clicks, rejected_lines
-from shoptrail.workspace import new_folder
+from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.workspace import cached, new_folder
 
 Trigger = Mapping[str, object]
 # Hands a batch's changed rows and its number to an outside store. The rows hold absolute values and
@@ -61,8 +63,8 @@ class StreamJob(ABC):
         self, *streams: DataFrame, trigger: Trigger = EVERY_FIVE_SECONDS
     ) -> list[StreamingQuery]:
         """Start or resume the job, and return its running queries."""
-        writer = self._writer(self.changes(*streams), "checkpoint", trigger)
-        return [writer.outputMode(self.output_mode).foreachBatch(self.store).start()]
+        writer = self._writer(self._streamed(*streams), "checkpoint", trigger)
+        return [writer.outputMode(self.output_mode).foreachBatch(self._apply).start()]
 
     def run(self, *streams: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> DataFrame:
         """Run until the trigger ends the job, and return the result. One failure stops it all."""
@@ -80,6 +82,13 @@ class StreamJob(ABC):
         """The place of a table or a checkpoint in the job's folder."""
         return f"{self.folder}/{name}"
 
+    def _streamed(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose batches ``_apply`` gets."""
+        return self.changes(*streams)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+
     def _writer(self, rows: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
         """A writer named after its checkpoint, so that Spark refuses to start a job twice."""
         path = self.path(checkpoint)
@@ -90,8 +99,42 @@ class StreamJob(ABC):
 class ClickJob(StreamJob):
     """A job whose first stream is the ad click log.
 
-    ``changes`` gets the parsed clicks. Malformed lines never stop the job: a second query appends
-    them, with their reason, to the table ``quarantine``.
+    ``changes`` gets the parsed clicks. Malformed lines never stop the job: they are appended, with
+    their reason, to the table ``quarantine``.
+    """
+
+    @abstractmethod
+    def quarantine(self) -> DataFrame:
+        """The malformed lines that the job has set aside."""
+
+
+class OnePassClickJob(ClickJob):
+    """A click job with one stream and no state in Spark, which reads each line only once.
+
+    The lines of a batch are cached, and its clicks and its rejects are both taken from them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        super().__init__(spark, folder)
+        schema = f"{SCHEMAS['ad_click_log']}, reject_reason string"
+        self._rejects = AppendTable(spark, self.path("quarantine"), schema)
+
+    def quarantine(self) -> DataFrame:
+        return self._rejects.read()
+
+    def _streamed(self, log: DataFrame) -> DataFrame:
+        return log
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as log:
+            self._rejects.write(rejected_lines(log), batch_id)
+            self.store(self.changes(parse_clicks(log)), batch_id)
+
+
+class TwoPassClickJob(ClickJob):
+    """A click job whose ``changes`` keep state in Spark or combine several streams.
+
+    Its batches no longer hold the lines, so a second query reads the log for the rejects.
     """
 
     def start(
@@ -103,5 +146,4 @@ class ClickJob(StreamJob):
         return [*queries, rejects.format("parquet").start(self.path("quarantine"))]
 
     def quarantine(self) -> DataFrame:
-        """The malformed lines that the job has set aside."""
         return self.spark.read.parquet(self.path("quarantine"))

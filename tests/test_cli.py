@@ -56,12 +56,16 @@ def test_a_stream_catches_up_and_resumes_from_its_folder(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "job" / "blacklist")).collect() == [("u", False)]
 
 
-def test_a_live_stream_runs_in_five_second_batches(run, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("name", "queries"), [("stream_ad_traffic_totals", 1), ("stream_area_top_ads", 2)]
+)
+def test_a_live_stream_runs_in_five_second_batches(run, tmp_path, monkeypatch, name, queries):
     writer = MagicMock()
     monkeypatch.setattr(DataStreamWriter, "trigger", writer)
     monkeypatch.setattr(StreamJob, "run", lambda job, log, trigger: job.start(log, trigger=trigger))
-    run("stream", "stream_ad_traffic_totals", "--output", tmp_path / "job", "--show", 0)
-    assert [call.kwargs for call in writer.call_args_list] == [{"processingTime": "5 seconds"}] * 2
+    run("stream", name, "--output", tmp_path / "job", "--show", 0)
+    triggers = [call.kwargs for call in writer.call_args_list]
+    assert triggers == [{"processingTime": "5 seconds"}] * queries
 
 
 def test_a_topic_is_read_from_its_end_unless_told_otherwise(spark):

@@ -13,7 +13,7 @@ from shoptrail.functions.times import DAY_MS, HOUR_MS
 from shoptrail.sinks.databases import CatalogDatabase
 from shoptrail.sources.streams import as_click_log, stream_table
 from shoptrail.streaming import ad_events, ad_totals, blacklists, page_conversion, shop
-from shoptrail.streaming.job import printer
+from shoptrail.streaming.job import UNTIL_CAUGHT_UP, printer
 from tests.comparing import assert_same_rows
 from tests.tables import START_MS, action, at, deliver, frame, line, log
 
@@ -104,6 +104,32 @@ def test_malformed_lines_are_set_aside(session, feed):
     assert_same_rows(rejected, [("made up", "too_few_fields"), (None, "empty")])
 
 
+def test_a_job_with_state_sets_malformed_lines_aside_too(session, feed):
+    job = ad_events.DistinctClicks(session)
+    assert len(feed(job, log([line(), "made up"]))) == 1
+    assert job.quarantine().select("value").collect() == [("made up",)]
+
+
+def test_a_job_without_state_reads_each_line_once(session, tmp_path):
+    deliver(tmp_path, "ad_click_log", log([line(), line(), "made up"]))
+    lines = stream_table(session, str(tmp_path), "ad_click_log")
+    (query,) = ad_totals.HourlyClose(session).start(lines, trigger=UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_a_replayed_batch_sets_its_malformed_lines_aside_once(session, feed):
+    def fail(changes, batch_id):
+        raise RuntimeError("planned crash")
+
+    job = ad_totals.TrafficTotals(session, publish=fail)
+    with pytest.raises(Exception, match="planned crash"):
+        feed(job, log([line(), "made up"]))
+    resumed = ad_totals.TrafficTotals(session, job.folder)
+    assert [row.total for row in feed(resumed, log([line(), None], first_offset=2))] == [2]
+    assert_same_rows(resumed.quarantine().select("log_offset").collect(), [(1,), (3,)])
+
+
 def test_a_backlog_of_unordered_files_is_judged_in_steps_that_survive_a_failure(session, tmp_path):
     for minute in (3, 0, 2, 1):
         clicks = [line(user="cheat"), line(user=f"honest{minute}")]
