@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import KEY_TYPE, document_key, keep_documents, key_order, whole_text
-from shoptrail.llm.staging import staging
+from shoptrail.llm.staging import setting, staging
 from shoptrail.workspace import Store, materialise_sized
 
 _WHITE_SPACE = "\t\n\v\f\r "
+_RANGE_SAMPLE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+_SAMPLE_BYTES = 128 << 20
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
@@ -32,7 +34,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     The row with the most characters stays, then the one with the smallest id, null ids last. Null
     and blank texts form one group. Repeated rows all count, and at most one of them is kept.
     """
-    with staging(docs.sparkSession) as store:
+    spark = docs.sparkSession
+    per_range = _sample_per_range(int(spark.conf.get("spark.sql.shuffle.partitions")), block_bytes)
+    with staging(spark) as store, setting(spark, _RANGE_SAMPLE, str(per_range)):
         rows = store(
             docs.select(
                 document_key(),
@@ -64,6 +68,15 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_documents(docs, exact_duplicates(docs).where("kept"))
 
 
+def _sample_per_range(ranges: int, block_bytes: int) -> int:
+    """How many blocks per range Spark may look at to place the bounds of its sort.
+
+    It gathers three times as many in one process, and blocks are far wider than usual sort keys.
+    The bounds only balance the tasks; the names do not depend on them.
+    """
+    return max(1, min(10, _SAMPLE_BYTES // (3 * ranges * block_bytes)))
+
+
 def _squeezed_text() -> Column:
     squeezed = reduce(lambda text, space: F.replace(text, F.lit(space)), _WHITE_SPACE, whole_text())
     return squeezed.cast("binary")

@@ -17,10 +17,16 @@ def staging(spark: SparkSession) -> Iterator[Store]:
     A stored step survives the loss of any executor, so its shuffle files are of no further use.
     Spark is told to drop them at once, which keeps one step's shuffles on disk instead of all.
     """
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), scratch_tables(spark) as store:
+        yield store
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value until the block ends."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with scratch_tables(spark) as store:
-            yield store
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        spark.conf.set(name, previous)

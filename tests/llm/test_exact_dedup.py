@@ -40,6 +40,14 @@ def test_names_agree_across_ranges_when_one_block_fills_several(spark):
     assert len({row.identity for row in found}) == 9
 
 
+def test_the_session_keeps_its_own_sample_size_for_sorts(session):
+    name = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    own = session.newSession()
+    own.conf.set(name, "77")
+    exact_duplicates(documents(own, [(1, "ab")]))
+    assert own.conf.get(name) == "77"
+
+
 def test_the_longest_copy_stays_once_with_all_its_columns(session):
     docs = documents(session, [(1, "ab"), (3, "a b"), (3, "a b"), (4, "a\tb"), (5, "a\u00a0b")])
     kept = drop_exact_duplicates(docs)
