@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.models.kmeans import sparse_kmeans
 from shoptrail.workspace import materialise
 
+# Spark ML holds the centres as dense vectors in one process, and ten times as many at the start.
+# This many values, of all centres together, keep that to 40 MB.
+_DENSE_CENTRE_VALUES = 500_000
+_INIT_STEPS = 5
+_MAX_PASSES = 60
+_TOLERANCE = 1e-3
 _NUMBERING_LANES = 32
 _SIGNIFICANT_DIGITS = 5
 
@@ -46,7 +53,8 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
     """Cluster keys by k-means on their profiles; returns each key's ``total`` and ``cluster``.
 
     ``weights`` has one row per key and ``feature``, with a positive ``weight``. A key's profile is
-    each feature's share of its total weight.
+    each feature's share of its total weight. Every feature counts: centres that are too large for
+    Spark ML are kept as a table, where the same method runs from random starts of its own.
     """
     weights = materialise(weights)
     # Each lane numbers its own features. The few dimensions that stay unused are zero throughout.
@@ -55,13 +63,15 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
     features = weights.select("feature").distinct()
     features = materialise(features.withColumn("dimension", in_lane * _NUMBERING_LANES + lane))
     width = (features.agg(F.max("dimension")).first()[0] or 0) + 1
-    profiles = (
-        weights.join(features, "feature")
-        .groupBy(key)
-        .agg(
-            F.sum("weight").alias("total"),
-            F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"),
-        )
+    numbered = weights.join(features, "feature")
+    if clusters * width > _DENSE_CENTRE_VALUES:
+        entries = numbered.select(F.col(key).alias("key"), "dimension", "weight")
+        found = sparse_kmeans(entries, clusters, seed, _INIT_STEPS, _MAX_PASSES, _TOLERANCE)
+        return found.toDF(key, "total", "cluster")
+
+    profiles = numbered.groupBy(key).agg(
+        F.sum("weight").alias("total"),
+        F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"),
     )
     shares = F.transform("entries.weight", lambda weight: weight / F.col("total"))
     shares = _sparse_vector(width, F.col("entries.dimension"), shares)
@@ -73,7 +83,9 @@ def cluster_profiles(weights: DataFrame, key: str, clusters: int, seed: int = 0)
     clusters = points.select("features").distinct().limit(clusters).count()
     if clusters < 2:
         return points.select(key, "total", F.lit(0).alias("cluster"))
-    learner = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=60, tol=1e-3)
+    learner = KMeans(
+        k=clusters, seed=seed, initSteps=_INIT_STEPS, maxIter=_MAX_PASSES, tol=_TOLERANCE
+    )
     return learner.fit(points).transform(points).drop("features").toDF(key, "total", "cluster")
 
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Store = Callable[[DataFrame], DataFrame]
 
+# So many rows of a few hundred bytes fit a task's memory with room to spare.
+ROWS_PER_TASK = 500_000
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,6 +39,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return named_folder(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many partitions keep every core busy and give a task ``rows_per_task`` rows at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     _scratch_folder(rows.sparkSession)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import reports
-from shoptrail.models import anomalies, fitting, forecasting, fraud, segments, shoppers
+from shoptrail.models import anomalies, fitting, forecasting, fraud, kmeans, segments, shoppers
 from shoptrail.reports import FORECAST_CUTOFF, SHOP_CUTOFF
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.clicks import read_clicks
@@ -210,6 +210,29 @@ def test_profiles_that_differ_only_in_rare_features_are_kept_apart(spark):
     assert sorted(members.values()) == [[-1], *[[key, key + 1] for key in range(0, 80, 2)]]
 
 
+def test_many_features_are_clustered_in_full_without_dense_centres(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "KMeans", lambda **_: pytest.fail("the centres would be dense"))
+    common = spark.range(20_000).selectExpr("-1 AS key", "id AS feature", "50 AS weight")
+    rare = spark.range(80).selectExpr("id AS key", "-1 - id div 2 AS feature", "1 + id AS weight")
+    clusters = fitting.cluster_profiles(common.union(rare), "key", clusters=45).collect()
+    members = grouped(sorted((row.cluster, row.key) for row in clusters))
+    assert sorted(members.values()) == [[-1], *[[key, key + 1] for key in range(0, 80, 2)]]
+    assert list(members) == list(range(41))
+
+
+def test_centres_kept_as_a_table_leave_every_profile_nearest_to_its_own(spark):
+    random = np.random.default_rng(0)
+    counts = random.poisson(np.repeat(np.eye(3), 4, axis=1)[np.arange(60) % 3] * 0.7 + 0.1)
+    counts = counts[counts.any(axis=1)]
+    rows = [(*map(int, place), int(count)) for place, count in np.ndenumerate(counts) if count]
+    weights = spark.createDataFrame(rows, "key long, dimension int, weight long")
+    found = sorted(kmeans.sparse_kmeans(weights, 3, 0, 2, 60, 1e-3).collect())
+    assert [(row.key, row.total) for row in found] == list(enumerate(counts.sum(axis=1)))
+    profiles, own = counts / counts.sum(axis=1)[:, None], np.array([row.cluster for row in found])
+    centres = np.array([profiles[own == cluster].mean(axis=0) for cluster in range(3)])
+    assert (((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == own).all()
+
+
 def test_the_forecast_counts_every_click_of_all_earlier_days_but_no_single_burst(spark):
     per_day = [900, *[30] * 6, *[60] * 8]
     lines = [line(-86_400_000 * back) for back, n in enumerate(per_day, 1) for _ in range(n)]
