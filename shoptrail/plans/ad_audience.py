@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from shoptrail.functions.text import normalised, or_unknown
-from shoptrail.operators.overlap import TILE, tiled_pairs
+from shoptrail.operators.overlap import TILE, at_least, jaccard, overlapping_pairs
 from shoptrail.operators.ranking import total_of
-from shoptrail.workspace import materialise, materialise_sized
+from shoptrail.workspace import materialise
 
 
 def reach_and_frequency(clicks: DataFrame) -> DataFrame:
@@ -48,31 +48,14 @@ def estimated_reach(clicks: DataFrame) -> DataFrame:
 def audience_overlap(clicks: DataFrame, min_shared: int = 5, tile: int = TILE) -> DataFrame:
     """The pairs of ads whose audiences share users, with the Jaccard similarity of the two.
 
-    A user's ads are paired where they are gathered, and the pairs are counted before any shuffle.
-    Only a user of more than ``tile`` ads has that work spread over several tasks.
+    An ad with fewer than ``min_shared`` users is in no such pair, so it is never paired. Users of
+    more than ``tile`` ads pair up only the ads that have enough such users to qualify, and are
+    looked up for the other pairs.
     """
-    members = materialise(clicks.select("userid", "adid").toDF("group", "item").distinct())
-    tiles = members.groupBy("group").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    heavy_users = materialise_sized(tiles.where(F.col("tiles") > 1))
-    later_ads = F.slice("ads", F.col("place") + 2, F.size("ads"))
-    pairs = (
-        members.join(heavy_users, "group", "left_anti")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("ads"))
-        .select("ads", F.posexplode("ads").alias("place", "ad_a"))
-        .select("ad_a", F.explode(later_ads).alias("ad_b"))
-        .union(tiled_pairs(members.join(heavy_users, "group")).select("item_a", "item_b"))
-    )
-    audiences = members.groupBy("item").count()
-    shared = F.col("shared_users")
-    return (
-        pairs.groupBy("ad_a", "ad_b")
-        .agg(F.count("*").alias("shared_users"))
-        .where(shared >= min_shared)
-        .join(audiences.toDF("ad_a", "users_a"), "ad_a")
-        .join(audiences.toDF("ad_b", "users_b"), "ad_b")
-        .select("ad_a", "ad_b", "users_a", "users_b", shared)
-        .withColumn("jaccard", shared / (F.col("users_a") + F.col("users_b") - shared))
+    members = clicks.select("userid", "adid").toDF("group", "item").distinct()
+    pairs = overlapping_pairs(members, at_least(min_shared), small_group=tile, tile=tile)
+    return pairs.select("item_a", "item_b", "groups_a", "groups_b", "shared", jaccard()).toDF(
+        "ad_a", "ad_b", "users_a", "users_b", "shared_users", "jaccard"
     )
 
 
