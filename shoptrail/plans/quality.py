@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import NO_ID, id_or_null, is_click
 from shoptrail.functions.text import has_bad_item, list_items, not_blank
 from shoptrail.functions.times import epoch_seconds
+from shoptrail.operators.copies import count_copies
 from shoptrail.operators.ranking import total_of
 
 CLICK_IDS = ("click_category_id", "click_product_id")
@@ -51,12 +52,10 @@ def quality_report(
 
 def clean_actions(actions: DataFrame) -> DataFrame:
     """The usable rows under their true day and with -1 for no click, repeats as ``copies``."""
-    return (
+    return count_copies(
         actions.where(_reject_reason().isNull())
         .withColumn("date", _true_date())
         .fillna(NO_ID, list(CLICK_IDS))
-        .groupBy(*actions.columns)
-        .agg(F.count("*").alias("copies"))
     )
 
 

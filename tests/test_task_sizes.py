@@ -1,11 +1,13 @@
 """The work of a single task stays small when a table, a user or a repeated row is large."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.operators import overlap
-from shoptrail.plans import ad_audience
+from shoptrail.operators.copies import count_copies
+from shoptrail.plans import ad_audience, quality
 from tests.comparing import assert_same_rows
-from tests.tables import clicks_frame, line
+from tests.tables import action, actions_frame, clicks_frame, line
 
 
 @pytest.mark.parametrize("other_users", [0, 5])
@@ -26,3 +28,24 @@ def test_a_user_of_very_many_ads_does_not_pair_them_all(spark, monkeypatch, othe
     found = ad_audience.audience_overlap(clicks_frame(spark, lines)).collect()
     assert_same_rows(found, [("a", "b", 5, 5, 5, 1.0)])
     assert sum(paired) <= 5
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    one = actions_frame(session, [action()])
+    pages = session.range(600_000, numPartitions=1).toDF("page_id")
+    clean = quality.clean_actions(pages.crossJoin(one.drop("page_id")).select(*one.columns))
+    counted = clean.groupBy(F.spark_partition_id()).agg(F.sum("copies"))
+    per_task = [rows for _, rows in counted.collect()]
+    assert sum(per_task) == 600_000 and max(per_task) < 500_000
+
+
+def test_a_very_frequent_row_is_counted_exactly_before_the_shuffle(spark, capsys):
+    """The two rows with a null have the same fingerprint."""
+    rows = [("a", None)] * 500 + [(None, "a"), ("b", "c"), ("b", "c"), (None, None)]
+    counted = count_copies(spark.createDataFrame(rows, "x string, y string"), rows_per_task=100)
+    counted.explain()
+    assert "Union" in capsys.readouterr().out
+    wanted = [("a", None, 500), (None, "a", 1), ("b", "c", 2), (None, None, 1)]
+    assert_same_rows(counted.collect(), wanted)
