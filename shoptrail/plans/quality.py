@@ -42,7 +42,7 @@ def quality_report(
             "unknown_user": unknown(F.col("user_id"), users, "user_id"),
             "unknown_city": unknown(F.col("city_id"), cities, "city_id"),
             "unknown_product": unknown(id_or_null("click_product_id"), products, "product_id"),
-            "repeated_row": F.col("total_rows") - total_of(actions.distinct(), F.count("*")),
+            "repeated_row": F.col("total_rows") - total_of(count_copies(actions), F.count("*")),
         }
     )
     return counts.unpivot("total_rows", None, "rule", "bad_rows").select(

@@ -1,5 +1,7 @@
 """The work of a single task stays small when a table, a user or a repeated row is large."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shoptrail.operators import overlap
 from shoptrail.operators.copies import count_copies
 from shoptrail.plans import ad_audience, quality
 from tests.comparing import assert_same_rows
-from tests.tables import action, actions_frame, clicks_frame, line
+from tests.tables import action, actions_frame, clicks_frame, frame, line
 
 
 @pytest.mark.parametrize("other_users", [0, 5])
@@ -49,3 +51,14 @@ def test_a_very_frequent_row_is_counted_exactly_before_the_shuffle(spark, capsys
     assert "Union" in capsys.readouterr().out
     wanted = [("a", None, 500), (None, "a", 1), ("b", "c", 2), (None, None, 1)]
     assert_same_rows(counted.collect(), wanted)
+
+
+def test_the_quality_report_deals_rows_out_before_it_compares_them(spark, capsys):
+    dimensions = [frame(spark, table, []) for table in ("user_info", "product_info", "city_info")]
+    actions = actions_frame(spark, [action(0), action(0), action(1)])
+    report = quality.quality_report(actions, *dimensions)
+    report.explain()
+    plan = capsys.readouterr().out
+    whole_row_steps = re.findall(r"(HashAggregate|Exchange).*session_id", plan)
+    assert whole_row_steps[-1] == "Exchange"
+    assert ("repeated_row", 1, 3) in report.collect()
