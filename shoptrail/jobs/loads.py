@@ -13,11 +13,11 @@ from shoptrail.operators.profiling import describe_columns
 from shoptrail.parameters import DateRange, JobParameters
 from shoptrail.plans.quality import clean_actions, typed_actions, unusable_actions
 from shoptrail.sinks.databases import CatalogDatabase
-from shoptrail.sinks.folders import append_missing, day_folder, distinct_days, replace_days
+from shoptrail.sinks.folders import append_missing, day_folder, distinct_days, exists, replace_days
 from shoptrail.sources.actions import read_actions
 from shoptrail.sources.clicks import TEXT_FIELDS, parse_clicks, rejected_lines
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import materialise_observed, new_folder
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 DEFAULT_DATABASE = "shoptrail"
@@ -46,10 +46,13 @@ def action_clean_load(spark: SparkSession, source: str, output: str | None = Non
     """
     output = output or new_folder(spark, "actions")
     actions = read_actions(spark, source)
-    rejected = unusable_actions(actions).withColumn("logged_day", day_folder("date"))
-    days = distinct_days(actions, day_folder("date"))
+    rejected, usable = materialise_observed(unusable_actions(actions, "usable"), "usable")
+    rejected = rejected.withColumn("logged_day", day_folder("date"))
+    # A day needs emptying only if an earlier load has filled it and this one does not.
+    days = distinct_days(actions, day_folder("date")) if exists(spark, output) else set()
     replace_days(rejected, f"{output}/quarantine", "logged_day", days)
-    return replace_days(clean_actions(actions), f"{output}/clean", "date", days)
+    clean = clean_actions(actions, usable["census"])
+    return replace_days(clean, f"{output}/clean", "date", days - set(usable["days"]))
 
 
 def actions_date_range_export(

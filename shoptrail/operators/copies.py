@@ -1,24 +1,45 @@
 """Counting equal rows in tasks whose size does not grow with the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.workspace import ROWS_PER_TASK, tasks_for
 
 _FREQUENT_ROWS = 1_000
+_HALVINGS = 16
 
 
-def count_copies(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def census_of(fingerprint: str) -> Column:
+    """Aggregate over the rows that have a hash: their ``total``, and about the ``most_copies``.
+
+    Each bit of the hash splits distinct rows into nearly equal halves. The copies of a row all fall
+    on one side, so they make the halves differ by about their number.
+    """
+    total = F.count(fingerprint)
+    halves = [F.count_if(F.getbit(fingerprint, F.lit(bit)) == 1) for bit in range(_HALVINGS)]
+    most_copies = F.greatest(*[F.abs(total - 2 * half) for half in halves])
+    return F.struct(total.alias("total"), most_copies.alias("most_copies"))
+
+
+def count_copies(
+    rows: DataFrame, rows_per_task: int = ROWS_PER_TASK, census: dict[str, int] | None = None
+) -> DataFrame:
     """Each distinct row with its exact number of ``copies``, nulls being equal.
 
     A plain ``groupBy`` first gathers the distinct rows of a whole input split in memory, and a
     compressed split holds millions. Here the rows are dealt out first, to as many tasks as their
     number needs. Only rows so frequent that their copies would swamp a task are counted where they
     are read. A sketch finds those; it decides a row's route and never its count.
+
+    The sketch takes a pass of its own, unless the caller brings a ``census_of`` the rows in which
+    no row's copies would fill even half a task.
     """
     fingerprint = F.xxhash64(*rows.columns)
-    most_frequent = F.call_function("approx_top_k", fingerprint, F.lit(_FREQUENT_ROWS))
-    total, commonest = rows.agg(F.count("*"), most_frequent).first()
+    if census and census["most_copies"] < rows_per_task / 2:
+        total, commonest = census["total"], []
+    else:
+        most_frequent = F.call_function("approx_top_k", fingerprint, F.lit(_FREQUENT_ROWS))
+        total, commonest = rows.agg(F.count("*"), most_frequent).first()
     frequent = [item for item, count in commonest if count > rows_per_task / 10]
     tasks = tasks_for(rows.sparkSession, total, rows_per_task)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import NO_ID, id_or_null, is_click
 from shoptrail.functions.text import has_bad_item, list_items, not_blank
 from shoptrail.functions.times import epoch_seconds
-from shoptrail.operators.copies import count_copies
+from shoptrail.operators.copies import census_of, count_copies
 from shoptrail.operators.ranking import total_of
 
 CLICK_IDS = ("click_category_id", "click_product_id")
@@ -50,18 +50,23 @@ def quality_report(
     )
 
 
-def clean_actions(actions: DataFrame) -> DataFrame:
-    """The usable rows under their true day and with -1 for no click, repeats as ``copies``."""
-    return count_copies(
-        actions.where(_reject_reason().isNull())
-        .withColumn("date", _true_date())
-        .fillna(NO_ID, list(CLICK_IDS))
-    )
+def clean_actions(actions: DataFrame, census: dict[str, int] | None = None) -> DataFrame:
+    """The usable rows under their true day and with -1 for no click, repeats as ``copies``.
+
+    The ``census`` that ``unusable_actions`` took of the same actions usually saves a pass.
+    """
+    usable = actions.where(_reject_reason().isNull())
+    return count_copies(usable.withColumns(_repairs()), census=census)
 
 
-def unusable_actions(actions: DataFrame) -> DataFrame:
-    """The rows that ``clean_actions`` leaves out, unchanged and with their ``reject_reason``."""
+def unusable_actions(actions: DataFrame, observe_as: str | None = None) -> DataFrame:
+    """The rows that ``clean_actions`` leaves out, unchanged and with their ``reject_reason``.
+
+    Given a name, the same pass observes the ``census`` and the true ``days`` of the usable rows.
+    """
     judged = actions.withColumn("reject_reason", _reject_reason())
+    if observe_as:
+        judged = _observe_usable(judged, observe_as)
     return judged.where(F.col("reject_reason").isNotNull())
 
 
@@ -90,3 +95,18 @@ def _true_date() -> Column:
 
 def _reject_reason() -> Column:
     return F.when(_lacks_key(), "missing_key").when(_has_bad_time(), "bad_time")
+
+
+def _repairs() -> dict[str, Column]:
+    return {"date": _true_date(), **{name: F.coalesce(name, F.lit(NO_ID)) for name in CLICK_IDS}}
+
+
+def _observe_usable(judged: DataFrame, name: str) -> DataFrame:
+    repairs, is_usable = _repairs(), F.col("reject_reason").isNull()
+    cleaned = [repairs.get(column, column) for column in judged.drop("reject_reason").columns]
+    marks = {
+        "_fingerprint": F.when(is_usable, F.xxhash64(*cleaned)),
+        "_day": F.when(is_usable, _true_date()),
+    }
+    metrics = census_of("_fingerprint").alias("census"), F.collect_set("_day").alias("days")
+    return judged.withColumns(marks).observe(name, *metrics).drop(*marks)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import json
 import math
 import tempfile
 import uuid
@@ -50,6 +51,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_observed(rows: DataFrame, name: str) -> tuple[DataFrame, dict]:
+    """Like ``materialise``, and also return the metrics of the rows' ``observe(name, ...)``.
+
+    An ``Observation`` object will not do: in Spark 4.1, a session that has used one can no longer
+    send fitted Spark ML models to its tasks.
+    """
+    stored = materialise(rows)
+    metrics = rows._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, json.loads(metrics.json())
+
+
 def materialise_sized(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, but as a written table, whose true size is known to later plans.
 
