stream_daily_page_conversion: sum up each session hour in one pass

Symptom: Catching up read the stored views back twice, and every batch sorted its views twice to count hops.
Evidence: On 4 million actions it read 11,860,504 rows; the day ends had their own scan and a 117 MB shuffle, and the 137 MB hourly shuffle was read and sorted twice to join hour boundaries back to every view.
Fix: The sliced window can now return one row per session hour without the join, and hops are counted from those rows; the first batch, which has no history to look up, takes its day ends from them too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 723 -> 627 s, shuffle 4.93 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3508 -> 2421 s, shuffle 32.88 -> 23.16 GB, spill 0.00 -> 0.00 GB, read 19.15 -> 14.68 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 722 -> 633 s, shuffle 4.93 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -87,11 +87,23 @@ def latest(value: Column | str) -> Measure:
     )
 
 
+def per_slice(aggregate: Callable[[WindowSpec], Column]) -> Measure:
+    """An aggregate of the row's own slice, which may look at neighbours through the window."""
+
+    def value(rows: WindowSpec) -> Column:
+        whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return aggregate(rows).over(whole)
+
+    return Measure(value, slice_summary=lambda _: F.lit(None), inherited=lambda *_: F.lit(None))
+
+
 def along(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     slice_by: Column,
+    *,
+    ends_only: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed along each key's rows in the given order.
@@ -99,6 +111,8 @@ def along(
     ``slice_by`` must be non-null and never fall along the order. A task holds one slice of a key
     at a time, so collapse repeated rows first: the slice's size then has a bound. Rows with a null
     key belong to no sequence and are left out.
+
+    ``ends_only`` keeps just the last row of each slice, which saves the join and a second sort.
     """
     # The other columns break ties. Both uses of the window thus see the same order, and as they
     # read the same columns they share one shuffle.
@@ -122,12 +136,15 @@ def along(
         f"_inherited_{name}": measure.inherited(F.col(f"_summary_{name}"), across_slices)
         for name, measure in measures.items()
     }
-    heirs = (
-        sliced.where("_ends_slice")
-        .select(*keys, "_slice", *[value.alias(name) for name, value in inherited.items()])
-        .where(reduce(or_, [F.col(name).isNotNull() for name in inherited]))
-    )
-    return sliced.join(heirs, [*keys, "_slice"], "left").select(
+    ends = sliced.where("_ends_slice")
+    if ends_only:
+        measured = ends.withColumns(inherited)
+    else:
+        heirs = ends.select(
+            *keys, "_slice", *[value.alias(name) for name, value in inherited.items()]
+        ).where(reduce(or_, [F.col(name).isNotNull() for name in inherited]))
+        measured = sliced.join(heirs, [*keys, "_slice"], "left")
+    return measured.select(
         *rows.columns,
         *[
             measure.combine(F.col(f"_own_{name}"), F.col(f"_inherited_{name}")).alias(name)

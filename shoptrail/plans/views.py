@@ -25,9 +25,10 @@ def page_views(actions: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def along_sessions(views: DataFrame, **measures: Measure) -> DataFrame:
-    """The rows of ``page_views`` with measures taken along each session."""
-    return along(views, ["session_id"], ["second", "page_id"], period("second", HOUR_S), **measures)
+def along_sessions(views: DataFrame, *, ends_only: bool = False, **measures: Measure) -> DataFrame:
+    """The rows of ``page_views``, or the last of each hour, with measures along each session."""
+    order, hour = ["second", "page_id"], period("second", HOUR_S)
+    return along(views, ["session_id"], order, hour, ends_only=ends_only, **measures)
 
 
 def onward_steps(

@@ -1,10 +1,12 @@
 """Live daily conversion rates along a page flow, although actions arrive out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_S, day_text, period
-from shoptrail.operators.sequences import following
+from shoptrail.operators.sequences import following, per_slice
 from shoptrail.parameters import CHECKOUT_FLOW, PageFlow, flow_hops
 from shoptrail.plans.flows import conversion_rate
 from shoptrail.plans.views import along_sessions, page_views
@@ -63,20 +65,18 @@ class DailyPageConversion(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.views.write(page_views(batch).withColumn("day", period("second", DAY_S)), batch_id)
-        new = self.views.rows_of(batch_id)
-        view = F.struct("second", "page_id")
-        ends = new.groupBy("day", "session_id").agg(
-            F.min(view).alias("first"), F.max(view).alias("last")
-        )
-        self.day_ends.write(ends, batch_id)
-
-        known = self._surroundings(batch_id)
-        with_new = self._tally(known.unionByName(new.select(*_VIEW)), sign=1)
-        with cached(_summed(with_new.unionByName(self._tally(known, sign=-1)))) as differences:
-            changed = differences.where("views != 0 OR hops != 0")
-            stored = self.rates.lookup(changed.select(*_RATE_KEY), before=batch_id)
-            rates = _summed(changed.unionByName(stored.drop("conversion_rate")))
-            self.rates.write(rates.select("*", conversion_rate()), batch_id)
+        new = self.views.rows_of(batch_id).select(*_VIEW)
+        if batch_id == 0:
+            # With no history to look up by the day ends, they can come from the same pass as hops.
+            with cached(self._session_hours(new)) as hours:
+                self.day_ends.write(_day_ends(hours, "first_second", "first_page"), batch_id)
+                self._add_to_rates(self._tally(hours, sign=1), batch_id)
+        else:
+            self.day_ends.write(_day_ends(new, "second", "page_id"), batch_id)
+            known = self._surroundings(batch_id)
+            with_new = self._tally(self._session_hours(known.unionByName(new)), sign=1)
+            without_new = self._tally(self._session_hours(known), sign=-1)
+            self._add_to_rates(with_new.unionByName(without_new), batch_id)
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -92,25 +92,67 @@ class DailyPageConversion(StreamJob):
         )
         return same_days.select(*_VIEW).unionByName(other_days)
 
-    def _tally(self, views: DataFrame, sign: int) -> DataFrame:
-        """Each view's part in the views and hops of the flow's pairs, times the sign."""
-        pairs = F.array(*[F.struct(F.lit(first), F.lit(second)) for first, second in self.hops])
-        to_page = F.col("to_page")
-        onward = F.col("next_page").eqNullSafe(to_page).cast("int")
-        between_copies = F.when(to_page == F.col("page_id"), F.col("copies") - 1).otherwise(0)
-        return (
-            along_sessions(views, next_page=following("page_id"))
-            .select("*", F.inline(pairs).alias("from_page", "to_page"))
-            .where(F.col("from_page") == F.col("page_id"))
-            .select(
-                day_text(period("second", DAY_S)).alias("view_date"),
-                "from_page",
-                "to_page",
-                (sign * F.col("copies")).alias("views"),
-                (sign * (onward + between_copies)).alias("hops"),
-            )
+    def _session_hours(self, views: DataFrame) -> DataFrame:
+        """Each session hour's last view, with its first view and the counts of all but the last."""
+
+        def earlier(hop: tuple[int, int], count: str, hour: WindowSpec) -> Column:
+            # Looking back, the counts are formed after the sort and do not widen its rows.
+            page, copies = F.lag("page_id").over(hour), F.lag("copies").over(hour)
+            return F.sum(_counts(hop, page, copies, F.col("page_id"))[count])
+
+        return along_sessions(
+            views,
+            ends_only=True,
+            next_page=following("page_id"),
+            first_second=per_slice(lambda _: F.first("second")),
+            first_page=per_slice(lambda _: F.first("page_id")),
+            **{
+                f"{count}_{number}": per_slice(partial(earlier, hop, count))
+                for number, hop in enumerate(self.hops)
+                for count in ("views", "hops")
+            },
         )
 
+    def _tally(self, hours: DataFrame, sign: int) -> DataFrame:
+        """Each session hour's part in the views and hops of the flow's pairs, times the sign."""
+        parts = []
+        for number, hop in enumerate(self.hops):
+            last = _counts(hop, F.col("page_id"), F.col("copies"), F.col("next_page"))
+            totals = [sign * (F.col(f"{count}_{number}") + last[count]) for count in last]
+            parts.append(F.struct(*map(F.lit, hop), *totals))
+        return hours.select(
+            day_text(period("second", DAY_S)).alias("view_date"),
+            F.inline(F.array(*parts)).alias("from_page", "to_page", "views", "hops"),
+        ).where("views != 0")
+
+    def _add_to_rates(self, tallies: DataFrame, batch_id: int) -> None:
+        with cached(_summed(tallies)) as differences:
+            changed = differences.where("views != 0 OR hops != 0")
+            stored = self.rates.lookup(changed.select(*_RATE_KEY), before=batch_id)
+            rates = _summed(changed.unionByName(stored.drop("conversion_rate")))
+            self.rates.write(rates.select("*", conversion_rate()), batch_id)
+
+
+def _counts(
+    hop: tuple[int, int], page: Column, copies: Column, next_page: Column
+) -> dict[str, Column]:
+    """What a view and its copies add to the ``views`` and ``hops`` of one pair of pages."""
+    from_page, to_page = hop
+    onward = next_page.eqNullSafe(to_page).cast("int")
+    between_copies = copies - 1 if from_page == to_page else 0
+    return {
+        "views": F.when(page == from_page, copies).otherwise(0),
+        "hops": F.when(page == from_page, onward + between_copies).otherwise(0),
+    }
+
+
+def _day_ends(spans: DataFrame, first_second: str, first_page: str) -> DataFrame:
+    """Each session day's first and last view, from views that name where their span began."""
+    first = F.struct(F.col(first_second).alias("second"), F.col(first_page).alias("page_id"))
+    return spans.groupBy(period("second", DAY_S).alias("day"), "session_id").agg(
+        F.min(first).alias("first"), F.max(F.struct("second", "page_id")).alias("last")
+    )
+
 
 def _summed(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_RATE_KEY).agg(F.sum("views").alias("views"), F.sum("hops").alias("hops"))

@@ -45,6 +45,25 @@ def test_sliced_measures_equal_plain_windows(spark, slice_length):
     assert_same_rows(sliced.collect(), wanted.collect())
 
 
+def test_the_ends_of_slices_are_measured_without_a_join(spark, capsys):
+    ends = sequences.along(
+        table(spark, "key time", [(1, 1), (1, 4), (1, 12), (1, 35), (1, 37), (2, 3), (None, 5)]),
+        ["key"],
+        ["time"],
+        F.floor(F.col("time") / 10),
+        ends_only=True,
+        before=sequences.previous("time"),
+        after=sequences.following("time"),
+        total=sequences.running_sum("time"),
+        in_slice=sequences.per_slice(lambda _: F.sum("time")),
+    )
+    wanted = [(1, 4, 1, 12, 5, 5), (1, 12, 4, 35, 17, 12), (1, 37, 35, None, 89, 72)]
+    ends.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Sort ") == 2
+    assert_same_rows(ends.collect(), [*wanted, (2, 3, None, None, 3, 3)])
+
+
 @pytest.mark.parametrize(
     ("forward", "same_time", "within"),
     [(False, True, None), (False, False, 3), (True, False, 2), (True, True, 7)],
