session_page_steps: shuffle finished steps only for crowded hours

Symptom: Laying out the steps shuffled about nine times the size of the input.
Evidence: On 4 million actions it wrote 504 MB of shuffle and read 641 MB; the largest part, 202 MB, dealt every finished row out again in case one view had very many copies to expand.
Fix: Views are now expanded in the task that numbered them. Only session hours with over 50,000 views are still spread over the tasks, and Spark skips that branch if there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 616 -> 599 s, shuffle 6.18 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2878 -> 2667 s, shuffle 37.48 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 650 -> 592 s, shuffle 6.18 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,14 +7,27 @@ CHUNK = 10_000
 
 
 def explode_range(
-    rows: DataFrame, name: str, first: Column | str, last: Column | str, chunk: int = CHUNK
+    rows: DataFrame,
+    name: str,
+    first: Column | str,
+    last: Column | str,
+    chunk: int = CHUNK,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Repeat each row with ``name`` running from ``first`` to ``last``, which must not be less.
 
     ``explode(sequence(...))`` would build a long range as one array and write it out in one task.
-    Here the range is cut into chunks, which are spread over the tasks.
+    Here the range is cut into chunks, which are spread over the tasks. Given the condition
+    ``spread``, only the rows that meet it are shuffled, and the others are repeated where they are.
     """
     starts = F.explode(F.sequence(first, last, F.lit(chunk)))
-    chunks = rows.withColumn("_chunk", starts).repartition(*rows.columns, "_chunk")
+    chunks = rows.withColumn("_chunk", starts)
+    if spread is None:
+        chunks = chunks.repartition(*chunks.columns)
+    else:
+        # Chunks take few bytes, so without a stated number Spark would merge them into one task.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        moved = chunks.where(spread).repartition(tasks, *chunks.columns)
+        chunks = chunks.where(~spread.eqNullSafe(True)).union(moved)
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + chunk - 1, last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk")

@@ -97,6 +97,18 @@ def per_slice(aggregate: Callable[[WindowSpec], Column]) -> Measure:
     return Measure(value, slice_summary=lambda _: F.lit(None), inherited=lambda *_: F.lit(None))
 
 
+def slice_exceeds(value: Column | str, limit: int) -> Measure:
+    """True if the value's sum over the row's slice is above the limit, and else null.
+
+    The flag comes through the join, so Spark skips a branch that asks for it if no slice has it.
+    """
+    return Measure(
+        within_slice=lambda _: F.lit(None),
+        slice_summary=running_sum(value).slice_summary,
+        inherited=lambda summary, _: F.when(summary > limit, True),
+    )
+
+
 def along(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_order
 from shoptrail.functions.times import HOUR_S, SECOND_MS, period, time_text
 from shoptrail.operators.ranges import explode_range
-from shoptrail.operators.sequences import Measure, along, following, previous, running_sum
+from shoptrail.operators.sequences import (
+    Measure,
+    along,
+    following,
+    previous,
+    running_sum,
+    slice_exceeds,
+)
 from shoptrail.sources.actions import timed
+from shoptrail.workspace import ROWS_PER_TASK
+
+# A session's hour with more views than this is not left to one task to write out.
+_CROWDED_HOUR = ROWS_PER_TASK // 10
 
 
 def page_views(actions: DataFrame, *aggregates: Column) -> DataFrame:
@@ -47,18 +58,21 @@ def onward_steps(
 
 def numbered_views(actions: DataFrame) -> DataFrame:
     """Every single view with its ``step_no``, its neighbouring pages and the time spent on it."""
+    # Spark would infer this for the crowded hours alone, which then took a scan of their own.
+    has_hour = period("second", HOUR_S).isNotNull()
     views = along_sessions(
-        page_views(actions),
+        page_views(actions).where(has_hour),
         last_step=running_sum("copies"),
         page_before=previous("page_id"),
         page_after=following("page_id"),
         left_at=following("second"),
+        crowded=slice_exceeds("copies", _CROWDED_HOUR),
     )
     first_step = F.col("last_step") - F.col("copies") + 1
     is_first = F.col("step_no") == first_step
     is_last = F.col("step_no") == F.col("last_step")
     dwell = (F.col("left_at") - F.col("second")) * SECOND_MS
-    return explode_range(views, "step_no", first_step, "last_step").select(
+    return explode_range(views, "step_no", first_step, "last_step", spread=F.col("crowded")).select(
         "session_id",
         "step_no",
         "page_id",
